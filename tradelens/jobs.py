@@ -24,6 +24,9 @@ from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
 from tradelens.sources.tables import RawTables, load_tables
 from tradelens.functions.timefn import date_range_bounds
+from tradelens.plans import reports
+from tradelens.session import dataset_tag, new_run_id, shared_path
+from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None
 
@@ -342,3 +345,57 @@ def duplicate_rows(spark, base_dir):
 def validate_range(start: DateLike, end: DateLike):
     """Raise ``ValueError`` when ``start`` is after ``end``."""
     return date_range_bounds(start, end)
+
+
+# Stored outputs --------------------------------------------------------------
+
+def _work_dir(spark, base_dir, job: str, fresh: bool = False) -> str:
+    parts = [dataset_tag(base_dir), job]
+    if fresh:
+        parts.append(new_run_id())
+    return shared_path(spark, *parts)
+
+
+def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    m = Marts(spark, base_dir)
+    return reports.kpi_report(m.sales, m.customer, m.seller, start, end)
+
+
+def mart_build(spark, base_dir):
+    """Build the three marts from the raw tables and store them under the shared folder."""
+    root = _work_dir(spark, base_dir, "mart_build")
+    return reports.build_marts(spark, Marts(spark, base_dir).raw, root)
+
+
+def csv_sink(spark, base_dir):
+    """Export the three marts as headed text folders under the shared folder."""
+    m = Marts(spark, base_dir)
+    root = _work_dir(spark, base_dir, "csv_sink")
+    return reports.export_marts_text(spark, {"sales": m.sales, "customer": m.customer, "seller": m.seller}, root)
+
+
+def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Store the marts, then compute and store every dashboard report for the range."""
+    date_range_bounds(start, end)
+    work = _work_dir(spark, base_dir, "dashboard_refresh")
+    reports.build_marts(spark, Marts(spark, base_dir).raw, f"{work}/marts")
+    return reports.refresh_dashboard(spark, f"{work}/marts", f"{work}/reports", start, end)
+
+
+# Streams ---------------------------------------------------------------------
+
+def streaming_order_status_counts(spark, base_dir):
+    """Stream the stored order table through the live status counts and return the final counts."""
+    work = _work_dir(spark, base_dir, "streaming_order_status_counts", fresh=True)
+    return stream_aggs.run_order_status_counts(
+        spark, base_dir, f"{work}/checkpoint", f"{work}/result", file_glob="market_orders.parquet"
+    )
+
+
+def streaming_monthly_sales(spark, base_dir):
+    """Stream the stored order lines through the live monthly sales and return the final totals."""
+    work = _work_dir(spark, base_dir, "streaming_monthly_sales", fresh=True)
+    orders = Marts(spark, base_dir).raw.market_orders
+    return stream_aggs.run_monthly_sales(
+        spark, base_dir, orders, f"{work}/checkpoint", f"{work}/result", file_glob="order_items.parquet"
+    )
