@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.timefn import parse_timestamp_strict, year_range
+from tradelens.functions.timefn import parse_timestamp_lenient, parse_timestamp_strict, year_range
 from tradelens.operators.cleaning import drop_incomplete
 from tradelens.operators.joins import join_dimension
 from tradelens.sources.schemas import (
@@ -176,3 +176,17 @@ def seller_mart(sales: DataFrame, centroids: DataFrame) -> DataFrame:
     """Located sales rows with the seller's place, status, review and zip centroid; duplicates kept."""
     rows = _with_centroid(sales.select(*SELLER_BASE_COLUMNS), centroids, "seller_zip_code_prefix")
     return drop_incomplete(rows.select(*SELLER_MART_SCHEMA.names))
+
+
+def parse_order_timestamps(orders_text: DataFrame, lenient: bool = False) -> DataFrame:
+    """``order_id`` and the five order timestamps parsed from text.
+
+    Strict parsing fails the job on any malformed value; lenient parsing turns
+    text that is not a valid timestamp (such as ``2018-02-30`` or ``pending``)
+    into null.
+    """
+    cols = []
+    for c in ORDER_TIMESTAMPS:
+        parsed = parse_timestamp_lenient(F.col(c)) if lenient else parse_timestamp_strict(F.col(c), c)
+        cols.append(parsed.alias(c))
+    return orders_text.select("order_id", *cols)
