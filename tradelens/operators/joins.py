@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (runs a count on ``dim`` only)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """Whether ``dim`` has at most ``max_rows`` rows.
+
+    Runs a bounded count on ``dim`` only (it stops reading after
+    ``max_rows + 1`` rows); the answer is remembered for plans that are
+    semantically the same, so a dimension is checked once per session.
+    """
+    key = (dim.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def join_dimension(

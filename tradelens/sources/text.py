@@ -27,7 +27,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def _reader(spark: SparkSession, multi_line: bool):
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
-            .option("encoding", "UTF-8").option("mode", "FAILFAST"))
+            .option("encoding", "UTF-8").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def read_text_table(
@@ -72,10 +73,12 @@ def write_text_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed UTF-8 text into folder ``path``, replacing what was there.
 
     Fields with commas, quotes or line breaks are quoted, quotes doubled;
+    surrounding spaces are kept (the writer would trim them by default);
     timestamps are written to the second; there is no row-index column.
     """
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
