@@ -61,6 +61,18 @@ CASES = {
     "period_labels": (jobs.period_labels, ref.PERIOD_LABELS),
     "streaming_monthly_sales": (jobs.streaming_monthly_sales, ref.MONTHLY_ITEM_SALES),
     "streaming_order_status_counts": (jobs.streaming_order_status_counts, ref.ORDER_STATUS_COUNTS),
+    "join_orders_items_left": (jobs.join_orders_items_left, ref.JOIN_ORDERS_ITEMS_LEFT),
+    "join_payments": (jobs.join_payments, ref.JOIN_PAYMENTS),
+    "join_reviews": (jobs.join_reviews, ref.JOIN_REVIEWS),
+    "drop_duplicates": (jobs.drop_duplicates, ref.DISTINCT_GEOLOCATION),
+    "filter_year": (jobs.filter_year, ref.TRANSACTIONS_2018),
+    "date_parts": (jobs.date_parts, ref.DATE_PARTS),
+    "line_sales": (jobs.line_sales, ref.LINE_SALES),
+    "delivery_performance": (jobs.delivery_performance, ref.DELIVERY_PERFORMANCE),
+    "drop_incomplete": (jobs.drop_incomplete, ref.COMPLETE_PRODUCTS),
+    "join_category_translation": (jobs.join_category_translation, ref.PRODUCTS_WITH_TRANSLATION),
+    "join_customers": (jobs.join_customers, ref.TRANSACTIONS_WITH_CUSTOMERS),
+    "join_geolocation": (jobs.join_geolocation, ref.CUSTOMER_ROWS_WITH_CENTROID),
 }
 
 

@@ -14,7 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import profiling
+from pyspark.sql import functions as F
+
+from tradelens.functions.timefn import year_range
+from tradelens.operators.cleaning import drop_incomplete as complete_rows
 from tradelens.operators.cleaning import filter_date_range
+from tradelens.operators.joins import join_dimension
 from tradelens.operators.duplicates import duplicate_members
 from tradelens.operators.topk import count_by, top_k
 from tradelens.plans import customers as cust
@@ -399,3 +404,183 @@ def streaming_monthly_sales(spark, base_dir):
     return stream_aggs.run_monthly_sales(
         spark, base_dir, orders, f"{work}/checkpoint", f"{work}/result", file_glob="order_items.parquet"
     )
+
+
+# Pipeline steps ----------------------------------------------------------------
+# Each step of the mart and report pipelines on its own, on the given tables at
+# the point where the analysis applies it.
+
+def _lines(raw: RawTables) -> DataFrame:
+    """Clean orders with their complete items (inner), the base of the fan-out joins."""
+    return mk.clean_orders(raw.market_orders).join(mk.complete_items(raw.order_items), "order_id", "inner")
+
+
+def select_columns(spark, base_dir):
+    """The customer mart's twelve columns taken from the sales mart (duplicates kept)."""
+    return Marts(spark, base_dir).sales.select(*mk.CUSTOMER_BASE_COLUMNS)
+
+
+def drop_columns(spark, base_dir):
+    """Order lines with payments and reviews, minus sequence, installments, comments and review times."""
+    raw = Marts(spark, base_dir).raw
+    wide = _lines(raw).join(raw.order_payments, "order_id", "inner").join(raw.order_reviews, "order_id", "inner")
+    return wide.drop("payment_sequential", "payment_installments", "review_comment_title",
+                     "review_comment_message", "review_creation_date", "review_answer_timestamp")
+
+
+def rename_columns(spark, base_dir):
+    """Zip centroids keyed by the customers' column name, ready to join."""
+    return Marts(spark, base_dir).centroids.withColumnsRenamed(
+        {"geolocation_zip_code_prefix": "customer_zip_code_prefix"})
+
+
+def drop_incomplete(spark, base_dir):
+    """Products with every attribute present."""
+    return complete_rows(Marts(spark, base_dir).raw.products)
+
+
+def drop_missing_key(spark, base_dir):
+    """Order lines joined to reviews, keeping only lines that have a review id."""
+    raw = Marts(spark, base_dir).raw
+    joined = _lines(raw).select("order_id", "order_item_id").join(
+        raw.order_reviews.select("order_id", "review_id", "review_score"), "order_id", "left")
+    return joined.where(F.col("review_id").isNotNull())
+
+
+def fill_missing(spark, base_dir):
+    """Every transaction with its English category, ``Unknown`` when the product has none."""
+    m = Marts(spark, base_dir)
+    return join_dimension(m.transactions, m.dimension, "product_id", "left").withColumn(
+        "product_category_name_english",
+        F.coalesce("product_category_name_english", F.lit(mk.UNKNOWN_PRODUCT_CATEGORY)))
+
+
+def drop_duplicates(spark, base_dir):
+    """Distinct geolocation rows (nulls equal)."""
+    return Marts(spark, base_dir).raw.geolocation.distinct()
+
+
+def filter_year(spark, base_dir, year: int = 2018):
+    """Transactions purchased in one calendar year."""
+    return Marts(spark, base_dir).transactions.where(year_range("order_purchase_timestamp", year))
+
+
+def filter_months(spark, base_dir, year: int = 2018, months=sl.PEAK_MONTHS):
+    """One year's item sales with category, in the given months only."""
+    return Marts(spark, base_dir).product_sales(year).where(F.month("order_purchase_timestamp").isin(*months))
+
+
+def join_orders_items_left(spark, base_dir):
+    """Every clean order with its lines; an order without lines keeps one row of nulls."""
+    raw = Marts(spark, base_dir).raw
+    return mk.clean_orders(raw.market_orders).join(raw.order_items.select(*mk.ITEM_COLUMNS), "order_id", "left")
+
+
+def join_payments(spark, base_dir):
+    """Order lines with every payment of their order (many to many), unpaid lines kept."""
+    raw = Marts(spark, base_dir).raw
+    return _lines(raw).join(raw.order_payments, "order_id", "left")
+
+
+def join_reviews(spark, base_dir):
+    """Order lines with every review of their order, unreviewed lines kept."""
+    raw = Marts(spark, base_dir).raw
+    return _lines(raw).join(raw.order_reviews, "order_id", "left")
+
+
+def join_category_translation(spark, base_dir):
+    """Complete products with the English name of their category, null when untranslated."""
+    raw = Marts(spark, base_dir).raw
+    return join_dimension(complete_rows(raw.products), raw.category_translation, "product_category_name", "left")
+
+
+def join_product_category(spark, base_dir):
+    """Transactions with the English category of their product, null when it has none."""
+    m = Marts(spark, base_dir)
+    return join_dimension(m.transactions, m.dimension, "product_id", "left")
+
+
+def join_customers(spark, base_dir):
+    """Transactions with the ordering person, zip, city and state."""
+    m = Marts(spark, base_dir)
+    return m.transactions.join(m.raw.customers, "customer_id", "left")
+
+
+def join_sellers(spark, base_dir):
+    """Transactions with the seller's zip, city and state."""
+    m = Marts(spark, base_dir)
+    return join_dimension(m.transactions, m.raw.sellers.distinct(), "seller_id", "left")
+
+
+def join_geolocation(spark, base_dir):
+    """Customer-mart columns with the customer zip's centroid, unlocated rows kept with nulls."""
+    m = Marts(spark, base_dir)
+    return mk.customer_rows_with_centroid(m.sales, m.centroids)
+
+
+def join_rfm_location(spark, base_dir):
+    """Each person's distinct (city, state) with their RFM scores, before incomplete rows leave."""
+    rows = Marts(spark, base_dir).customer
+    scores = cust.rfm_scores(cust.rfm_metrics(rows))
+    places = rows.select("customer_unique_id", "customer_city", "customer_state").distinct()
+    return places.join(scores, "customer_unique_id", "left").select(*cust.SEGMENT_COLUMNS)
+
+
+def semi_join_top_cities(spark, base_dir, k: int = 5):
+    """Segment rows whose city is one of the ``k`` cities with the most segment rows."""
+    segments = customer_segments(spark, base_dir)
+    cities = segments.groupBy("customer_city").agg(F.count(F.lit(1)).alias("_n"))
+    top = top_k(cities, "customer_city", "_n", k).select("customer_city")
+    return segments.join(F.broadcast(top), "customer_city", "left_semi")
+
+
+def sort_by_time(spark, base_dir, ascending: bool = True):
+    """The sales mart ordered by purchase time (nulls last), ties by order and line."""
+    order = F.col("order_purchase_timestamp")
+    return Marts(spark, base_dir).sales.orderBy(
+        order.asc_nulls_last() if ascending else order.desc_nulls_last(), "order_id", "order_item_id",
+        "payment_type", "payment_value", "review_id")
+
+
+def preview_rows(spark, base_dir, n: int = 5):
+    """The ``n`` earliest transactions, a first look at the cleaned item sales."""
+    return Marts(spark, base_dir).transactions.orderBy(
+        F.col("order_purchase_timestamp").asc_nulls_last(), "order_id", "order_item_id").limit(n)
+
+
+def date_parts(spark, base_dir):
+    """Year, month and date of every order's purchase time."""
+    ts = F.col("order_purchase_timestamp")
+    return Marts(spark, base_dir).raw.market_orders.select(
+        "order_id", F.year(ts).alias("year"), F.month(ts).alias("month"), F.to_date(ts).alias("purchase_date"))
+
+
+def delivery_performance(spark, base_dir):
+    """Whole days to delivery and to the estimate, and the delivery class, of every clean order."""
+    orders = mk.clean_orders(Marts(spark, base_dir).raw.market_orders)
+    return sv.with_delivery_performance(orders).select(
+        "order_id", "days_to_delivered", "estimated_delivery_days", "delivery_performance")
+
+
+def line_sales(spark, base_dir):
+    """Price plus freight of every order line, whatever its order."""
+    items = Marts(spark, base_dir).raw.order_items
+    return items.select("order_id", "order_item_id", "price", "freight_value",
+                        (F.col("price") + F.col("freight_value")).alias("sales"))
+
+
+def rfm_bins(spark, base_dir):
+    """Every person's recency, frequency and monetary bin labels."""
+    return rfm_scores(spark, base_dir).select("customer_unique_id", "recency", "frequency", "monetary",
+                                              "cus_status", "cus_activities", "cus_value")
+
+
+def rfm_rating(spark, base_dir):
+    """Every person's three scores and weighted rating."""
+    return rfm_scores(spark, base_dir).select("customer_unique_id", "cus_status_score", "cus_activities_score",
+                                              "cus_value_score", "cus_rating")
+
+
+def rfm_segment(spark, base_dir):
+    """Every person's segment."""
+    return rfm_scores(spark, base_dir).select("customer_unique_id", "cus_rating", "segment")

@@ -332,3 +332,28 @@ SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order
   AS month, sum(sales) AS sales, count(*) AS items FROM transactions GROUP BY 1, 2"""
 ORDER_STATUS_COUNTS = """SELECT order_status, count(*) AS orders, max(order_purchase_timestamp) AS last_purchase
 FROM market_orders WHERE order_status IS NOT NULL GROUP BY 1"""
+
+LINES_CTE = f"""lines AS (SELECT * FROM clean_orders o
+  JOIN (SELECT * FROM order_items i WHERE {_present('i', _ITEM_COLS)}) USING (order_id))"""
+JOIN_ORDERS_ITEMS_LEFT = f"WITH {CLEAN_ORDERS_CTE} SELECT * FROM clean_orders LEFT JOIN order_items USING (order_id)"
+JOIN_PAYMENTS = f"WITH {CLEAN_ORDERS_CTE}, {LINES_CTE} SELECT * FROM lines LEFT JOIN order_payments USING (order_id)"
+JOIN_REVIEWS = f"WITH {CLEAN_ORDERS_CTE}, {LINES_CTE} SELECT * FROM lines LEFT JOIN order_reviews USING (order_id)"
+DISTINCT_GEOLOCATION = "SELECT DISTINCT * FROM geolocation"
+TRANSACTIONS_2018 = f"{_TXN} SELECT * FROM transactions WHERE year(order_purchase_timestamp) = 2018"
+DATE_PARTS = """SELECT order_id, CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
+  CAST(month(order_purchase_timestamp) AS INTEGER) AS month, CAST(order_purchase_timestamp AS DATE) AS purchase_date
+FROM market_orders"""
+LINE_SALES = "SELECT order_id, order_item_id, price, freight_value, price + freight_value AS sales FROM order_items"
+DELIVERY_PERFORMANCE = f"""WITH {CLEAN_ORDERS_CTE},
+d AS (SELECT order_id, {_days('order_purchase_timestamp', 'order_delivered_customer_date')} AS days_to_delivered,
+  {_days('order_purchase_timestamp', 'order_estimated_delivery_date')} AS estimated_delivery_days FROM clean_orders)
+SELECT *, {_CLASS} AS delivery_performance FROM d"""
+COMPLETE_PRODUCTS = f"SELECT * FROM products p WHERE {_present('p', _PRODUCT_COLS)}"
+PRODUCTS_WITH_TRANSLATION = f"""SELECT p.product_category_name, {', '.join('p.' + c for c in _PRODUCT_COLS if c != 'product_category_name')},
+  t.product_category_name_english
+FROM ({COMPLETE_PRODUCTS}) p LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name"""
+TRANSACTIONS_WITH_CUSTOMERS = f"""{_TXN}
+SELECT t.customer_id, t.order_id, t.order_item_id, t.order_purchase_timestamp, t.product_id, t.seller_id, t.price,
+  t.freight_value, t.sales, c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state
+FROM transactions t LEFT JOIN customers c ON c.customer_id = t.customer_id"""
+CUSTOMER_ROWS_WITH_CENTROID = f"{_MARTS} SELECT * FROM customer_rows"
