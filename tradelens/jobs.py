@@ -30,7 +30,7 @@ from tradelens.plans import service as sv
 from tradelens.sources.tables import RawTables, load_tables
 from tradelens.functions.timefn import date_range_bounds
 from tradelens.plans import reports
-from tradelens.session import dataset_tag, new_run_id, shared_path
+from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
 from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None
@@ -74,6 +74,12 @@ class Marts:
     def product_sales(self, year: int) -> DataFrame:
         return mk.product_sales(self.transactions, self.dimension, year)
 
+    def reusing_sales(self) -> "Marts":
+        """Store the sales mart once, so the customer and seller marts and the
+        reports of one job read it instead of recomputing its joins."""
+        self.__dict__["sales"] = reuse(self.sales)
+        return self
+
 
 def _ranged(df: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     return filter_date_range(df, start, end)
@@ -270,7 +276,8 @@ def rfm_bin_counts(spark, base_dir):
 
 
 def customer_segments(spark, base_dir, start: DateLike = None, end: DateLike = None):
-    return cust.customer_segments(_ranged(Marts(spark, base_dir).customer, start, end))
+    rows = reuse(_ranged(Marts(spark, base_dir).customer, start, end))
+    return cust.customer_segments(rows)
 
 
 def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -278,21 +285,23 @@ def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike
 
 
 def top_city_segments(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
-    return cust.top_city_segments(customer_segments(spark, base_dir, start, end), k)
+    return cust.top_city_segments(reuse(customer_segments(spark, base_dir, start, end)), k)
 
 
 def user_counts(spark, base_dir, start: DateLike = None, end: DateLike = None):
-    m = Marts(spark, base_dir)
+    date_range_bounds(start, end)
+    m = Marts(spark, base_dir).reusing_sales()
     return cust.user_counts(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
 def user_counts_approx(spark, base_dir, start: DateLike = None, end: DateLike = None):
-    m = Marts(spark, base_dir)
+    date_range_bounds(start, end)
+    m = Marts(spark, base_dir).reusing_sales()
     return cust.user_counts_approx(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
 def describe_numeric(spark, base_dir):
-    return cust.describe_rfm(cust.rfm_metrics(Marts(spark, base_dir).customer))
+    return cust.describe_rfm(reuse(cust.rfm_metrics(Marts(spark, base_dir).customer)))
 
 
 def describe_numeric_approx(spark, base_dir):
@@ -362,7 +371,8 @@ def _work_dir(spark, base_dir, job: str, fresh: bool = False) -> str:
 
 
 def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
-    m = Marts(spark, base_dir)
+    date_range_bounds(start, end)
+    m = Marts(spark, base_dir).reusing_sales()
     return reports.kpi_report(m.sales, m.customer, m.seller, start, end)
 
 
@@ -520,7 +530,7 @@ def join_geolocation(spark, base_dir):
 
 def join_rfm_location(spark, base_dir):
     """Each person's distinct (city, state) with their RFM scores, before incomplete rows leave."""
-    rows = Marts(spark, base_dir).customer
+    rows = reuse(Marts(spark, base_dir).customer)
     scores = cust.rfm_scores(cust.rfm_metrics(rows))
     places = rows.select("customer_unique_id", "customer_city", "customer_state").distinct()
     return places.join(scores, "customer_unique_id", "left").select(*cust.SEGMENT_COLUMNS)
@@ -528,7 +538,7 @@ def join_rfm_location(spark, base_dir):
 
 def semi_join_top_cities(spark, base_dir, k: int = 5):
     """Segment rows whose city is one of the ``k`` cities with the most segment rows."""
-    segments = customer_segments(spark, base_dir)
+    segments = reuse(customer_segments(spark, base_dir))
     cities = segments.groupBy("customer_city").agg(F.count(F.lit(1)).alias("_n"))
     top = top_k(cities, "customer_city", "_n", k).select("customer_city")
     return segments.join(F.broadcast(top), "customer_city", "left_semi")

@@ -1,9 +1,12 @@
 """Joins of a large fact table to a dimension keyed by the join column.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; otherwise the join stays a shuffle join, where adaptive execution
-splits partitions of hot keys (one seller may carry a large share of all
-lines) instead of sending a whole hot key to one task.
+A dimension is broadcast only after a bounded row count has proven it small.
+A dimension too large to broadcast is joined by shuffle, but keys that are
+hot in the fact table (one seller may carry a large share of all lines) are
+split off first: their few dimension rows are broadcast to the tasks holding
+the hot fact rows, so no hot key is ever sent to a single task. The split is
+exact for inner, left, semi and anti joins: every fact row goes down exactly
+one of the two paths.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is sent whole to every task. Dimensions
 # here are a few narrow columns, so this stays well under executor memory.
 BROADCAST_MAX_ROWS = 2_000_000
-
+# A key with more fact rows than this is joined by broadcast, not by shuffle.
+HOT_KEY_ROWS = 1_000_000
 
 _CHECKED: dict[tuple[int, int], bool] = {}
 
@@ -32,14 +36,36 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return _CHECKED[key]
 
 
+def hot_keys(source: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys of ``source`` with more than ``hot_rows`` rows (partial counts per task)."""
+    return (source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > hot_rows).select(key))
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
-    on,
+    on: str,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
+    key_source: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+    max_hot_keys: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
+    """Join ``fact`` to ``dim`` on column ``on``.
+
+    ``dim`` is broadcast when its size is proven small. Otherwise hot keys are
+    found in ``key_source`` (a cheaper table holding the same key with the same
+    skew, such as the raw order lines; ``fact`` itself by default) and joined by
+    broadcasting their dimension rows, and the remaining keys by shuffle.
+    """
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    hot = hot_keys(key_source if key_source is not None else fact, on, hot_rows)
+    if not fits_broadcast(hot, max_hot_keys) or hot.limit(1).count() == 0:
+        return fact.join(dim, on, how)
+    hot_b = F.broadcast(hot)
+    hot_dim = F.broadcast(dim.join(hot_b, on, "left_semi"))
+    hot_part = fact.join(hot_b, on, "left_semi").join(hot_dim, on, how)
+    cold_part = fact.join(hot_b, on, "left_anti").join(dim, on, how)
+    return hot_part.unionByName(cold_part)

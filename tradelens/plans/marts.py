@@ -133,12 +133,14 @@ def sales_mart(t: RawTables, dimension: DataFrame | None = None) -> DataFrame:
         .join(reviews, "order_id", "inner")
         .distinct()
     )
-    with_category = join_dimension(lines, dimension, "product_id", "left").withColumn(
+    with_category = join_dimension(lines, dimension, "product_id", "left", key_source=items).withColumn(
         "product_category_name_english",
         F.coalesce("product_category_name_english", F.lit(UNKNOWN_SALES_CATEGORY)),
     )
     sellers = t.sellers.select(*SELLER_COLUMNS).distinct()
-    return join_dimension(with_category, sellers, "seller_id", "left").select(*SALES_MART_SCHEMA.names)
+    return join_dimension(with_category, sellers, "seller_id", "left", key_source=items).select(
+        *SALES_MART_SCHEMA.names
+    )
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:

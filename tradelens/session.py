@@ -6,7 +6,7 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions and can turn a sort-merge join whose side
@@ -60,3 +60,15 @@ def dataset_tag(base_dir: str) -> str:
 def new_run_id() -> str:
     """A fresh id for outputs that belong to one run only."""
     return uuid.uuid4().hex[:12]
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where one job reads the same expensive intermediate (such as the
+    sales mart with its fan-out joins) several times: later readers scan the
+    stored rows instead of recomputing them, and a lost executor only costs
+    a re-read, not a recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
