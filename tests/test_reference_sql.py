@@ -73,6 +73,26 @@ CASES = {
     "join_category_translation": (jobs.join_category_translation, ref.PRODUCTS_WITH_TRANSLATION),
     "join_customers": (jobs.join_customers, ref.TRANSACTIONS_WITH_CUSTOMERS),
     "join_geolocation": (jobs.join_geolocation, ref.CUSTOMER_ROWS_WITH_CENTROID),
+    "select_columns": (jobs.select_columns, ref.SELECTED_CUSTOMER_COLUMNS),
+    "drop_columns": (jobs.drop_columns, ref.LINES_WITHOUT_DROPPED_COLUMNS),
+    "rename_columns": (jobs.rename_columns, ref.CENTROIDS_BY_CUSTOMER_ZIP),
+    "drop_missing_key": (jobs.drop_missing_key, ref.LINES_WITH_REVIEW),
+    "join_product_category": (jobs.join_product_category, ref.TRANSACTIONS_WITH_CATEGORY),
+    "fill_missing": (jobs.fill_missing, ref.TRANSACTIONS_WITH_FILLED_CATEGORY),
+    "join_sellers": (jobs.join_sellers, ref.TRANSACTIONS_WITH_SELLERS),
+    "filter_months": (jobs.filter_months, ref.PEAK_MONTH_PRODUCT_SALES),
+    "sort_by_time": (jobs.sort_by_time, ref.SALES_BY_TIME),
+    "preview_rows": (jobs.preview_rows, ref.EARLIEST_TRANSACTIONS),
+    "rfm_bins": (jobs.rfm_bins, ref.RFM_BINS),
+    "rfm_rating": (jobs.rfm_rating, ref.RFM_RATING),
+    "rfm_segment": (jobs.rfm_segment, ref.RFM_SEGMENT),
+    "join_rfm_location": (jobs.join_rfm_location, ref.PLACES_WITH_SCORES),
+    "semi_join_top_cities": (jobs.semi_join_top_cities, ref.TOP_CITY_SEGMENT_ROWS),
+    "customer_hex_density": (jobs.customer_hex_density, ref.CUSTOMER_HEX_DENSITY),
+    "profile_nulls": (jobs.profile_nulls, ref.PROFILE_NULLS),
+    "profile_schema": (jobs.profile_schema, ref.PROFILE_SCHEMA),
+    "profile_duplicates": (jobs.profile_duplicates, ref.PROFILE_DUPLICATES),
+    "profile_keys": (jobs.profile_keys, ref.PROFILE_KEYS),
 }
 
 

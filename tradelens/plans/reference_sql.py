@@ -357,3 +357,98 @@ SELECT t.customer_id, t.order_id, t.order_item_id, t.order_purchase_timestamp, t
   t.freight_value, t.sales, c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state
 FROM transactions t LEFT JOIN customers c ON c.customer_id = t.customer_id"""
 CUSTOMER_ROWS_WITH_CENTROID = f"{_MARTS} SELECT * FROM customer_rows"
+
+# Pipeline steps and profiles ---------------------------------------------------
+
+_TXN_COLS = ["order_id", "order_item_id", "customer_id", "order_purchase_timestamp", "product_id", "seller_id",
+             "price", "freight_value", "sales"]
+
+
+def _txn_except(key: str) -> str:
+    return ", ".join(f"t.{c}" for c in _TXN_COLS if c != key)
+
+
+SELECTED_CUSTOMER_COLUMNS = f"{_SALES} SELECT {', '.join(_CUSTOMER_COLS)} FROM sales_mart"
+LINES_WITHOUT_DROPPED_COLUMNS = f"""WITH {CLEAN_ORDERS_CTE}, {LINES_CTE}
+SELECT l.*, p.payment_type, p.payment_value, r.review_id, r.review_score
+FROM lines l JOIN order_payments p ON p.order_id = l.order_id JOIN order_reviews r ON r.order_id = l.order_id"""
+CENTROIDS_BY_CUSTOMER_ZIP = f"""WITH {CENTROIDS_CTE}
+SELECT geolocation_zip_code_prefix AS customer_zip_code_prefix, geolocation_lat, geolocation_lng FROM centroids"""
+LINES_WITH_REVIEW = f"""WITH {CLEAN_ORDERS_CTE}, {LINES_CTE}
+SELECT l.order_id, l.order_item_id, r.review_id, r.review_score
+FROM lines l LEFT JOIN order_reviews r ON r.order_id = l.order_id WHERE r.review_id IS NOT NULL"""
+TRANSACTIONS_WITH_CATEGORY = f"""{_TXN}
+SELECT t.product_id, {_txn_except('product_id')}, d.product_category_name_english
+FROM transactions t LEFT JOIN product_dimension d ON d.product_id = t.product_id"""
+TRANSACTIONS_WITH_FILLED_CATEGORY = f"""{_TXN}
+SELECT t.product_id, {_txn_except('product_id')},
+  COALESCE(d.product_category_name_english, 'Unknown') AS product_category_name_english
+FROM transactions t LEFT JOIN product_dimension d ON d.product_id = t.product_id"""
+TRANSACTIONS_WITH_SELLERS = f"""{_TXN}
+SELECT t.seller_id, {_txn_except('seller_id')}, s.seller_zip_code_prefix, s.seller_city, s.seller_state
+FROM transactions t LEFT JOIN (SELECT DISTINCT * FROM sellers) s ON s.seller_id = t.seller_id"""
+PEAK_MONTH_PRODUCT_SALES = f"""{_TXN}, {PRODUCT_SALES_CTE}
+SELECT * FROM product_sales WHERE month(order_purchase_timestamp) IN (3, 4, 5)"""
+SALES_BY_TIME = f"""{_SALES} SELECT * FROM sales_mart
+ORDER BY order_purchase_timestamp NULLS LAST, order_id, order_item_id, payment_type, payment_value, review_id"""
+EARLIEST_TRANSACTIONS = f"""{_TXN} SELECT * FROM transactions
+ORDER BY order_purchase_timestamp NULLS LAST, order_id, order_item_id LIMIT 5"""
+RFM_BINS = f"""{_MARTS}, {RFM_SCORES_CTE}
+SELECT customer_unique_id, recency, frequency, monetary, cus_status, cus_activities, cus_value FROM rfm_scores"""
+RFM_RATING = f"""{_MARTS}, {RFM_SCORES_CTE}
+SELECT customer_unique_id, cus_status_score, cus_activities_score, cus_value_score, cus_rating FROM rfm_scores"""
+RFM_SEGMENT = f"{_MARTS}, {RFM_SCORES_CTE} SELECT customer_unique_id, cus_rating, segment FROM rfm_scores"
+PLACES_WITH_SCORES = f"""{_MARTS}, {RFM_SCORES_CTE}
+SELECT p.customer_unique_id, p.customer_city, p.customer_state, s.recency, s.frequency, s.monetary,
+  s.cus_status, s.cus_activities, s.cus_value, s.cus_status_score, s.cus_activities_score, s.cus_value_score,
+  s.cus_rating, s.segment
+FROM (SELECT DISTINCT customer_unique_id, customer_city, customer_state FROM customer_mart) p
+LEFT JOIN rfm_scores s ON s.customer_unique_id = p.customer_unique_id"""
+TOP_CITY_SEGMENT_ROWS = f"""{_MARTS}, {CUSTOMER_SEGMENTS_CTE},
+top AS (SELECT customer_city, count(*) AS n FROM segments GROUP BY 1 ORDER BY n DESC, customer_city LIMIT 5)
+SELECT customer_city, customer_unique_id, customer_state, recency, frequency, monetary, cus_status,
+  cus_activities, cus_value, cus_status_score, cus_activities_score, cus_value_score, cus_rating, segment
+FROM segments WHERE customer_city IN (SELECT customer_city FROM top)"""
+CUSTOMER_HEX_DENSITY = f"""{_MARTS},
+stats AS (SELECT CASE WHEN count(*) < 1000 THEN 15000 WHEN count(*) < 50000 THEN 12000 ELSE 10000 END AS s,
+  round(avg(geolocation_lat), 0) AS lat0 FROM customer_mart),
+xy AS (SELECT 6371000 * radians(geolocation_lng) * cos(radians(lat0)) AS x, 6371000 * radians(geolocation_lat) AS y,
+  s FROM customer_mart, stats),
+f AS (SELECT (x * sqrt(3) / 3 - y / 3) / s AS fq, (y * 2 / 3) / s AS fr, s FROM xy),
+rd AS (SELECT fq, fr, -fq - fr AS fz, floor(fq + 0.5) AS rq, floor(fr + 0.5) AS rr, floor(-fq - fr + 0.5) AS rz, s FROM f),
+c AS (SELECT CASE WHEN abs(rq - fq) > abs(rr - fr) AND abs(rq - fq) > abs(rz - fz) THEN -rr - rz ELSE rq END AS q,
+  CASE WHEN abs(rq - fq) > abs(rr - fr) AND abs(rq - fq) > abs(rz - fz) THEN rr
+       WHEN abs(rr - fr) > abs(rz - fz) THEN -rq - rz ELSE rr END AS r, s FROM rd)
+SELECT CAST(q AS BIGINT) AS q, CAST(r AS BIGINT) AS r, count(*) AS points, CAST(s AS INTEGER) AS radius_m
+FROM c GROUP BY 1, 2, 4"""
+
+
+def _raw_schemas():
+    from tradelens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+    return [(t, RAW_SCHEMAS[t]) for t in RAW_TABLES]
+
+
+PROFILE_NULLS = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS nulls "
+     f"FROM {t}" for t, s in _raw_schemas() for f in s.fields]
+    + [f"SELECT '{t}', '*', " + " + ".join(f"count(*) FILTER (WHERE {f.name} IS NULL)" for f in s.fields)
+       + f" FROM {t}" for t, s in _raw_schemas()]
+)
+PROFILE_SCHEMA = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {i + 1} AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, count(*) AS row_count FROM {t}"
+    for t, s in _raw_schemas() for i, f in enumerate(s.fields)
+)
+PROFILE_DUPLICATES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'all' AS subset, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates\n"
+    f"UNION ALL SELECT '{t}', '{s.fields[0].name}', "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {s.fields[0].name} FROM {t}))"
+    for t, s in _raw_schemas()
+)
+PROFILE_KEYS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+    f"count(DISTINCT {f.name}) AS distinct_values, count(*) - count({f.name}) AS nulls, "
+    f"count(DISTINCT {f.name}) = count(*) AND count({f.name}) = count(*) AS is_key FROM {t}"
+    for t, s in _raw_schemas() for f in s.fields if f.name.endswith("_id")
+)
