@@ -30,8 +30,7 @@ def test_text_round_trip_keeps_awkward_text(spark):
             ("r2", "o2", 1, "  spaced  ", "NA inside text", dt.datetime(2018, 1, 3), dt.datetime(2018, 1, 4)),
             ("r3", "o3", 3, "ação 👍", None, dt.datetime(2018, 1, 5), dt.datetime(2018, 1, 6))]
     df = spark.createDataFrame(rows, RAW_SCHEMAS["order_reviews"])
-    path = os.path.join(_tmp(), "reviews")
-    write_text_table(df, path)
+    path = write_text_table(df, _tmp(), "reviews")
     back = read_text_table(spark, path, RAW_SCHEMAS["order_reviews"], multi_line=True)
     assert_same_rows(rows_of_spark(back), rows_of_spark(df))
 
@@ -99,7 +98,7 @@ def test_streaming_monthly_sales_restart(spark, sf0001):
     inbox = f"{work}/inbox"
     _move_into(parts[0], inbox, "a")
     _move_into(parts[1], inbox, "b")
-    args = (spark, inbox, raw.market_orders, f"{work}/ckpt", f"{work}/out")
+    args = (spark, inbox, raw.market_orders, f"{work}/stream")
     stream_aggs.run_monthly_sales(*args, max_files_per_trigger=1).collect()
     _move_into(parts[2], inbox, "c")
     got = stream_aggs.run_monthly_sales(*args, max_files_per_trigger=1)
@@ -115,7 +114,7 @@ def test_streaming_status_counts_any_arrival_order(spark, sf0001):
     parts = _split(spark, raw.market_orders, work, 2)
     inbox = f"{work}/inbox"
     _move_into(parts[1], inbox, "a")
-    args = (spark, inbox, f"{work}/ckpt", f"{work}/out")
+    args = (spark, inbox, f"{work}/stream")
     stream_aggs.run_order_status_counts(*args).collect()
     _move_into(parts[0], inbox, "b")
     got = stream_aggs.run_order_status_counts(*args)

@@ -402,18 +402,14 @@ def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = N
 def streaming_order_status_counts(spark, base_dir):
     """Stream the stored order table through the live status counts and return the final counts."""
     work = _work_dir(spark, base_dir, "streaming_order_status_counts", fresh=True)
-    return stream_aggs.run_order_status_counts(
-        spark, base_dir, f"{work}/checkpoint", f"{work}/result", file_glob="market_orders.parquet"
-    )
+    return stream_aggs.run_order_status_counts(spark, base_dir, work, file_glob="market_orders.parquet")
 
 
 def streaming_monthly_sales(spark, base_dir):
     """Stream the stored order lines through the live monthly sales and return the final totals."""
     work = _work_dir(spark, base_dir, "streaming_monthly_sales", fresh=True)
     orders = Marts(spark, base_dir).raw.market_orders
-    return stream_aggs.run_monthly_sales(
-        spark, base_dir, orders, f"{work}/checkpoint", f"{work}/result", file_glob="order_items.parquet"
-    )
+    return stream_aggs.run_monthly_sales(spark, base_dir, orders, work, file_glob="order_items.parquet")
 
 
 # Pipeline steps ----------------------------------------------------------------

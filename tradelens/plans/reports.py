@@ -67,8 +67,7 @@ def export_marts_text(spark: SparkSession, marts: dict[str, DataFrame], root: st
     """Write each mart as a headed text folder under ``root`` and count the records read back."""
     back = []
     for name in MART_NAMES:
-        path = f"{root.rstrip('/')}/{name}"
-        write_text_table(marts[name], path)
+        path = write_text_table(marts[name], root, name)
         back.append((name, read_text_table(spark, path, MART_SCHEMAS[name])))
     return _counts(spark, back, "mart", with_columns=False)
 

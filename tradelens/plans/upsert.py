@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tradelens.plans.marts import sales_mart
-from tradelens.sources.schemas import SALES_MART_SCHEMA
-from tradelens.sources.tables import RawTables
+from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
+from tradelens.sources.tables import RawTables, conform
 
 
 class SalesMartStore:
@@ -60,6 +60,10 @@ class SalesMartStore:
         """Merge one batch; returns False when the batch was applied before."""
         if batch_id in self.applied():
             return False
+        orders, items, payments, reviews = (
+            conform(df, RAW_SCHEMAS[name], name) for df, name in
+            ((orders, "market_orders"), (items, "order_items"), (payments, "order_payments"),
+             (reviews, "order_reviews")))
         touched = (orders.select("order_id").unionByName(items.select("order_id"))
                    .unionByName(payments.select("order_id")).unionByName(reviews.select("order_id"))
                    .where(F.col("order_id").isNotNull()).distinct())

@@ -69,17 +69,22 @@ def read_text_table(
     return raw.select(*cols)
 
 
-def write_text_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed UTF-8 text into folder ``path``, replacing what was there.
+def write_text_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as headed UTF-8 text into folder ``<root>/<name>`` and return its path.
+
+    Only that sub-folder, named here, is replaced on a rerun; ``root`` itself
+    is never removed.
 
     Fields with commas, quotes or line breaks are quoted, quotes doubled;
     surrounding spaces are kept (the writer would trim them by default);
     timestamps are written to the second; there is no row-index column.
     """
+    path = f"{root.rstrip('/')}/{name}"
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
      .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    return path
 
 
 def load_mart(spark: SparkSession, path: str, schema: T.StructType, timestamp_columns: Iterable[str]) -> DataFrame:

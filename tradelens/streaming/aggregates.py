@@ -33,8 +33,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return r.parquet(folder)
 
 
-def _run_complete(agg: DataFrame, checkpoint: str, output: str, schema: str) -> DataFrame:
+def _run_complete(agg: DataFrame, work_dir: str, schema: str) -> DataFrame:
     spark = agg.sparkSession
+    checkpoint = f"{work_dir.rstrip('/')}/checkpoint"
+    output = f"{work_dir.rstrip('/')}/result"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
@@ -65,16 +67,23 @@ def monthly_item_sales(items: DataFrame, clean: DataFrame) -> DataFrame:
     ).agg(F.sum(F.col("price") + F.col("freight_value")).alias("sales"), F.count(F.lit(1)).alias("items"))
 
 
-def run_order_status_counts(spark: SparkSession, folder: str, checkpoint: str, output: str,
+def run_order_status_counts(spark: SparkSession, folder: str, work_dir: str,
                             file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every order file that has arrived and return the current counts."""
+    """Process every order file that has arrived and return the current counts.
+
+    Progress and state live in ``<work_dir>/checkpoint``, the result table in
+    ``<work_dir>/result``; rerunning with the same ``work_dir`` resumes.
+    """
     stream = read_stream(spark, folder, "market_orders", file_glob, max_files_per_trigger)
-    return _run_complete(order_status_counts(stream), checkpoint, output, STATUS_COUNTS_SCHEMA)
+    return _run_complete(order_status_counts(stream), work_dir, STATUS_COUNTS_SCHEMA)
 
 
-def run_monthly_sales(spark: SparkSession, folder: str, orders: DataFrame, checkpoint: str, output: str,
+def run_monthly_sales(spark: SparkSession, folder: str, orders: DataFrame, work_dir: str,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every order-line file that has arrived against the clean orders; return the totals."""
+    """Process every order-line file that has arrived against the clean orders; return the totals.
+
+    Progress and state live in ``<work_dir>/checkpoint``, the result table in
+    ``<work_dir>/result``; rerunning with the same ``work_dir`` resumes.
+    """
     stream = read_stream(spark, folder, "order_items", file_glob, max_files_per_trigger)
-    return _run_complete(monthly_item_sales(stream, clean_orders(orders)), checkpoint, output,
-                         MONTHLY_SALES_SCHEMA)
+    return _run_complete(monthly_item_sales(stream, clean_orders(orders)), work_dir, MONTHLY_SALES_SCHEMA)
