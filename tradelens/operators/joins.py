@@ -19,25 +19,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 # A key with more fact rows than this is joined by broadcast, not by shuffle.
 HOT_KEY_ROWS = 1_000_000
+# Most hot keys whose lookup rows are broadcast; beyond this the join stays a
+# plain shuffle join and adaptive execution splits skewed partitions.
+MAX_HOT_KEYS = 100_000
 
 _CHECKED: dict[tuple[int, int], bool] = {}
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``dim`` has at most ``max_rows`` rows.
 
     Runs a bounded count on ``dim`` only (it stops reading after
     ``max_rows + 1`` rows); the answer is remembered for plans that are
     semantically the same, so a dimension is checked once per session.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     key = (dim.semanticHash(), max_rows)
     if key not in _CHECKED:
         _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
     return _CHECKED[key]
 
 
-def hot_keys(source: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_keys(source: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
     """Keys of ``source`` with more than ``hot_rows`` rows (partial counts per task)."""
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     return (source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > hot_rows).select(key))
 
@@ -47,10 +52,10 @@ def join_dimension(
     dim: DataFrame,
     on: str,
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     key_source: DataFrame | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = BROADCAST_MAX_ROWS,
+    hot_rows: int | None = None,
+    max_hot_keys: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on column ``on``.
 
@@ -58,10 +63,13 @@ def join_dimension(
     found in ``key_source`` (a cheaper table holding the same key with the same
     skew, such as the raw order lines; ``fact`` itself by default) and joined by
     broadcasting their dimension rows, and the remaining keys by shuffle.
+    Limits left as ``None`` take the module settings ``BROADCAST_MAX_ROWS``,
+    ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
     """
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     hot = hot_keys(key_source if key_source is not None else fact, on, hot_rows)
+    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     if not fits_broadcast(hot, max_hot_keys) or hot.limit(1).count() == 0:
         return fact.join(dim, on, how)
     hot_b = F.broadcast(hot)
