@@ -88,47 +88,58 @@ def _ranged(df: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
 # Cleaning and marts ---------------------------------------------------------
 
 def clean_orders(spark, base_dir):
+    """Orders whose eight fields are all present, timestamps typed; the base of every mart."""
     return mk.clean_orders(Marts(spark, base_dir).raw.market_orders)
 
 
 def transactions(spark, base_dir):
+    """Item-level sales of clean orders: each line with its customer, purchase time and price plus freight."""
     return Marts(spark, base_dir).transactions
 
 
 def join_orders_items_right(spark, base_dir):
+    """Every order line with its clean order's fields, nulls when the order was cleaned away."""
     raw = Marts(spark, base_dir).raw
     return mk.orders_with_items(raw.market_orders, raw.order_items)
 
 
 def product_dimension(spark, base_dir):
+    """Fully described products with their English category name."""
     return Marts(spark, base_dir).dimension
 
 
 def product_sales(spark, base_dir, year: int = 2018):
+    """One year of item sales with the English category, 'Unknown' when missing."""
     return Marts(spark, base_dir).product_sales(year)
 
 
 def sales_mart(spark, base_dir):
+    """Wide sales mart: each line of each clean order with payments, review, category, customer and seller."""
     return Marts(spark, base_dir).sales
 
 
 def zip_centroids(spark, base_dir):
+    """Mean coordinate of every zip prefix, repeated points keeping their weight."""
     return Marts(spark, base_dir).centroids
 
 
 def customer_mart(spark, base_dir):
+    """Located sales rows with the customer's place and zip centroid, duplicates kept."""
     return Marts(spark, base_dir).customer
 
 
 def seller_mart(spark, base_dir):
+    """Located sales rows with the seller's place, status, review and zip centroid, duplicates kept."""
     return Marts(spark, base_dir).seller
 
 
 def filter_sales_by_date(spark, base_dir, start: DateLike = "2018-01-01", end: DateLike = "2018-06-30"):
+    """Sales-mart rows purchased within an inclusive date range (default first half of 2018)."""
     return _ranged(Marts(spark, base_dir).sales, start, end)
 
 
 def missing_geo_by_city(spark, base_dir, k: int = 5):
+    """The cities with the most customer rows lacking coordinates, before those rows are dropped."""
     m = Marts(spark, base_dir)
     rows = mk.customer_rows_with_centroid(m.sales, m.centroids)
     unlocated = rows.where(rows["geolocation_lat"].isNull())
@@ -138,191 +149,235 @@ def missing_geo_by_city(spark, base_dir, k: int = 5):
 # Analysis questions ----------------------------------------------------------
 
 def monthly_sales(spark, base_dir, year: int = 2018):
+    """Exact item sales (price plus freight) per month of one year; months without sales are absent."""
     return sl.monthly_sales(Marts(spark, base_dir).transactions, year)
 
 
 def monthly_sales_vs_average(spark, base_dir, year: int = 2018):
+    """Each month's item sales of one year beside the mean of the monthly totals."""
     return sl.monthly_sales_vs_average(Marts(spark, base_dir).transactions, year)
 
 
 def category_month_counts(spark, base_dir, year: int = 2018, months=sl.PEAK_MONTHS):
+    """Item rows per month and English category over the peak months of one year."""
     return sl.category_month_counts(Marts(spark, base_dir).product_sales(year), months)
 
 
 def top_categories_per_month(spark, base_dir, year: int = 2018, months=sl.PEAK_MONTHS):
+    """The five categories with the most item rows in each peak month, ranked."""
     return sl.top_categories_per_month(Marts(spark, base_dir).product_sales(year), months)
 
 
 def peak_top_categories(spark, base_dir, year: int = 2018, months=sl.PEAK_MONTHS):
+    """The five categories with the most item rows over all peak months together."""
     return sl.peak_top_categories(Marts(spark, base_dir).product_sales(year), months)
 
 
 # Sales reports ---------------------------------------------------------------
 
 def sales_trend_yearly(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct orders and payment totals per calendar year, empty years as zeros."""
     return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "Y")
 
 
 def sales_trend_quarterly(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct orders and payment totals per calendar quarter, empty quarters as zeros."""
     return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "Q")
 
 
 def sales_trend_monthly(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct orders and payment totals per calendar month, empty months as zeros."""
     return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "M")
 
 
 def sales_trend_weekly(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct orders and payment totals per Monday-to-Sunday week, empty weeks as zeros."""
     return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "W")
 
 
 def category_sales_trend_monthly(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct orders and payment totals per month and English category."""
     return sl.category_sales_trend_monthly(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def sales_kpis(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Total and mean payment, mart rows and rows per customer id over a date range."""
     return sl.sales_kpis(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def state_kpis(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Sales and service KPIs per customer state."""
     return sl.state_kpis(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def seller_scorecard(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Per seller: rows, orders, payments, mean review score and late percentage."""
     return sl.seller_scorecard(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def best_categories(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
+    """The five English categories with the most sales-mart rows in a date range."""
     return sl.category_ranking(_ranged(Marts(spark, base_dir).sales, start, end), k, ascending=False)
 
 
 def worst_categories(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
+    """The five English categories with the fewest sales-mart rows, among those that sold."""
     return sl.category_ranking(_ranged(Marts(spark, base_dir).sales, start, end), k, ascending=True)
 
 
 def latest_sales_preview(spark, base_dir, n: int = 5):
+    """The newest sales-mart rows, for a quick look at recent purchases."""
     return sl.latest_sales_preview(Marts(spark, base_dir).sales, n)
 
 
 def time_bounds(spark, base_dir):
+    """First and last purchase dates of the sales mart: the default date range."""
     return sl.time_bounds(Marts(spark, base_dir).sales)
 
 
 def order_status_distribution(spark, base_dir):
+    """Sales-mart rows per order status."""
     return sl.distribution(Marts(spark, base_dir).sales, "order_status")
 
 
 def review_score_distribution(spark, base_dir):
+    """Sales-mart rows per review score."""
     return sl.distribution(Marts(spark, base_dir).sales, "review_score")
 
 
 def payment_type_distribution(spark, base_dir):
+    """Sales-mart rows per payment type, flagging types with at least half the largest count."""
     return sl.payment_type_distribution(Marts(spark, base_dir).sales)
 
 
 def compact_currency(spark, base_dir, symbol: str = "R$"):
+    """Payment totals per customer state with short currency labels such as 'R$1.50 M'."""
     return sl.state_sales_labels(Marts(spark, base_dir).sales, symbol)
 
 
 def compact_number(spark, base_dir):
+    """Monthly payment totals with short axis labels such as '1.2K'."""
     return sl.monthly_sales_labels(Marts(spark, base_dir).sales)
 
 
 def period_labels(spark, base_dir):
+    """Month, quarter, year and week labels of every purchase date."""
     return sl.period_labels(Marts(spark, base_dir).raw.market_orders)
 
 
 # Service ---------------------------------------------------------------------
 
 def delivery_days(spark, base_dir):
+    """Whole days to delivery and to the estimate, and the delivery class, of every mart order."""
     return sv.delivery_days(Marts(spark, base_dir).sales)
 
 
 def delivery_performance_share(spark, base_dir):
+    """Rows and percent of sales-mart rows delivered early, on time and late."""
     return sv.delivery_performance_share(Marts(spark, base_dir).sales)
 
 
 def delivery_success_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Percent of sales-mart rows in a date range whose order was delivered."""
     return sv.delivery_success_rate(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def avg_delivery_days(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Mean whole days from purchase to delivery over sales-mart rows in a date range."""
     return sv.avg_delivery_days(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def delivery_late_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Percent of sales-mart rows in a date range delivered after the estimated day."""
     return sv.delivery_late_rate(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def avg_review_score(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Mean review score over sales-mart rows in a date range."""
     return sv.avg_review_score(_ranged(Marts(spark, base_dir).sales, start, end))
 
 
 def review_score_by_delivery_class(spark, base_dir):
+    """Mean review score and share of 1- and 2-star rows per delivery class."""
     return sv.review_score_by_delivery_class(Marts(spark, base_dir).sales)
 
 
 # Customers -------------------------------------------------------------------
 
 def rfm_metrics(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Recency, frequency and monetary value of every person over a date range."""
     return cust.rfm_metrics(_ranged(Marts(spark, base_dir).customer, start, end))
 
 
 def rfm_scores(spark, base_dir):
+    """Every person's RFM bins, scores, rating and segment."""
     return cust.rfm_scores(cust.rfm_metrics(Marts(spark, base_dir).customer))
 
 
 def rfm_bin_counts(spark, base_dir):
+    """Persons per RFM metric and bin label, empty bins shown as zero."""
     return cust.rfm_bin_counts(rfm_scores(spark, base_dir))
 
 
 def customer_segments(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Every person's segment, once per city and state they ordered from, for a date range."""
     rows = reuse(_ranged(Marts(spark, base_dir).customer, start, end))
     return cust.customer_segments(rows)
 
 
 def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """(person, city, state) rows per segment for a date range."""
     return cust.segment_distribution(customer_segments(spark, base_dir, start, end))
 
 
 def top_city_segments(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
+    """Segment breakdown of the five cities with the most segmented customers."""
     return cust.top_city_segments(reuse(customer_segments(spark, base_dir, start, end)), k)
 
 
 def user_counts(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Distinct buying persons and distinct selling sellers in a date range."""
     date_range_bounds(start, end)
     m = Marts(spark, base_dir).reusing_sales()
     return cust.user_counts(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
 def user_counts_approx(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Estimated distinct persons and sellers (fixed memory, within 5% with high probability)."""
     date_range_bounds(start, end)
     m = Marts(spark, base_dir).reusing_sales()
     return cust.user_counts_approx(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
 def describe_numeric(spark, base_dir):
+    """n, mean, std, min, exact quartiles and max of recency, frequency and monetary value."""
     return cust.describe_rfm(reuse(cust.rfm_metrics(Marts(spark, base_dir).customer)))
 
 
 def describe_numeric_approx(spark, base_dir):
+    """As describe_numeric with sketch quartiles (rank error under 1% of n)."""
     return cust.describe_rfm_approx(cust.rfm_metrics(Marts(spark, base_dir).customer))
 
 
 def value_counts(spark, base_dir):
+    """Persons per purchase frequency."""
     return cust.frequency_counts(cust.rfm_metrics(Marts(spark, base_dir).customer))
 
 
 # Map -------------------------------------------------------------------------
 
 def customer_hex_density(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Located customer rows per hexagonal map cell, the cell size set by the point count."""
     return geo.customer_hex_density(_ranged(Marts(spark, base_dir).customer, start, end))
 
 
 def seller_points(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Located seller rows per seller zip with its centroid: the map's weighted seller dots."""
     return geo.seller_points(_ranged(Marts(spark, base_dir).seller, start, end))
 
 
 def map_center(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Row-weighted mean customer coordinate and the number of points: where the map opens."""
     return geo.map_center(_ranged(Marts(spark, base_dir).customer, start, end))
 
 
@@ -333,26 +388,32 @@ def _raw_items(spark, base_dir):
 
 
 def data_quality_report(spark, base_dir):
+    """Per raw table: rows, null cells, repeated rows and distinct first-column values."""
     return profiling.data_quality(_raw_items(spark, base_dir))
 
 
 def profile_schema(spark, base_dir):
+    """Per raw column: position, type, non-null values and the table's row count."""
     return profiling.profile_schema(_raw_items(spark, base_dir))
 
 
 def profile_nulls(spark, base_dir):
+    """Nulls per raw column and per table."""
     return profiling.profile_nulls(_raw_items(spark, base_dir))
 
 
 def profile_duplicates(spark, base_dir):
+    """Rows repeating an earlier row, over whole rows and over the first column, per raw table."""
     return profiling.profile_duplicates(_raw_items(spark, base_dir))
 
 
 def profile_keys(spark, base_dir):
+    """Rows, distinct values and nulls of every id column, and whether it identifies rows."""
     return profiling.profile_keys(_raw_items(spark, base_dir))
 
 
 def duplicate_rows(spark, base_dir):
+    """Every member of every group of identical geolocation rows, with the group size."""
     return duplicate_members(Marts(spark, base_dir).raw.geolocation, "copies")
 
 
@@ -371,6 +432,7 @@ def _work_dir(spark, base_dir, job: str, fresh: bool = False) -> str:
 
 
 def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """The dashboard's ten headline cards for a date range: metric, value and display text."""
     date_range_bounds(start, end)
     m = Marts(spark, base_dir).reusing_sales()
     return reports.kpi_report(m.sales, m.customer, m.seller, start, end)
