@@ -9,6 +9,7 @@ the next one is derived from it, which also cuts the lineage of later steps.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,19 @@ from tradelens.sources.tables import RawTables, conform
 from tradelens.sources.text import load_mart, read_text_table, write_text_table
 
 MART_NAMES = ("sales", "customer", "seller")
+# Independent outputs written at the same time; Spark runs jobs submitted from
+# several threads side by side, which keeps a cluster busy while small
+# reports finish.
+PARALLEL_WRITES = 4
+
+
+def _write_all(outputs: dict[str, DataFrame], path_of) -> None:
+    def write(item):
+        name, df = item
+        df.write.mode("overwrite").parquet(path_of(name))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write, outputs.items()))
 
 
 def mart_path(root: str, mart: str) -> str:
@@ -57,8 +71,8 @@ def build_marts(spark: SparkSession, tables: RawTables, root: str) -> DataFrame:
     mk.sales_mart(tables).write.mode("overwrite").parquet(mart_path(root, "sales"))
     sales = read_mart(spark, root, "sales")
     centroids = mk.zip_centroids(tables.geolocation)
-    mk.customer_mart(sales, centroids).write.mode("overwrite").parquet(mart_path(root, "customer"))
-    mk.seller_mart(sales, centroids).write.mode("overwrite").parquet(mart_path(root, "seller"))
+    _write_all({"customer": mk.customer_mart(sales, centroids), "seller": mk.seller_mart(sales, centroids)},
+               lambda m: mart_path(root, m))
     stored = [(m, read_mart(spark, root, m)) for m in MART_NAMES]
     return _counts(spark, stored, "mart", with_columns=True)
 
@@ -158,8 +172,6 @@ def refresh_dashboard(spark: SparkSession, marts_root: str, out_root: str,
     segments = spark.read.parquet(f"{root}/customer_segments")
     reports["segment_distribution"] = cust.segment_distribution(segments)
     reports["top_city_segments"] = cust.top_city_segments(segments)
-    for name, df in reports.items():
-        if name != "customer_segments":
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
+    _write_all({n: df for n, df in reports.items() if n != "customer_segments"}, lambda n: f"{root}/{n}")
     written = [(name, spark.read.parquet(f"{root}/{name}")) for name in reports]
     return _counts(spark, written, "report", with_columns=False)
