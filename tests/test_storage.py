@@ -142,3 +142,21 @@ def test_upsert_replaces_restated_orders_and_skips_reruns(spark, sf0001):
     assert_same_rows(rows_of_spark(store.current()), rows_of_spark(mk.sales_mart(raw)))
     reopened = SalesMartStore(spark, store.root, raw)
     assert reopened.version() == 3
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf0001):
+    raw = load_tables(spark, sf0001)
+    root = _tmp()
+    store = SalesMartStore(spark, root, raw, buckets=8)
+    tables = (raw.market_orders, raw.order_items, raw.order_payments, raw.order_reviews)
+    assert store.apply("all", *tables)
+    one = raw.market_orders.select("order_id").orderBy("order_id").first().order_id
+    batch = [df.where(F.col("order_id") == one) for df in tables]
+    batch[2] = batch[2].withColumn("payment_value", (F.col("payment_value") + 1).cast("decimal(18,2)"))
+    assert store.apply("one order", *batch)
+    second = [d for d in os.listdir(f"{root}/mart/v=000002") if d.startswith("bucket=")]
+    assert len(second) == 1
+    expected = mk.sales_mart(raw).withColumn(
+        "payment_value", F.when(F.col("order_id") == one, (F.col("payment_value") + 1).cast("decimal(18,2)"))
+        .otherwise(F.col("payment_value")))
+    assert_same_rows(rows_of_spark(store.current()), rows_of_spark(expected))

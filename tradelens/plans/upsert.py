@@ -1,19 +1,24 @@
 """Keeping a stored sales mart current as batches of changed orders arrive.
 
-Every batch carries all source rows of the orders it touches. Applying it
-computes those orders' mart rows (against the full product, customer and
-seller tables), keeps the stored rows of every other order with an anti-join
-on ``order_id``, and writes the result as a new version folder. Only after
-that version is committed is the batch recorded in the log, so:
+Every batch carries all source rows of the orders it touches. The stored mart
+is split into ``buckets`` by a hash of ``order_id``, and a batch rewrites only
+the buckets its orders fall in: for each such bucket it keeps the stored rows
+of untouched orders (an anti-join on ``order_id``), adds the batch's freshly
+computed mart rows (against the full product, customer and seller tables),
+and writes the result as version ``n`` of that bucket. Only after the version
+is committed is the batch recorded in the log, with the buckets it rewrote:
 
-* a batch that is already in the log is skipped (reruns are no-ops);
+* a batch already in the log is skipped, so reruns are no-ops;
 * a run that stops part way leaves at most an unrecorded version, which the
-  next run overwrites, so no batch is lost or applied twice.
+  next run overwrites, so no batch is lost or applied twice;
+* the current mart is, for every bucket, its newest recorded version, so the
+  cost of a batch grows with the buckets it touches, not with the whole mart.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,37 +28,66 @@ from tradelens.plans.marts import sales_mart
 from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
 from tradelens.sources.tables import RawTables, conform
 
+DEFAULT_BUCKETS = 256
+
+
+def order_bucket(column: str, buckets: int):
+    """Bucket of an order id: a stable hash, so an order always lands in the same bucket."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
 
 class SalesMartStore:
-    """A versioned sales mart under ``root`` with a log of applied batches."""
+    """A bucketed, versioned sales mart under ``root`` with a log of applied batches."""
 
-    def __init__(self, spark: SparkSession, root: str, reference: RawTables):
+    def __init__(self, spark: SparkSession, root: str, reference: RawTables, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reference = reference
+        self.buckets = buckets
 
-    def _log(self) -> list[tuple[int, str]]:
+    def _log(self) -> list[tuple[int, str, int | None]]:
+        """(version, batch id, bucket rewritten) of every committed batch; small metadata."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/log").select("version", "batch_id").collect()
+            rows = self.spark.read.parquet(f"{self.root}/log").select("version", "batch_id", "bucket").collect()
         except AnalysisException:
             return []
-        return sorted((int(r.version), r.batch_id) for r in rows)
+        return sorted((int(r.version), r.batch_id, r.bucket) for r in rows)
 
     def applied(self) -> set[str]:
         """Ids of the batches already merged into the store."""
-        return {b for _, b in self._log()}
+        return {b for _, b, _ in self._log()}
 
     def version(self) -> int:
         """Latest committed version, 0 when nothing was applied yet."""
         log = self._log()
         return log[-1][0] if log else 0
 
+    def _current_buckets(self, only: set[int] | None = None) -> DataFrame:
+        newest: dict[int, int] = {}
+        for v, _, b in self._log():
+            if b is not None and (only is None or b in only):
+                newest[b] = max(v, newest.get(b, 0))
+        by_version: dict[int, list[int]] = {}
+        for b, v in newest.items():
+            by_version.setdefault(v, []).append(b)
+        parts = [self.spark.read.parquet(f"{self.root}/mart/v={v:06d}").where(F.col("bucket").isin(*bs))
+                 .select(*SALES_MART_SCHEMA.names, "bucket")
+                 for v, bs in sorted(by_version.items()) if self._has_rows(v)]
+        if not parts:
+            empty = self.spark.createDataFrame([], SALES_MART_SCHEMA)
+            return empty.withColumn("bucket", F.lit(None).cast("int"))
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def _has_rows(self, version: int) -> bool:
+        try:
+            self.spark.read.parquet(f"{self.root}/mart/v={version:06d}").schema
+            return True
+        except AnalysisException:
+            return False
+
     def current(self) -> DataFrame:
-        """The stored mart as of the latest committed version."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], SALES_MART_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/mart/v{v:06d}").select(*SALES_MART_SCHEMA.names)
+        """The stored mart: every bucket at its newest committed version."""
+        return self._current_buckets().select(*SALES_MART_SCHEMA.names)
 
     def apply(self, batch_id: str, orders: DataFrame, items: DataFrame, payments: DataFrame,
               reviews: DataFrame) -> bool:
@@ -66,13 +100,18 @@ class SalesMartStore:
              (reviews, "order_reviews")))
         touched = (orders.select("order_id").unionByName(items.select("order_id"))
                    .unionByName(payments.select("order_id")).unionByName(reviews.select("order_id"))
-                   .where(F.col("order_id").isNotNull()).distinct())
-        tables = replace(self.reference, market_orders=orders, order_items=items, order_payments=payments,
-                         order_reviews=reviews)
-        fresh = sales_mart(tables)
-        kept = self.current().join(touched, "order_id", "left_anti")
+                   .where(F.col("order_id").isNotNull()).distinct()
+                   .withColumn("bucket", order_bucket("order_id", self.buckets)))
+        buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
         nxt = self.version() + 1
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{self.root}/mart/v{nxt:06d}")
-        (self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        if buckets:
+            tables = replace(self.reference, market_orders=orders, order_items=items,
+                             order_payments=payments, order_reviews=reviews)
+            fresh = sales_mart(tables).withColumn("bucket", order_bucket("order_id", self.buckets))
+            kept = self._current_buckets(set(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
+            (kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.root}/mart/v={nxt:06d}"))
+        log_rows = [(batch_id, b) for b in buckets] or [(batch_id, None)]
+        (self.spark.createDataFrame(log_rows, "batch_id string, bucket int")
          .write.mode("overwrite").parquet(f"{self.root}/log/version={nxt}"))
         return True
