@@ -93,6 +93,9 @@ CASES = {
     "profile_schema": (jobs.profile_schema, ref.PROFILE_SCHEMA),
     "profile_duplicates": (jobs.profile_duplicates, ref.PROFILE_DUPLICATES),
     "profile_keys": (jobs.profile_keys, ref.PROFILE_KEYS),
+    "payment_installments_distribution": (jobs.payment_installments_distribution, ref.PAYMENT_INSTALLMENTS_DISTRIBUTION),
+    "seller_state_flows": (jobs.seller_state_flows, ref.SELLER_STATE_FLOWS),
+    "delivery_by_state": (jobs.delivery_by_state, ref.DELIVERY_BY_STATE),
 }
 
 

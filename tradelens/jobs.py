@@ -652,3 +652,21 @@ def rfm_rating(spark, base_dir):
 def rfm_segment(spark, base_dir):
     """Every person's segment."""
     return rfm_scores(spark, base_dir).select("customer_unique_id", "cus_rating", "segment")
+
+
+# Further reports ---------------------------------------------------------------
+
+def payment_installments_distribution(spark, base_dir):
+    """Payments of mart orders per payment type and number of installments."""
+    m = Marts(spark, base_dir)
+    return sl.payment_installments_distribution(m.raw.order_payments, m.sales)
+
+
+def seller_state_flows(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Sales-mart rows, orders, payments and late share per (seller state, customer state) pair."""
+    return sl.seller_state_flows(_ranged(Marts(spark, base_dir).sales, start, end))
+
+
+def delivery_by_state(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Orders, mean delivery and promised days, and late share per customer state."""
+    return sv.delivery_by_state(_ranged(Marts(spark, base_dir).sales, start, end))

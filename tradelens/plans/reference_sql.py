@@ -452,3 +452,18 @@ PROFILE_KEYS = "\nUNION ALL\n".join(
     f"count(DISTINCT {f.name}) = count(*) AND count({f.name}) = count(*) AS is_key FROM {t}"
     for t, s in _raw_schemas() for f in s.fields if f.name.endswith("_id")
 )
+PAYMENT_INSTALLMENTS_DISTRIBUTION = f"""{_SALES}
+SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
+  sum(payment_value) AS total_value
+FROM order_payments p WHERE {_present('p', _PAYMENT_COLS)} AND order_id IN (SELECT order_id FROM sales_mart)
+GROUP BY 1, 2"""
+SELLER_STATE_FLOWS = f"""{_SALES}
+SELECT seller_state, customer_state, count(*) AS rows, count(DISTINCT order_id) AS orders,
+  sum(payment_value) AS total_sales, 100.0 * count(*) FILTER (WHERE {_LATE}) / count(*) AS delivery_late_rate
+FROM sales_mart WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL GROUP BY 1, 2"""
+DELIVERY_BY_STATE = f"""{_SALES}
+SELECT customer_state, count(DISTINCT order_id) AS orders,
+  avg({_days('order_purchase_timestamp', 'order_delivered_customer_date')}) AS avg_delivery_days,
+  avg({_days('order_purchase_timestamp', 'order_estimated_delivery_date')}) AS avg_estimated_days,
+  100.0 * count(*) FILTER (WHERE {_LATE}) / count(*) AS delivery_late_rate
+FROM sales_mart WHERE customer_state IS NOT NULL GROUP BY 1"""

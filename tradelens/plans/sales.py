@@ -16,7 +16,6 @@ from tradelens.functions.formatting import compact_currency, compact_number
 from tradelens.functions.timefn import (
     month_label,
     month_year_label,
-    period_end,
     quarter_label,
     week_label,
     year_label,
@@ -27,7 +26,6 @@ from tradelens.operators.trend import period_totals, sales_trend
 from tradelens.plans.service import service_aggregates
 
 PEAK_MONTHS = (3, 4, 5)
-TREND_PERIODS = {"yearly": "Y", "quarterly": "Q", "monthly": "M", "weekly": "W"}
 
 
 def monthly_sales(transactions_df: DataFrame, year: int = 2018) -> DataFrame:
@@ -193,10 +191,30 @@ def period_labels(orders: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "monthly_sales", "monthly_sales_vs_average", "category_month_counts", "top_categories_per_month",
-    "peak_top_categories", "trend", "category_sales_trend_monthly", "sales_kpis", "state_kpis",
-    "seller_scorecard", "category_ranking", "latest_sales_preview", "time_bounds", "distribution",
-    "payment_type_distribution", "state_sales_labels", "monthly_sales_labels", "period_labels",
-    "period_end",
-]
+
+
+def payment_installments_distribution(payments: DataFrame, mart: DataFrame) -> DataFrame:
+    """Payments of the mart's orders per (payment type, installments): count, orders and value.
+
+    The mart drops installments, so the complete payment rows of the orders
+    present in the mart are used; each payment counts once here, not once per
+    item and review.
+    """
+    orders = mart.select("order_id").distinct()
+    complete = payments.where(
+        F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull()
+        & F.col("payment_type").isNotNull() & F.col("payment_installments").isNotNull()
+        & F.col("payment_value").isNotNull())
+    return (complete.join(orders, "order_id", "left_semi")
+            .groupBy("payment_type", "payment_installments")
+            .agg(F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("payment_value").alias("total_value")))
+
+
+def seller_state_flows(mart: DataFrame) -> DataFrame:
+    """Mart rows, distinct orders, payment totals and late percentage per (seller state, customer state)."""
+    svc = service_aggregates()
+    return (mart.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+            .groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"),
+                 F.sum("payment_value").alias("total_sales"), svc[2]))

@@ -106,3 +106,16 @@ def review_score_by_delivery_class(mart: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(F.col("review_score").isin(1, 2)).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("low_score_share"),
     )
+
+
+def delivery_by_state(mart: DataFrame) -> DataFrame:
+    """Per customer state: orders, mean whole days to delivery and to the estimate, late percentage.
+
+    Means and the late share weigh mart rows equally, as the dashboard cards do.
+    """
+    d = delivery_days_columns()
+    return (mart.where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.avg(d[0].cast("double")).alias("avg_delivery_days"),
+        F.avg(d[1].cast("double")).alias("avg_estimated_days"),
+        service_aggregates()[2]))
