@@ -8,12 +8,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings this library is tuned for. AQE coalesces small shuffle partitions,
-# splits skewed join partitions and can turn a sort-merge join whose side
-# turns out small into a broadcast at run time.
+# Settings this library is tuned for. AQE coalesces small shuffle partitions
+# (to the advisory size rather than to keep many small tasks), splits skewed
+# join partitions and can turn a sort-merge join whose side turns out small
+# into a broadcast at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
