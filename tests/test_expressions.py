@@ -82,3 +82,31 @@ def test_date_range_is_inclusive_and_validated(spark):
     assert filter_date_range(df, "2018-06-01", "2018-06-30").count() == 1
     with pytest.raises(ValueError):
         filter_date_range(df, "2018-07-01", "2018-06-30")
+
+
+def test_delivery_class_at_the_promised_day(spark):
+    from tradelens.plans.service import with_delivery_performance
+    bought, promised = dt.datetime(2018, 1, 1, 12), dt.datetime(2018, 1, 10)
+    df = spark.createDataFrame(
+        [(bought, d, promised) for d in (dt.datetime(2018, 1, 10, 11), dt.datetime(2018, 1, 10, 13), None)],
+        "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz")
+    got = [r.delivery_performance for r in with_delivery_performance(df).collect()]
+    assert got == ["On-Time", "Late", "Late"]
+
+
+def test_hexagon_radius_thresholds(spark):
+    from tradelens.functions.hexgrid import radius_for
+    df = spark.createDataFrame([(n,) for n in (999, 1000, 49999, 50000)], "n bigint")
+    assert [r[0] for r in df.select(radius_for(F.col("n"))).collect()] == [15000, 12000, 12000, 10000]
+
+
+def test_hexagon_cells_contain_their_centres(spark):
+    import math
+    from tradelens.functions.hexgrid import axial_cell
+    s = 1000.0
+    centres = [(q, r, s * math.sqrt(3) * (q + r / 2), 1.5 * s * r) for q in (-2, 0, 3) for r in (-1, 0, 2)]
+    df = spark.createDataFrame([(q, r, x + 100.0, y - 80.0) for q, r, x, y in centres],
+                               "q long, r long, x double, y double")
+    cq, cr = axial_cell(F.col("x"), F.col("y"), F.lit(s))
+    assert all(row[0] == row[2] and row[1] == row[3] for row in df.select("q", "r", cq, cr).collect())

@@ -12,25 +12,23 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tradelens.operators import profiling
 from pyspark.sql import functions as F
 
-from tradelens.functions.timefn import year_range
+from tradelens.functions.timefn import date_range_bounds, year_range
+from tradelens.operators import profiling
 from tradelens.operators.cleaning import drop_incomplete as complete_rows
 from tradelens.operators.cleaning import filter_date_range
-from tradelens.operators.joins import join_dimension
 from tradelens.operators.duplicates import duplicate_members
+from tradelens.operators.joins import join_dimension
 from tradelens.operators.topk import count_by, top_k
 from tradelens.plans import customers as cust
 from tradelens.plans import geo
 from tradelens.plans import marts as mk
+from tradelens.plans import reports
 from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
-from tradelens.sources.tables import RawTables, load_tables
-from tradelens.functions.timefn import date_range_bounds
-from tradelens.plans import reports
 from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
+from tradelens.sources.tables import RawTables, load_tables
 from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None

@@ -70,7 +70,8 @@ def join_dimension(
         return fact.join(F.broadcast(dim), on, how)
     hot = hot_keys(key_source if key_source is not None else fact, on, hot_rows)
     max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
-    if not fits_broadcast(hot, max_hot_keys) or hot.limit(1).count() == 0:
+    found = hot.limit(max_hot_keys + 1).count()
+    if found == 0 or found > max_hot_keys:
         return fact.join(dim, on, how)
     hot_b = F.broadcast(hot)
     hot_dim = F.broadcast(dim.join(hot_b, on, "left_semi"))
