@@ -160,3 +160,17 @@ def test_upsert_rewrites_only_touched_buckets(spark, sf0001):
         "payment_value", F.when(F.col("order_id") == one, (F.col("payment_value") + 1).cast("decimal(18,2)"))
         .otherwise(F.col("payment_value")))
     assert_same_rows(rows_of_spark(store.current()), rows_of_spark(expected))
+
+
+def test_text_export_reads_back_to_the_marts(spark, sf0001):
+    m = jobs.Marts(spark, sf0001)
+    marts = {"sales": m.sales, "customer": m.customer, "seller": m.seller}
+    root = _tmp()
+    counts = {r.mart: r.rows for r in reports.export_marts_text(spark, marts, root).collect()}
+    from tradelens.sources.schemas import MART_SCHEMAS
+    for name, df in marts.items():
+        back = read_text_table(spark, f"{root}/{name}", MART_SCHEMAS[name])
+        seconds = df.select(*[F.date_trunc("second", c).cast("timestamp_ntz").alias(c)
+                              if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
+        assert counts[name] == df.count()
+        assert_same_rows(rows_of_spark(back), rows_of_spark(seconds))
