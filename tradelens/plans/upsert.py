@@ -22,13 +22,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tradelens.plans.marts import sales_mart
 from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
 from tradelens.sources.tables import RawTables, conform
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
+STORED_SCHEMA = T.StructType(SALES_MART_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
 
 
 def order_bucket(column: str, buckets: int):
@@ -44,14 +46,20 @@ class SalesMartStore:
         self.root = root.rstrip("/")
         self.reference = reference
         self.buckets = buckets
+        self._entries: list[tuple[int, str, int | None]] | None = None
 
     def _log(self) -> list[tuple[int, str, int | None]]:
-        """(version, batch id, bucket rewritten) of every committed batch; small metadata."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/log").select("version", "batch_id", "bucket").collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r.version), r.batch_id, r.bucket) for r in rows)
+        """(version, batch id, bucket rewritten) of every committed batch; small metadata.
+
+        Read from storage once per store object, then kept current by ``apply``.
+        """
+        if self._entries is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/log").select("version", "batch_id", "bucket").collect()
+                self._entries = sorted((int(r.version), r.batch_id, r.bucket) for r in rows)
+            except AnalysisException:
+                self._entries = []
+        return self._entries
 
     def applied(self) -> set[str]:
         """Ids of the batches already merged into the store."""
@@ -70,20 +78,24 @@ class SalesMartStore:
         by_version: dict[int, list[int]] = {}
         for b, v in newest.items():
             by_version.setdefault(v, []).append(b)
-        parts = [self.spark.read.parquet(f"{self.root}/mart/v={v:06d}").where(F.col("bucket").isin(*bs))
-                 .select(*SALES_MART_SCHEMA.names, "bucket")
-                 for v, bs in sorted(by_version.items()) if self._has_rows(v)]
+        parts = [self._version(v).where(F.col("bucket").isin(*bs)) for v, bs in sorted(by_version.items())]
         if not parts:
-            empty = self.spark.createDataFrame([], SALES_MART_SCHEMA)
-            return empty.withColumn("bucket", F.lit(None).cast("int"))
+            return self.spark.createDataFrame([], STORED_SCHEMA)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
-    def _has_rows(self, version: int) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.root}/mart/v={version:06d}").schema
-            return True
-        except AnalysisException:
-            return False
+    def _version(self, version: int) -> DataFrame:
+        """One stored version; declared schema, so a version whose buckets all emptied reads as empty."""
+        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/mart/v={version:06d}")
+
+    def _spread(self, rows: DataFrame, touched: int) -> DataFrame:
+        """Shuffle so each bucket is written by a few tasks: about one file per task, not per task and bucket.
+
+        No partition count is fixed, so adaptive execution merges the shuffle's
+        small partitions and a small batch is written by few tasks.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        per_bucket = max(1, -(-tasks // max(1, touched)))
+        return rows.repartition("bucket", F.pmod(F.hash("order_id"), F.lit(per_bucket)))
 
     def current(self) -> DataFrame:
         """The stored mart: every bucket at its newest committed version."""
@@ -109,9 +121,11 @@ class SalesMartStore:
                              order_payments=payments, order_reviews=reviews)
             fresh = sales_mart(tables).withColumn("bucket", order_bucket("order_id", self.buckets))
             kept = self._current_buckets(set(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
-            (kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{self.root}/mart/v={nxt:06d}"))
+            merged = kept.unionByName(fresh).select(*STORED_SCHEMA.names)
+            self._spread(merged, len(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+                f"{self.root}/mart/v={nxt:06d}")
         log_rows = [(batch_id, b) for b in buckets] or [(batch_id, None)]
         (self.spark.createDataFrame(log_rows, "batch_id string, bucket int")
          .write.mode("overwrite").parquet(f"{self.root}/log/version={nxt}"))
+        self._entries = sorted(self._log() + [(nxt, b, k) for b, k in log_rows])
         return True
