@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.rfm import RFM_BINS, bin_label, bin_score, rating, segment
 from tradelens.functions.timefn import whole_days
 from tradelens.operators.cleaning import drop_incomplete
+from tradelens.operators.profiling import value_counts
 from tradelens.operators.quantiles import describe_approx, describe_exact
 from tradelens.operators.topk import top_k
 
@@ -134,4 +135,4 @@ def describe_rfm_approx(metrics: DataFrame) -> DataFrame:
 
 def frequency_counts(metrics: DataFrame) -> DataFrame:
     """Persons per purchase frequency."""
-    return metrics.groupBy("frequency").agg(F.count(F.lit(1)).alias("persons"))
+    return value_counts(metrics, "frequency", "persons")
