@@ -22,18 +22,14 @@ from tradelens.operators.topk import top_k
 RFM_METRICS = ["recency", "frequency", "monetary"]
 
 
-def rfm_metrics(customer_rows: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary value per person.
-
-    One grouped pass: the per-person latest purchase, distinct orders and
-    payment sum are partially aggregated in every task, so a person with a
-    very large number of rows costs one row per task in the shuffle. The
-    snapshot is a one-row aggregate of those per-person rows, broadcast back.
-    """
+def _per_person(customer_rows: DataFrame, *extra) -> DataFrame:
+    """Per-person latest purchase, distinct orders and payment sum, plus ``extra`` aggregates,
+    with recency against the snapshot (latest purchase of all plus one day)."""
     people = customer_rows.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("payment_value").alias("monetary"),
+        *extra,
     )
     snapshot = people.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
     return people.crossJoin(F.broadcast(snapshot)).select(
@@ -41,12 +37,24 @@ def rfm_metrics(customer_rows: DataFrame) -> DataFrame:
         whole_days("_last", "_snapshot").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary").cast("decimal(28,2)").alias("monetary"),
+        *[c for c in people.columns if c not in ("customer_unique_id", "_last", "frequency", "monetary")],
     )
 
 
+def rfm_metrics(customer_rows: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value per person.
+
+    One grouped pass: the per-person latest purchase, distinct orders and
+    payment sum are partially aggregated in every task, so a person with a
+    very large number of rows costs one row per task in the shuffle. The
+    snapshot is a one-row aggregate of those per-person rows, broadcast back.
+    """
+    return _per_person(customer_rows)
+
+
 def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Bin, score, rate and segment every person."""
-    cols = ["customer_unique_id", *RFM_METRICS]
+    cols = ["customer_unique_id", *RFM_METRICS, *[c for c in metrics.columns if c.startswith("_")]]
     labels = [bin_label(spec.metric, spec).alias(spec.label_column) for spec in RFM_BINS]
     scores = [bin_score(spec.metric, spec).alias(spec.score_column) for spec in RFM_BINS]
     out = metrics.select(*cols, *labels, *scores)
@@ -83,12 +91,16 @@ def rfm_bin_counts(scores: DataFrame) -> DataFrame:
 def customer_segments(customer_rows: DataFrame) -> DataFrame:
     """Segment of every person, once per (city, state) they ordered from.
 
-    The distinct places are small per person, so joining the per-person
-    scores to them is a plain shuffle join on the person id.
+    The distinct places are gathered in the same per-person aggregation as
+    the RFM metrics (a set bounded by the number of cities, deduplicated in
+    every task), so scores and places never need a join of their own.
     """
-    scores = rfm_scores(rfm_metrics(customer_rows))
-    places = customer_rows.select("customer_unique_id", "customer_city", "customer_state").distinct()
-    return drop_incomplete(places.join(scores, "customer_unique_id", "left").select(*SEGMENT_COLUMNS))
+    places = F.collect_set(F.struct("customer_city", "customer_state")).alias("_places")
+    scored = rfm_scores(_per_person(customer_rows, places))
+    rows = scored.select(*SCORE_COLUMNS, F.explode("_places").alias("_place"))
+    return drop_incomplete(rows.select(
+        "customer_unique_id", F.col("_place.customer_city").alias("customer_city"),
+        F.col("_place.customer_state").alias("customer_state"), *SCORE_COLUMNS[1:]))
 
 
 def segment_distribution(segments: DataFrame) -> DataFrame:
