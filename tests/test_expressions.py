@@ -110,3 +110,16 @@ def test_hexagon_cells_contain_their_centres(spark):
                                "q long, r long, x double, y double")
     cq, cr = axial_cell(F.col("x"), F.col("y"), F.lit(s))
     assert all(row[0] == row[2] and row[1] == row[3] for row in df.select("q", "r", cq, cr).collect())
+
+
+def test_date_range_ignores_session_zone(spark):
+    rows = [(dt.datetime(2018, 6, 30, 23, 30),), (dt.datetime(2018, 7, 1, 0, 30),), (dt.datetime(2018, 6, 1, 0, 0),)]
+    df = spark.createDataFrame(rows, "order_purchase_timestamp timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r[0] for r in filter_date_range(df, "2018-06-01", "2018-06-30").collect())
+            assert got == [dt.datetime(2018, 6, 1, 0, 0), dt.datetime(2018, 6, 30, 23, 30)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

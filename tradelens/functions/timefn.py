@@ -57,6 +57,11 @@ def date_range_bounds(start: dt.date | str | None, end: dt.date | str | None):
     return s, e
 
 
+def _midnight(day: dt.date) -> Column:
+    """Zone-less timestamp literal at the start of ``day``, built from text so no zone applies."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def in_date_range(ts: Column | str, start: dt.date | None, end: dt.date | None) -> Column | None:
     """Predicate: the date of ``ts`` lies in [start, end], both inclusive.
 
@@ -66,10 +71,9 @@ def in_date_range(ts: Column | str, start: dt.date | None, end: dt.date | None)
     c = _col(ts)
     conds = []
     if start is not None:
-        conds.append(c >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        conds.append(c >= _midnight(start))
     if end is not None:
-        nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        conds.append(c < F.lit(nxt).cast("timestamp_ntz"))
+        conds.append(c < _midnight(end + dt.timedelta(days=1)))
     if not conds:
         return None
     out = conds[0]
