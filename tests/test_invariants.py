@@ -61,3 +61,16 @@ def test_approximate_counts_are_close(spark, sf001):
     approx = jobs.user_counts_approx(spark, sf001).first()
     assert abs(approx.total_customers - exact.total_customers) <= 0.05 * exact.total_customers
     assert abs(approx.total_sellers - exact.total_sellers) <= 0.05 * exact.total_sellers
+
+
+def test_ranged_user_counts_and_cards_match_direct_counts(spark, sf001):
+    from pyspark.sql import functions as F
+    start, end = "2017-06-01", "2018-03-31"
+    in_range = F.to_date("order_purchase_timestamp").between(start, end)
+    persons = jobs.customer_mart(spark, sf001).where(in_range).select("customer_unique_id").distinct().count()
+    sellers = jobs.seller_mart(spark, sf001).where(in_range).select("seller_id").distinct().count()
+    got = jobs.user_counts(spark, sf001, start, end).first()
+    assert (got.total_customers, got.total_sellers) == (persons, sellers)
+    cards = {r.metric: r.value for r in jobs.kpi_report(spark, sf001, start, end).collect()}
+    rows = jobs.sales_mart(spark, sf001).where(in_range).count()
+    assert cards["total_orders"] == rows and cards["total_customers"] == persons

@@ -72,10 +72,12 @@ class Marts:
     def product_sales(self, year: int) -> DataFrame:
         return mk.product_sales(self.transactions, self.dimension, year)
 
-    def reusing_sales(self) -> "Marts":
-        """Store the sales mart once, so the customer and seller marts and the
-        reports of one job read it instead of recomputing its joins."""
-        self.__dict__["sales"] = reuse(self.sales)
+    def reusing_sales(self, start: DateLike = None, end: DateLike = None) -> "Marts":
+        """Store the sales mart (only the rows of the date range) once, so the
+        customer and seller marts and the reports of one job read it instead
+        of recomputing its joins. The derived marts keep each sales row's
+        purchase time, so filtering here first gives them the same rows."""
+        self.__dict__["sales"] = reuse(_ranged(self.sales, start, end))
         return self
 
 
@@ -336,14 +338,14 @@ def top_city_segments(spark, base_dir, start: DateLike = None, end: DateLike = N
 def user_counts(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct buying persons and distinct selling sellers in a date range."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales()
+    m = Marts(spark, base_dir).reusing_sales(start, end)
     return cust.user_counts(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
 def user_counts_approx(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Estimated distinct persons and sellers (fixed memory, within 5% with high probability)."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales()
+    m = Marts(spark, base_dir).reusing_sales(start, end)
     return cust.user_counts_approx(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
 
 
@@ -432,7 +434,7 @@ def _work_dir(spark, base_dir, job: str, fresh: bool = False) -> str:
 def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """The dashboard's ten headline cards for a date range: metric, value and display text."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales()
+    m = Marts(spark, base_dir).reusing_sales(start, end)
     return reports.kpi_report(m.sales, m.customer, m.seller, start, end)
 
 
