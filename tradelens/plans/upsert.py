@@ -12,7 +12,9 @@ is committed is the batch recorded in the log, with the buckets it rewrote:
 * a run that stops part way leaves at most an unrecorded version, which the
   next run overwrites, so no batch is lost or applied twice;
 * the current mart is, for every bucket, its newest recorded version, so the
-  cost of a batch grows with the buckets it touches, not with the whole mart.
+  cost of a batch grows with the buckets it touches, not with the whole mart;
+* the customer, product and seller tables are first cut down to the ids the
+  batch names, by a broadcast semi-join, so they are scanned but not shuffled.
 """
 
 from __future__ import annotations
@@ -30,9 +32,21 @@ from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
 from tradelens.sources.tables import RawTables, conform
 
 DEFAULT_BUCKETS = 64
+# Most distinct ids of one batch used to restrict a reference table by
+# broadcast; beyond this the full table takes part in the batch's joins.
+BATCH_IDS_BROADCAST_MAX = 5_000_000
 STORED_SCHEMA = T.StructType(SALES_MART_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
 
 
+def restrict(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``ids``, by a broadcast semi-join
+    when the ids are few enough; the table is scanned but never shuffled."""
+    wanted = ids.select(key).where(F.col(key).isNotNull()).distinct()
+    if wanted.limit(BATCH_IDS_BROADCAST_MAX + 1).count() <= BATCH_IDS_BROADCAST_MAX:
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    return table
+
+
 def order_bucket(column: str, buckets: int):
     """Bucket of an order id: a stable hash, so an order always lands in the same bucket."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
@@ -117,8 +131,12 @@ class SalesMartStore:
         buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
         nxt = self.version() + 1
         if buckets:
-            tables = replace(self.reference, market_orders=orders, order_items=items,
-                             order_payments=payments, order_reviews=reviews)
+            ref = self.reference
+            tables = replace(ref, market_orders=orders, order_items=items, order_payments=payments,
+                             order_reviews=reviews,
+                             customers=restrict(ref.customers, "customer_id", orders),
+                             products=restrict(ref.products, "product_id", items),
+                             sellers=restrict(ref.sellers, "seller_id", items))
             fresh = sales_mart(tables).withColumn("bucket", order_bucket("order_id", self.buckets))
             kept = self._current_buckets(set(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
             merged = kept.unionByName(fresh).select(*STORED_SCHEMA.names)
