@@ -78,3 +78,23 @@ def join_dimension(
     hot_part = fact.join(hot_b, on, "left_semi").join(hot_dim, on, how)
     cold_part = fact.join(hot_b, on, "left_anti").join(dim, on, how)
     return hot_part.unionByName(cold_part)
+
+
+# Most distinct ids used to restrict a table by broadcast; beyond this the
+# whole table takes part in the join.
+RESTRICT_IDS_MAX = 5_000_000
+
+
+def restrict(table: DataFrame, key: str, ids: DataFrame, max_ids: int | None = None) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``ids``.
+
+    Used when a small batch meets a large table: the batch's distinct ids are
+    broadcast into a semi-join (after a bounded count), so the large table is
+    scanned but never shuffled. With too many ids the table is returned whole
+    and the caller's join proceeds as usual.
+    """
+    max_ids = RESTRICT_IDS_MAX if max_ids is None else max_ids
+    wanted = ids.select(key).where(F.col(key).isNotNull()).distinct()
+    if wanted.limit(max_ids + 1).count() <= max_ids:
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    return table

@@ -27,26 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tradelens.operators.joins import restrict
 from tradelens.plans.marts import sales_mart
 from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
 from tradelens.sources.tables import RawTables, conform
 
 DEFAULT_BUCKETS = 64
-# Most distinct ids of one batch used to restrict a reference table by
-# broadcast; beyond this the full table takes part in the batch's joins.
-BATCH_IDS_BROADCAST_MAX = 5_000_000
 STORED_SCHEMA = T.StructType(SALES_MART_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
 
 
-def restrict(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose ``key`` occurs in ``ids``, by a broadcast semi-join
-    when the ids are few enough; the table is scanned but never shuffled."""
-    wanted = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    if wanted.limit(BATCH_IDS_BROADCAST_MAX + 1).count() <= BATCH_IDS_BROADCAST_MAX:
-        return table.join(F.broadcast(wanted), key, "left_semi")
-    return table
-
-
 def order_bucket(column: str, buckets: int):
     """Bucket of an order id: a stable hash, so an order always lands in the same bucket."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tradelens.operators.joins import restrict
 from tradelens.plans.marts import clean_orders, complete_items
 from tradelens.sources.schemas import RAW_SCHEMAS
 
@@ -80,16 +81,8 @@ def run_order_status_counts(spark: SparkSession, folder: str, work_dir: str,
     return _run_complete(order_status_counts(stream), work_dir, STATUS_COUNTS_SCHEMA)
 
 
-# Most distinct order ids of one micro-batch that are broadcast to filter the
-# clean-orders scan; larger batches join the orders by shuffle instead.
-BATCH_IDS_BROADCAST_MAX = 5_000_000
-
-
 def _batch_monthly_sales(lines: DataFrame, clean: DataFrame) -> DataFrame:
-    ids = lines.select("order_id").distinct()
-    if ids.limit(BATCH_IDS_BROADCAST_MAX + 1).count() <= BATCH_IDS_BROADCAST_MAX:
-        clean = clean.join(F.broadcast(ids), "order_id", "left_semi")
-    return monthly_item_sales(lines, clean)
+    return monthly_item_sales(lines, restrict(clean, "order_id", lines))
 
 
 def run_monthly_sales(spark: SparkSession, folder: str, orders: DataFrame, work_dir: str,
