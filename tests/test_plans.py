@@ -3,7 +3,6 @@ and the sales mart's distinct reusing the order partitioning."""
 
 import contextlib
 import io
-import os
 import tempfile
 
 import pytest
