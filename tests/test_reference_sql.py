@@ -96,6 +96,9 @@ CASES = {
     "payment_installments_distribution": (jobs.payment_installments_distribution, ref.PAYMENT_INSTALLMENTS_DISTRIBUTION),
     "seller_state_flows": (jobs.seller_state_flows, ref.SELLER_STATE_FLOWS),
     "delivery_by_state": (jobs.delivery_by_state, ref.DELIVERY_BY_STATE),
+    "review_answer_delay": (jobs.review_answer_delay, ref.REVIEW_ANSWER_DELAY),
+    "repeat_purchase_rate": (jobs.repeat_purchase_rate, ref.REPEAT_PURCHASE_RATE),
+    "category_review_scores": (jobs.category_review_scores, ref.CATEGORY_REVIEW_SCORES),
 }
 
 

@@ -670,3 +670,19 @@ def seller_state_flows(spark, base_dir, start: DateLike = None, end: DateLike =
 def delivery_by_state(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Orders, mean delivery and promised days, and late share per customer state."""
     return sv.delivery_by_state(_ranged(Marts(spark, base_dir).sales, start, end))
+
+
+def review_answer_delay(spark, base_dir):
+    """Reviews of mart orders per score with mean and longest days from creation to answer."""
+    m = Marts(spark, base_dir)
+    return sv.review_answer_delay(m.raw.order_reviews, m.sales)
+
+
+def repeat_purchase_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Persons per first-purchase month and the share of them who ordered again."""
+    return cust.repeat_purchase_rate(_ranged(Marts(spark, base_dir).customer, start, end))
+
+
+def category_review_scores(spark, base_dir, start: DateLike = None, end: DateLike = None):
+    """Mart rows, mean review score and low-score share per English category."""
+    return sv.category_review_scores(_ranged(Marts(spark, base_dir).sales, start, end))

@@ -148,3 +148,15 @@ def describe_rfm_approx(metrics: DataFrame) -> DataFrame:
 def frequency_counts(metrics: DataFrame) -> DataFrame:
     """Persons per purchase frequency."""
     return value_counts(metrics, "frequency", "persons")
+
+
+def repeat_purchase_rate(customer_rows: DataFrame) -> DataFrame:
+    """Per month of a person's first purchase: persons, persons with more than one order, and their share."""
+    people = customer_rows.groupBy("customer_unique_id").agg(
+        F.min("order_purchase_timestamp").alias("_first"),
+        F.count_distinct("order_id").alias("_orders"),
+    )
+    return people.groupBy(F.last_day(F.to_date("_first")).alias("first_month_end")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(F.col("_orders") > 1).alias("repeat_persons"),
+    ).withColumn("repeat_rate", F.col("repeat_persons").cast("double") / F.col("persons").cast("double"))

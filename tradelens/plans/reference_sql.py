@@ -467,3 +467,21 @@ SELECT customer_state, count(DISTINCT order_id) AS orders,
   avg({_days('order_purchase_timestamp', 'order_estimated_delivery_date')}) AS avg_estimated_days,
   100.0 * count(*) FILTER (WHERE {_LATE}) / count(*) AS delivery_late_rate
 FROM sales_mart WHERE customer_state IS NOT NULL GROUP BY 1"""
+REVIEW_ANSWER_DELAY = f"""{_SALES},
+pairs AS (SELECT DISTINCT ON (review_id, order_id) review_id, order_id, review_score,
+  {_days('review_creation_date', 'review_answer_timestamp')} AS d
+  FROM order_reviews WHERE review_id IS NOT NULL AND review_score IS NOT NULL
+    AND order_id IN (SELECT order_id FROM sales_mart))
+SELECT review_score, count(*) AS reviews, avg(CAST(d AS DOUBLE)) AS avg_answer_days, max(d) AS max_answer_days
+FROM pairs GROUP BY 1"""
+CATEGORY_REVIEW_SCORES = f"""{_SALES}
+SELECT product_category_name_english, count(*) AS rows, avg(CAST(review_score AS DOUBLE)) AS avg_review_score,
+  CAST(count(*) FILTER (WHERE review_score IN (1, 2)) AS DOUBLE) / count(*) AS low_score_share
+FROM sales_mart WHERE product_category_name_english IS NOT NULL GROUP BY 1"""
+REPEAT_PURCHASE_RATE = f"""{_MARTS},
+p AS (SELECT customer_unique_id, min(order_purchase_timestamp) AS f, count(DISTINCT order_id) AS o
+      FROM customer_mart GROUP BY 1)
+SELECT last_day(CAST(f AS DATE)) AS first_month_end, count(*) AS persons,
+  count(*) FILTER (WHERE o > 1) AS repeat_persons,
+  CAST(count(*) FILTER (WHERE o > 1) AS DOUBLE) / count(*) AS repeat_rate
+FROM p GROUP BY 1"""

@@ -119,3 +119,33 @@ def delivery_by_state(mart: DataFrame) -> DataFrame:
         F.avg(d[0].cast("double")).alias("avg_delivery_days"),
         F.avg(d[1].cast("double")).alias("avg_estimated_days"),
         service_aggregates()[2]))
+
+
+def review_answer_delay(reviews: DataFrame, mart: DataFrame) -> DataFrame:
+    """Per review score: reviews of mart orders, mean and longest whole days from creation to answer.
+
+    Each (review, order) pair counts once, however many mart rows it has.
+    """
+    orders = mart.select("order_id").distinct()
+    pairs = (reviews.where(F.col("review_id").isNotNull() & F.col("review_score").isNotNull())
+             .join(orders, "order_id", "left_semi")
+             .select("review_id", "order_id", "review_score",
+                     whole_days("review_creation_date", "review_answer_timestamp").alias("_days"))
+             .dropDuplicates(["review_id", "order_id"]))
+    return pairs.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.col("_days").cast("double")).alias("avg_answer_days"),
+        F.max("_days").alias("max_answer_days"),
+    )
+
+
+def category_review_scores(mart: DataFrame) -> DataFrame:
+    """Per English category: mart rows, mean review score and share of 1- and 2-star rows."""
+    n = F.count(F.lit(1))
+    return mart.where(F.col("product_category_name_english").isNotNull()).groupBy(
+        "product_category_name_english").agg(
+        n.alias("rows"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
+        F.try_divide(F.count_if(F.col("review_score").isin(1, 2)).cast("double"), n.cast("double"))
+        .alias("low_score_share"),
+    )
