@@ -368,7 +368,7 @@ def value_counts(spark, base_dir):
 
 def customer_hex_density(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Located customer rows per hexagonal map cell, the cell size set by the point count."""
-    return geo.customer_hex_density(_ranged(Marts(spark, base_dir).customer, start, end))
+    return geo.customer_hex_density(reuse(_ranged(Marts(spark, base_dir).customer, start, end)))
 
 
 def seller_points(spark, base_dir, start: DateLike = None, end: DateLike = None):
