@@ -123,3 +123,18 @@ def test_date_range_ignores_session_zone(spark):
             assert got == [dt.datetime(2018, 6, 1, 0, 0), dt.datetime(2018, 6, 30, 23, 30)], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_zoned_timestamps_conform_to_utc_wall_clock(spark):
+    from pyspark.sql import types as T
+    from tradelens.sources.tables import conform
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        zoned = spark.createDataFrame([("2018-03-04 05:06:07.123456",), ("2017-10-15 00:30:00",)], "t string") \
+            .select(F.col("t").cast("timestamp").alias("t"))
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = conform(zoned, T.StructType([T.StructField("t", T.TimestampNTZType())])).collect()
+        assert [r.t for r in got] == [dt.datetime(2018, 3, 4, 5, 6, 7, 123456), dt.datetime(2017, 10, 15, 0, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

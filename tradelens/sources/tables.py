@@ -30,10 +30,26 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        cols.append(c if by_name[f.name] == f.dataType else c.cast(f.dataType).alias(f.name))
+        if by_name[f.name] == f.dataType:
+            cols.append(c)
+        elif isinstance(f.dataType, T.TimestampNTZType) and isinstance(by_name[f.name], T.TimestampType):
+            cols.append(utc_wall_clock(c).alias(f.name))
+        else:
+            cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
+def utc_wall_clock(c):
+    """A zoned timestamp as the zone-less UTC wall clock, exactly and whatever the session zone.
+
+    Zone-less Parquet timestamps read with NTZ inference switched off arrive
+    as zoned instants whose UTC rendering is the stored wall clock; a plain
+    cast would shift them by the session zone's offset.
+    """
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        secs=(F.unix_micros(c) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a raw table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
