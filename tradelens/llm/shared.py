@@ -22,6 +22,7 @@ from tradelens.session import new_run_id, shared_path
 from tradelens.sources.tables import table_path
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1 << 14
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -121,7 +122,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
-        to = min(to, len(texts))
+        to = min(to, at + BLOCK_ROWS, len(texts))
         yield Block(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
 
