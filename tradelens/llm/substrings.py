@@ -31,14 +31,18 @@ SEGMENT = 2048
 SUFFIX_BYTES = 1 << 20
 
 
-def _doc_id() -> Column:
+def _doc_id(doc_id: Column) -> Column:
     """A null id counts as the largest."""
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    return F.coalesce(doc_id.cast("bigint"), F.lit(2**63 - 1))
 
 
-def _tie() -> Column:
+def _tie(text: Column) -> Column:
     """Tells rows that share an id apart by their texts."""
-    return F.coalesce(F.xxhash64("text").bitwiseAND(0xFFFF), F.lit(0)).cast("int")
+    return F.coalesce(F.xxhash64(text).bitwiseAND(0xFFFF), F.lit(0)).cast("int")
+
+
+def _texts_by_id(docs: DataFrame) -> DataFrame:
+    return docs.select(_doc_id(F.col("doc_id")).alias("id"), _tie(F.col("text")).alias("tie"), "text")
 
 
 def segments(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -115,7 +119,7 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
                  pa.array(ties[row]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
                  pa.array(again), pa.array(own)], ["key", "content", "id", "tie", "start", "stop", "again", "own"])
 
-    return docs.select(_doc_id(), _tie(), "text").mapInArrow(
+    return _texts_by_id(docs).mapInArrow(
         run, "key bigint, content bigint, id bigint, tie int, start int, stop int, again boolean, own boolean")
 
 
@@ -202,16 +206,15 @@ def _compared(length: int):
     return run
 
 
-def _spans(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` rows as (id, tie, text) beside the spans to remove, by id."""
+def _removed(docs: DataFrame, length: int) -> DataFrame:
+    """Every span to remove: ``id``, ``tie``, ``start`` and ``stop``; spans may overlap."""
     marks = stored(_marks(docs, length), "segments")
-    texts = docs.select(_doc_id().alias("id"), _tie().alias("tie"), "text")
-    segments_of = texts.join(_by_document(marks.where("key is not null"), "key"), "id").select("id", "tie", "text", "marks")
+    segments_of = _texts_by_id(docs).join(_by_document(marks.where("key is not null"), "key"), "id").select(
+        "id", "tie", "text", "marks")
     compared = (segments_of.mapInArrow(_texts, "key bigint, id bigint, tie int, start int, bytes binary")
                 .repartition("key").sortWithinPartitions("key", "id", "tie", "start")
                 .mapInArrow(_compared(length), "id bigint, tie int, start int, stop int"))
-    gone = marks.where("key is null").select("id", "tie", "start", "stop")
-    return texts.join(_by_document(gone.union(compared)), "id", "left").select("id", "tie", "text", "marks")
+    return marks.where("key is null").select("id", "tie", "start", "stop").union(compared)
 
 
 def _masks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -247,11 +250,41 @@ def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 [batch.column(0), *[pa.array(c, pa.int64()) for c in cols[:3]], pa.array(cols[3], pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _spans(docs, length).mapInArrow(
+    spans = _texts_by_id(docs).join(_by_document(_removed(docs, length)), "id", "left").select("id", "tie", "text", "marks")
+    return spans.mapInArrow(
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumn(
         "doc_id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
 
 
+def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` without strings of ``length`` bytes that occur earlier; all rows and columns stay.
+
+    A character of which any byte is removed goes as a whole. A null text stays
+    null. For rows that share an id see ``measure_repeats``.
+    """
+    row = docs.select(F.struct("*").alias("row")).select(
+        "row", _doc_id(F.col("row.doc_id")).alias("id"), _tie(F.col("row.text")).alias("tie"))
+    spans = row.join(_by_document(_removed(docs, length)), "id", "left").select("id", "tie", F.col("row.text").alias("text"), "marks", "row")
+    others = [c for c in docs.columns if c != "text"]
+    names, at = docs.columns, docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for known, (data, gone) in zip(batch.column(2).is_valid(), _masks(batch)):
+                if gone.any():
+                    data = np.frombuffer(data, np.uint8)
+                    char = np.cumsum((data & 0xC0) != 0x80) - 1
+                    data = data[np.bincount(char, gone)[char] == 0].tobytes()
+                texts.append(data.decode() if known.as_py() else None)
+            columns = batch.columns[4:]
+            columns.insert(at, pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return spans.select("id", "tie", "text", "marks", *[F.col("row")[c].alias(f"c{k}") for k, c in enumerate(others)]).mapInArrow(
+        run, docs.schema)
+
+
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated 100-byte strings of the stored documents."""
     return measure_repeats(read_table(spark, base_dir, "documents"))
