@@ -123,11 +123,10 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, marks binary")
 
 
-def _star(members: DataFrame, centre) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each bucket's centre with its other members."""
-    hubs = members.groupBy("band").agg(centre.alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return (members.join(hubs, "band").where("hub <> node")
-            .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
+def _star(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each bucket's first node with its other members."""
+    hubs = members.groupBy("band").agg(F.min("node").alias("a"))
+    return members.join(hubs, "band").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(bands.join(shared, "band"), "buckets")
     margin = 4 * (percent * (100 - percent) / BINS) ** 0.5
-    first = stored(_estimated(_star(members, F.min("node")), classes), "stars")
+    first = stored(_estimated(_star(members), classes), "stars")
     joined = components(first.where(F.col("percent") >= percent + 0.7 * margin))
     known = stored(members.join(joined, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("part")), "parts")
@@ -168,9 +167,10 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
     twos = (open_bands.select("node", "part", "s", F.posexplode("s").alias("i", "x"))
             .select("node", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
             .select("node", "part", F.xxhash64("x", "y").alias("band")))
-    parts = known.select("node", "part").distinct()
-    again = (_star(twos, F.max_by("node", F.xxhash64("node", "band")))
-             .join(parts.toDF("a", "pa"), "a").join(parts.toDF("b", "pb"), "b").where("pa <> pb").select("a", "b"))
+    hubs = twos.groupBy("band").agg(F.max_by(F.struct("node", "part"), F.xxhash64("node", "band")).alias("hub"),
+                                    F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = twos.join(hubs, "band").where("hub.part <> part").select(
+        F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
     return (first.union(_estimated(again, classes)).where(F.col("percent") >= percent - margin)
             .select("a", "b").distinct())
 
