@@ -138,3 +138,9 @@ def test_zoned_timestamps_conform_to_utc_wall_clock(spark):
         assert [r.t for r in got] == [dt.datetime(2018, 3, 4, 5, 6, 7, 123456), dt.datetime(2017, 10, 15, 0, 30)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_scaled_labels_are_rounded_once(spark):
+    row = spark.sql("select cast(1234999.80 as decimal(18,2)) v").select(
+        compact_currency("v").alias("a"), compact_number("v", 3).alias("b")).first()
+    assert tuple(row) == ("R$1.23 M", "1.235M")

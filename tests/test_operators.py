@@ -87,21 +87,8 @@ def test_empty_range_gives_empty_trend(spark):
     assert sales_trend(df, "Q").count() == 0
 
 
-def test_hot_key_split_join_equals_plain_join(spark):
-    from tradelens.operators.joins import join_dimension
-    fact = spark.createDataFrame([("hot", i) for i in range(40)] + [("cold", 1), ("lone", 2), (None, 3)],
-                                 "k string, v int")
-    dim = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("unused", "U")], "k string, name string")
-    for how in ("left", "inner"):
-        split = join_dimension(fact, dim, "k", how, max_rows=0, hot_rows=5, max_hot_keys=10)
-        plain = fact.join(dim, "k", how)
-        assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
-        assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
-
-
 def test_restrict_keeps_rows_named_by_the_batch(spark):
     from tradelens.operators.joins import restrict
     table = spark.createDataFrame([(k, k * 10) for k in range(20)] + [(None, 0)], "k int, v int")
     batch = spark.createDataFrame([(3,), (3,), (7,), (None,), (99,)], "k int")
     assert sorted(r.k for r in restrict(table, "k", batch).collect()) == [3, 7]
-    assert restrict(table, "k", batch, max_ids=1).count() == 21

@@ -17,7 +17,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 NOT_PLANNED = {"Marts", "validate_range", "mart_build", "csv_sink", "dashboard_refresh",
                "streaming_order_status_counts", "streaming_monthly_sales", "DataFrame", "SparkSession",
                "RawTables", "load_tables", "date_range_bounds", "dataset_tag", "new_run_id", "reuse",
-               "shared_path", "join_dimension", "complete_rows", "filter_date_range", "duplicate_members",
+               "shared_path", "complete_rows", "filter_date_range", "duplicate_members",
                "count_by", "top_k", "year_range", "cached_property"}
 
 

@@ -115,18 +115,15 @@ def test_matches_reference_odd(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["sales_mart", "customer_mart", "seller_mart", "product_sales", "seller_scorecard"])
-def test_large_lookup_path_matches_reference(spark, sf001, monkeypatch, name):
-    """With every lookup treated as too large to broadcast and a low hot-key
-    threshold, the shuffle and hot-key split paths give the same rows."""
-    from tradelens.operators import joins
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 150)
+def test_large_lookup_path_matches_reference(spark, sf001, name):
+    """With every lookup too large to broadcast, shuffle joins give the same
+    rows, and no table is joined more than once."""
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         job, sql = CASES[name]
         df = job(spark, sf001)
-        assert "Union" in df._jdf.queryExecution().optimizedPlan().toString() or name == "product_sales"
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 8
         assert_same_rows(rows_of_spark(df), rows_of_duck(duck(sf001), sql))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

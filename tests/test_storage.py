@@ -15,7 +15,7 @@ from tradelens.plans import marts as mk
 from tradelens.plans import reports
 from tradelens.plans.upsert import SalesMartStore
 from tradelens.sources.schemas import RAW_SCHEMAS
-from tradelens.sources.tables import MissingColumnError, conform, load_tables
+from tradelens.sources.tables import MissingColumnError, conform, load_tables, read_table, stream_location
 from tradelens.sources.text import read_text_table, write_text_table
 from tradelens.streaming import aggregates as stream_aggs
 
@@ -174,3 +174,15 @@ def test_text_export_reads_back_to_the_marts(spark, sf0001):
                               if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
         assert counts[name] == df.count()
         assert_same_rows(rows_of_spark(back), rows_of_spark(seconds))
+
+
+def test_stream_and_scan_follow_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    """A table of several part files streams whole, and files added later in the session are read."""
+    orders = load_tables(spark, sf0001).market_orders
+    orders.repartition(3).write.parquet(str(tmp_path / "market_orders.parquet"))
+    before = read_table(spark, str(tmp_path), "market_orders").count()
+    folder, name = stream_location(spark, str(tmp_path), "market_orders")
+    got = stream_aggs.run_order_status_counts(spark, folder, str(tmp_path / "work"), name)
+    assert before > 0 and sum(r.orders for r in got.collect()) == before
+    orders.write.mode("append").parquet(str(tmp_path / "market_orders.parquet"))
+    assert read_table(spark, str(tmp_path), "market_orders").count() == 2 * before

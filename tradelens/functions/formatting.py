@@ -2,9 +2,8 @@
 
 The unit is chosen on the unrounded value, and negative values are never
 abbreviated, so 999,999 reads ``1000.00 K`` and -1,234.5 reads ``-1,234``.
-Scaling is exact decimal arithmetic; the scaled value is then taken as the
-nearest double and rounded half-to-even on its exact binary value, which is
-what ``format_number`` does.
+The value is scaled as a double and rounded once, half-to-even on its exact
+binary value, which is what ``format_number`` does.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def _compact(value: Column, decimals: int, separator: str, prefix: str) -> Colum
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
     out = None
     for threshold, suffix in UNITS:
-        scaled = (v / F.lit(threshold)).cast("double")
+        scaled = v.cast("double") / F.lit(float(threshold))
         text = F.concat(F.lit(prefix), format_pattern(scaled, pattern), F.lit(separator + suffix))
         cond = v >= F.lit(threshold)
         out = F.when(cond, text) if out is None else out.when(cond, text)

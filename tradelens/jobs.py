@@ -19,7 +19,6 @@ from tradelens.operators import profiling
 from tradelens.operators.cleaning import drop_incomplete as complete_rows
 from tradelens.operators.cleaning import filter_date_range
 from tradelens.operators.duplicates import duplicate_members
-from tradelens.operators.joins import join_dimension
 from tradelens.operators.topk import count_by, top_k
 from tradelens.plans import customers as cust
 from tradelens.plans import geo
@@ -28,7 +27,7 @@ from tradelens.plans import reports
 from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
 from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
-from tradelens.sources.tables import RawTables, load_tables
+from tradelens.sources.tables import RawTables, load_tables, stream_location
 from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None
@@ -464,14 +463,16 @@ def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = N
 def streaming_order_status_counts(spark, base_dir):
     """Stream the stored order table through the live status counts and return the final counts."""
     work = _work_dir(spark, base_dir, "streaming_order_status_counts", fresh=True)
-    return stream_aggs.run_order_status_counts(spark, base_dir, work, file_glob="market_orders.parquet")
+    folder, file_glob = stream_location(spark, base_dir, "market_orders")
+    return stream_aggs.run_order_status_counts(spark, folder, work, file_glob)
 
 
 def streaming_monthly_sales(spark, base_dir):
     """Stream the stored order lines through the live monthly sales and return the final totals."""
     work = _work_dir(spark, base_dir, "streaming_monthly_sales", fresh=True)
     orders = Marts(spark, base_dir).raw.market_orders
-    return stream_aggs.run_monthly_sales(spark, base_dir, orders, work, file_glob="order_items.parquet")
+    folder, file_glob = stream_location(spark, base_dir, "order_items")
+    return stream_aggs.run_monthly_sales(spark, folder, orders, work, file_glob)
 
 
 # Pipeline steps ----------------------------------------------------------------
@@ -518,7 +519,7 @@ def drop_missing_key(spark, base_dir):
 def fill_missing(spark, base_dir):
     """Every transaction with its English category, ``Unknown`` when the product has none."""
     m = Marts(spark, base_dir)
-    return join_dimension(m.transactions, m.dimension, "product_id", "left").withColumn(
+    return m.transactions.join(m.dimension, "product_id", "left").withColumn(
         "product_category_name_english",
         F.coalesce("product_category_name_english", F.lit(mk.UNKNOWN_PRODUCT_CATEGORY)))
 
@@ -559,13 +560,13 @@ def join_reviews(spark, base_dir):
 def join_category_translation(spark, base_dir):
     """Complete products with the English name of their category, null when untranslated."""
     raw = Marts(spark, base_dir).raw
-    return join_dimension(complete_rows(raw.products), raw.category_translation, "product_category_name", "left")
+    return complete_rows(raw.products).join(raw.category_translation, "product_category_name", "left")
 
 
 def join_product_category(spark, base_dir):
     """Transactions with the English category of their product, null when it has none."""
     m = Marts(spark, base_dir)
-    return join_dimension(m.transactions, m.dimension, "product_id", "left")
+    return m.transactions.join(m.dimension, "product_id", "left")
 
 
 def join_customers(spark, base_dir):
@@ -577,7 +578,7 @@ def join_customers(spark, base_dir):
 def join_sellers(spark, base_dir):
     """Transactions with the seller's zip, city and state."""
     m = Marts(spark, base_dir)
-    return join_dimension(m.transactions, m.raw.sellers.distinct(), "seller_id", "left")
+    return m.transactions.join(m.raw.sellers.distinct(), "seller_id", "left")
 
 
 def join_geolocation(spark, base_dir):

@@ -1,100 +1,10 @@
-"""Joins of a large fact table to a dimension keyed by the join column.
-
-A dimension is broadcast only after a bounded row count has proven it small.
-A dimension too large to broadcast is joined by shuffle, but keys that are
-hot in the fact table (one seller may carry a large share of all lines) are
-split off first: their few dimension rows are broadcast to the tasks holding
-the hot fact rows, so no hot key is ever sent to a single task. The split is
-exact for inner, left, semi and anti joins: every fact row goes down exactly
-one of the two paths.
-"""
+"""Joins of a small batch with a large table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is sent whole to every task. Dimensions
-# here are a few narrow columns, so this stays well under executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
-# A key with more fact rows than this is joined by broadcast, not by shuffle.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys whose lookup rows are broadcast; beyond this the join stays a
-# plain shuffle join and adaptive execution splits skewed partitions.
-MAX_HOT_KEYS = 100_000
-
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows.
-
-    Runs a bounded count on ``dim`` only (it stops reading after
-    ``max_rows + 1`` rows); the answer is remembered for plans that are
-    semantically the same, so a dimension is checked once per session.
-    """
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    key = (dim.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
-def hot_keys(source: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
-    """Keys of ``source`` with more than ``hot_rows`` rows (partial counts per task)."""
-    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    return (source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > hot_rows).select(key))
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str,
-    how: str = "left",
-    max_rows: int | None = None,
-    key_source: DataFrame | None = None,
-    hot_rows: int | None = None,
-    max_hot_keys: int | None = None,
-) -> DataFrame:
-    """Join ``fact`` to ``dim`` on column ``on``.
-
-    ``dim`` is broadcast when its size is proven small. Otherwise hot keys are
-    found in ``key_source`` (a cheaper table holding the same key with the same
-    skew, such as the raw order lines; ``fact`` itself by default) and joined by
-    broadcasting their dimension rows, and the remaining keys by shuffle.
-    Limits left as ``None`` take the module settings ``BROADCAST_MAX_ROWS``,
-    ``HOT_KEY_ROWS`` and ``MAX_HOT_KEYS``.
-    """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    hot = hot_keys(key_source if key_source is not None else fact, on, hot_rows)
-    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
-    found = hot.limit(max_hot_keys + 1).count()
-    if found == 0 or found > max_hot_keys:
-        return fact.join(dim, on, how)
-    hot_b = F.broadcast(hot)
-    hot_dim = F.broadcast(dim.join(hot_b, on, "left_semi"))
-    hot_part = fact.join(hot_b, on, "left_semi").join(hot_dim, on, how)
-    cold_part = fact.join(hot_b, on, "left_anti").join(dim, on, how)
-    return hot_part.unionByName(cold_part)
-
-
-# Most distinct ids used to restrict a table by broadcast; beyond this the
-# whole table takes part in the join.
-RESTRICT_IDS_MAX = 5_000_000
-
 
-def restrict(table: DataFrame, key: str, ids: DataFrame, max_ids: int | None = None) -> DataFrame:
-    """Rows of ``table`` whose ``key`` occurs in ``ids``.
 
-    Used when a small batch meets a large table: the batch's distinct ids are
-    broadcast into a semi-join (after a bounded count), so the large table is
-    scanned but never shuffled. With too many ids the table is returned whole
-    and the caller's join proceeds as usual.
-    """
-    max_ids = RESTRICT_IDS_MAX if max_ids is None else max_ids
-    wanted = ids.select(key).where(F.col(key).isNotNull()).distinct()
-    if wanted.limit(max_ids + 1).count() <= max_ids:
-        return table.join(F.broadcast(wanted), key, "left_semi")
-    return table
+def restrict(table: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``key`` occurs in ``ids``; Spark picks the join by the measured size of the ids."""
+    return table.join(ids.select(key).distinct(), key, "left_semi")

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.timefn import parse_timestamp_lenient, parse_timestamp_strict, year_range
 from tradelens.operators.cleaning import drop_incomplete
-from tradelens.operators.joins import join_dimension
 from tradelens.sources.schemas import (
     CUSTOMER_MART_SCHEMA,
     ORDER_TIMESTAMPS,
@@ -101,7 +100,7 @@ def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
     """
     complete = drop_incomplete(products.select(*RAW_SCHEMAS["products"].names))
     lookup = drop_incomplete(translation.select("product_category_name", "product_category_name_english"))
-    return join_dimension(complete, lookup, "product_category_name", "inner").select(
+    return complete.join(lookup, "product_category_name", "inner").select(
         "product_id", "product_category_name_english"
     ).distinct()
 
@@ -109,7 +108,7 @@ def product_dimension(products: DataFrame, translation: DataFrame) -> DataFrame:
 def product_sales(transactions_df: DataFrame, dimension: DataFrame, year: int = 2018) -> DataFrame:
     """One year of item sales with the English category, ``Unknown`` when missing."""
     year_rows = transactions_df.where(year_range("order_purchase_timestamp", year))
-    return join_dimension(year_rows, dimension, "product_id", "left").select(
+    return year_rows.join(dimension, "product_id", "left").select(
         "order_id", "order_item_id", "order_purchase_timestamp", "product_id", "sales",
         F.coalesce("product_category_name_english", F.lit(UNKNOWN_PRODUCT_CATEGORY))
         .alias("product_category_name_english"),
@@ -122,26 +121,23 @@ def sales_mart(t: RawTables, dimension: DataFrame | None = None) -> DataFrame:
         dimension = product_dimension(t.products, t.category_translation)
     customers = t.customers.select(*CUSTOMER_COLUMNS)
     orders = clean_orders(t.market_orders).join(customers, "customer_id", "left")
-    items = complete_items(t.order_items)
+    sellers = t.sellers.select(*SELLER_COLUMNS).distinct()
+    # Lookups meet the narrow order lines, before payments and reviews multiply them.
+    items = (complete_items(t.order_items).join(dimension, "product_id", "left").join(sellers, "seller_id", "left")
+             .withColumn("product_category_name_english",
+                         F.coalesce("product_category_name_english", F.lit(UNKNOWN_SALES_CATEGORY))))
     payments = drop_incomplete(t.order_payments.select(*PAYMENT_COLUMNS), PAYMENT_COLUMNS).select(
         "order_id", "payment_type", "payment_value"
     )
     reviews = t.order_reviews.where(F.col("review_id").isNotNull()).select(
         "order_id", "review_id", "review_score"
     )
-    lines = (
+    return (
         orders.join(items, "order_id", "inner")
         .join(payments, "order_id", "inner")
         .join(reviews, "order_id", "inner")
         .distinct()
-    )
-    with_category = join_dimension(lines, dimension, "product_id", "left", key_source=items).withColumn(
-        "product_category_name_english",
-        F.coalesce("product_category_name_english", F.lit(UNKNOWN_SALES_CATEGORY)),
-    )
-    sellers = t.sellers.select(*SELLER_COLUMNS).distinct()
-    return join_dimension(with_category, sellers, "seller_id", "left", key_source=items).select(
-        *SALES_MART_SCHEMA.names
+        .select(*SALES_MART_SCHEMA.names)
     )
 
 
@@ -157,7 +153,7 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 
 def _with_centroid(rows: DataFrame, centroids: DataFrame, zip_column: str) -> DataFrame:
     lookup = centroids.withColumnRenamed("geolocation_zip_code_prefix", zip_column)
-    return join_dimension(rows, lookup, zip_column, "left")
+    return rows.join(lookup, zip_column, "left")
 
 
 CUSTOMER_BASE_COLUMNS = CUSTOMER_MART_SCHEMA.names[:12]

@@ -455,7 +455,8 @@ PROFILE_KEYS = "\nUNION ALL\n".join(
 PAYMENT_INSTALLMENTS_DISTRIBUTION = f"""{_SALES}
 SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
   sum(payment_value) AS total_value
-FROM order_payments p WHERE {_present('p', _PAYMENT_COLS)} AND order_id IN (SELECT order_id FROM sales_mart)
+FROM (SELECT DISTINCT * FROM order_payments) p
+WHERE {_present('p', _PAYMENT_COLS)} AND order_id IN (SELECT order_id FROM sales_mart)
 GROUP BY 1, 2"""
 SELLER_STATE_FLOWS = f"""{_SALES}
 SELECT seller_state, customer_state, count(*) AS rows, count(DISTINCT order_id) AS orders,

@@ -198,14 +198,14 @@ def payment_installments_distribution(payments: DataFrame, mart: DataFrame) -> D
 
     The mart drops installments, so the complete payment rows of the orders
     present in the mart are used; each payment counts once here, not once per
-    item and review.
+    item and review, and stored copies of a payment count once.
     """
     orders = mart.select("order_id").distinct()
     complete = payments.where(
         F.col("order_id").isNotNull() & F.col("payment_sequential").isNotNull()
         & F.col("payment_type").isNotNull() & F.col("payment_installments").isNotNull()
         & F.col("payment_value").isNotNull())
-    return (complete.join(orders, "order_id", "left_semi")
+    return (complete.distinct().join(orders, "order_id", "left_semi")
             .groupBy("payment_type", "payment_installments")
             .agg(F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
                  F.sum("payment_value").alias("total_value")))

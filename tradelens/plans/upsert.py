@@ -132,7 +132,8 @@ class SalesMartStore:
             self._spread(merged, len(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
                 f"{self.root}/mart/v={nxt:06d}")
         log_rows = [(batch_id, b) for b in buckets] or [(batch_id, None)]
-        (self.spark.createDataFrame(log_rows, "batch_id string, bucket int")
+        # One file, so that a reader sees the whole entry or none of it.
+        (self.spark.createDataFrame(log_rows, "batch_id string, bucket int").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/log/version={nxt}"))
         self._entries = sorted(self._log() + [(nxt, b, k) for b, k in log_rows])
         return True

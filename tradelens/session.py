@@ -36,15 +36,14 @@ def build_session(master: str | None = None, app_name: str = "tradelens", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to a folder under the session's warehouse location, which is
-    shared storage on a cluster, and registers it as the checkpoint folder so
-    that ``DataFrame.checkpoint`` works as well.
+    Where only the session's context has one, its parent is taken: Spark adds a
+    folder for each application, and stored outputs must outlive that. Without
+    either, a folder below the warehouse is used and registered with Spark.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tradelens_checkpoints"
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() or "").rpartition("/")[0]
+    root = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tradelens_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

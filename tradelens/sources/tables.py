@@ -55,29 +55,16 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-_SCANS: dict[tuple, DataFrame] = {}
-
-
-def _signature(path: str):
-    """Size and modification time of a local file or folder, so replaced files are read again."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return None
-    st = os.stat(local)
-    return st.st_size, st.st_mtime_ns
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table from Parquet, by column name with its declared types.
+    """Read one raw table from Parquet, by column name with its declared types, with all files it has now."""
+    return conform(spark.read.parquet(table_path(base_dir, name)), RAW_SCHEMAS[name], name)
 
-    The scan (file listing and footer schema) is set up once per session and
-    path; nothing is read until an action.
-    """
-    path = table_path(base_dir, name)
-    key = (spark.sparkContext.applicationId, id(spark), path, _signature(path))
-    if key not in _SCANS:
-        _SCANS[key] = conform(spark.read.parquet(path), RAW_SCHEMAS[name], name)
-    return _SCANS[key]
+
+def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a stored table from, and the file's name if the table is a single file in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (table_path(base_dir, name), None) if files.getFileStatus(path).isDirectory() else (base_dir, f"{name}.parquet")
 
 
 @dataclass(frozen=True)
