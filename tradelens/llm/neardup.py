@@ -142,39 +142,6 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint, percent double")
 
 
-def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes ``a`` and ``b`` whose full sets are worth comparing.
-
-    First each bucket's first node is paired with the others. Where bins agree
-    so widely that the link is all but certain, both sides count as joined. A
-    bucket that still holds nodes not joined may hide a link between two nodes
-    that are both unlike the first one. Its nodes meet again in buckets of two
-    bands each, which unlike documents rarely share, around centres drawn anew
-    for each bucket. All steps grow with the number of documents in a bucket,
-    none with its square.
-    """
-    bands = classes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(bands.join(shared, "band"), "buckets")
-    margin = 4 * (percent * (100 - percent) / BINS) ** 0.5
-    first = stored(_estimated(_star(members), classes), "stars")
-    joined = components(first.where(F.col("percent") >= percent + 0.7 * margin))
-    known = stored(members.join(joined, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part")), "parts")
-    mixed = known.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band")
-    open_bands = (known.join(mixed, "band").groupBy("node", "part")
-                  .agg(F.sort_array(F.collect_set("band")).alias("s")))
-    twos = (open_bands.select("node", "part", "s", F.posexplode("s").alias("i", "x"))
-            .select("node", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
-            .select("node", "part", F.xxhash64("x", "y").alias("band")))
-    hubs = twos.groupBy("band").agg(F.max_by(F.struct("node", "part"), F.xxhash64("node", "band")).alias("hub"),
-                                    F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    again = twos.join(hubs, "band").where("hub.part <> part").select(
-        F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
-    return (first.union(_estimated(again, classes)).where(F.col("percent") >= percent - margin)
-            .select("a", "b").distinct())
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
@@ -208,6 +175,52 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def _second_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of nodes in different groups whose buckets leave open whether they are linked.
+
+    A bucket that still holds nodes of several groups may hide a link between
+    two nodes that are both unlike its first one. Its nodes meet again in
+    buckets of two bands each, which unlike documents rarely share, around
+    centres drawn anew for each bucket.
+    """
+    known = stored(members.join(joined, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("part")), "parts")
+    mixed = known.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band")
+    open_bands = (known.join(mixed, "band").groupBy("node", "part")
+                  .agg(F.sort_array(F.collect_set("band")).alias("s")))
+    twos = (open_bands.select("node", "part", "s", F.posexplode("s").alias("i", "x"))
+            .select("node", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
+            .select("node", "part", F.xxhash64("x", "y").alias("band")))
+    hubs = twos.groupBy("band").agg(F.max_by(F.struct("node", "part"), F.xxhash64("node", "band")).alias("hub"),
+                                    F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band", "hub")
+    return twos.join(hubs, "band").where("hub.part <> part").select(
+        F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+
+
+def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of every node that a confirmed link ties to another.
+
+    First each bucket's first node is compared with the others. Most groups are
+    whole after that, and only nodes of different groups that still share a
+    bucket are compared again. All steps grow with the number of documents in a
+    bucket, none with its square. The estimate from the bins only spares
+    comparisons that are all but certain to fail.
+    """
+    bands = classes.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = stored(bands.join(shared, "band"), "buckets")
+    names = classes.where("doc is not null").select("node", "doc", "set_id")
+    least = percent - 4 * (percent * (100 - percent) / BINS) ** 0.5
+
+    def links(pairs: DataFrame) -> DataFrame:
+        near = _estimated(pairs, classes).where(F.col("percent") >= least).select("a", "b")
+        return _confirmed(near.join(names.toDF("a", "a_doc", "a_set"), "a").join(names.toDF("b", "b_doc", "b_set"), "b"),
+                          docs, percent)
+
+    joined = components(links(_star(members)))
+    return components(joined.toDF("a", "b").union(links(_second_pairs(members, joined))))
+
+
 def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of documents that chains of similar pairs connect.
 
@@ -222,10 +235,7 @@ def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     classes = stored(prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
-    names = classes.where("doc is not null").select("node", "doc", "set_id")
-    pairs = (candidates(classes, percent).join(names.toDF("a", "a_doc", "a_set"), "a")
-             .join(names.toDF("b", "b_doc", "b_set"), "b"))
-    found = components(_confirmed(pairs, docs, percent))
+    found = linked(classes, docs, percent)
     firsts = found.join(classes.select("node", "doc"), "node")
     firsts = firsts.join(firsts.groupBy("component").agg(F.min("doc").alias("least")), "component").select("node", "least")
     named = (classes.select("set_id", "node", "doc").join(firsts, "node", "left")
