@@ -66,9 +66,20 @@ def test_sales_mart_distinct_adds_no_shuffle(spark, sf0001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(jobs.sales_mart(spark, sf0001), "simple")
+        text = plan_text(jobs.Marts(spark, sf0001).sales, "simple")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     exchanges = [ln for ln in text.splitlines() if "Exchange hashpartitioning" in ln]
     assert exchanges and all("review_score" not in ln for ln in exchanges)
     assert sum("hashpartitioning(order_id" in ln for ln in exchanges) >= 4
+
+
+@pytest.mark.parametrize("job", [jobs.sales_trend_monthly, jobs.sales_trend_weekly])
+def test_trends_compute_the_mart_once(spark, sf0001, job):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(job(spark, sf0001), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert sum("Join [order_id" in ln for ln in text.splitlines()) == 3

@@ -186,3 +186,40 @@ def test_stream_and_scan_follow_a_table_stored_as_a_folder(spark, sf0001, tmp_pa
     assert before > 0 and sum(r.orders for r in got.collect()) == before
     orders.write.mode("append").parquet(str(tmp_path / "market_orders.parquet"))
     assert read_table(spark, str(tmp_path), "market_orders").count() == 2 * before
+
+
+def test_a_single_bound_outside_the_data_is_an_error(spark, sf0001):
+    for kwargs in ({"start": "2030-01-01"}, {"end": "2001-01-01"}):
+        with pytest.raises(ValueError):
+            jobs.sales_kpis(spark, sf0001, **kwargs)
+
+
+def test_malformed_timestamps_fail_without_ansi_mode(spark):
+    rows = spark.createDataFrame([("o", "2018-02-30 00:00:00")], "order_id string, at string")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="malformed timestamp in at"):
+            conform(rows, T.StructType([T.StructField("at", T.TimestampNTZType())])).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_streams_resume_and_count_nothing_twice(spark, sf0001):
+    first = jobs.streaming_order_status_counts(spark, sf0001).collect()
+    assert sorted(jobs.streaming_order_status_counts(spark, sf0001).collect()) == sorted(first)
+
+
+def test_raw_text_exports_give_the_same_marts(spark, sf0001):
+    folder = _tmp()
+    for name, df in load_tables(spark, sf0001).items():
+        write_text_table(df, folder, f"{name}.csv")
+    counts = [sorted(jobs.mart_build(spark, base).collect()) for base in (folder, sf0001)]
+    assert counts[0] == counts[1]
+
+
+def test_dashboard_reads_stored_marts(spark, sf0001):
+    root = _tmp()
+    reports.build_marts(spark, load_tables(spark, sf0001), root)
+    got = jobs.dashboard_refresh(spark, "/nonexistent", "2018-01-01", "2018-03-31", marts=root)
+    assert {r.report: r.rows for r in got.collect()}["kpi_report"] == 10

@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    python -m tradelens <job> <tables_folder> <output_folder> [--start D] [--end D]
+    python -m tradelens <job> <tables_folder> <output_folder> [--start D] [--end D] [--marts FOLDER]
                         [--format parquet|csv] [--master local[8]]
 
 The result is written to ``<output_folder>/<job>`` (replaced if present).
@@ -37,10 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     found = available_jobs()
     p = argparse.ArgumentParser(prog="python -m tradelens", description=__doc__.split("\n\n")[0])
     p.add_argument("job", nargs="?", choices=sorted(found))
-    p.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
+    p.add_argument("tables", nargs="?", help="folder holding <table>.parquet or <table>.csv files")
     p.add_argument("output", nargs="?", help="folder to write <job>/ into")
     p.add_argument("--start", help="first purchase date, inclusive (YYYY-MM-DD)")
     p.add_argument("--end", help="last purchase date, inclusive (YYYY-MM-DD)")
+    p.add_argument("--marts", help="folder with stored marts, for dashboard_refresh")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
     p.add_argument("--list", action="store_true", help="print the available jobs and exit")
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables and args.output):
         p.error("job, tables and output are required")
     fn = found[args.job]
-    kwargs = {k: v for k, v in (("start", args.start), ("end", args.end))
+    kwargs = {k: v for k, v in (("start", args.start), ("end", args.end), ("marts", args.marts))
               if v is not None and k in inspect.signature(fn).parameters}
     spark = build_session(args.master)
     df = fn(spark, args.tables, **kwargs)

@@ -3,7 +3,7 @@ tables (``<folder>/<table>.parquet``) and returns a lazy DataFrame.
 
 Date-ranged jobs take ``start`` and ``end`` (dates, both inclusive); a missing
 bound means the data's own first or last purchase date. ``start`` after
-``end`` raises ``ValueError`` before any work is done.
+``end`` raises ``ValueError``, before any work is done if both are given.
 """
 
 from __future__ import annotations
@@ -26,15 +26,16 @@ from tradelens.plans import marts as mk
 from tradelens.plans import reports
 from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
-from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
-from tradelens.sources.tables import RawTables, load_tables, stream_location
+from tradelens.session import dataset_tag, reuse, shared_path
+from tradelens.sources.tables import RawTables, is_stored, load_tables, stream_location, table_path
+from tradelens.sources.text import load_text_tables
 from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None
 
 
 class Marts:
-    """Lazily built tables of one input folder; nothing runs until an action."""
+    """Lazily built tables of one input folder, stored as Parquet or as headed text (``<table>.csv``)."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -42,7 +43,9 @@ class Marts:
 
     @cached_property
     def raw(self) -> RawTables:
-        return load_tables(self.spark, self.base_dir)
+        as_text = is_stored(self.spark, f"{self.base_dir}/market_orders.csv")
+        as_text = as_text and not is_stored(self.spark, table_path(self.base_dir, "market_orders"))
+        return (load_text_tables if as_text else load_tables)(self.spark, self.base_dir)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -81,9 +84,21 @@ class Marts:
 
 
 def _ranged(df: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Rows of the range; a single given bound is checked against the data's own other one."""
+    if (start is None) != (end is None):
+        first, last = df.agg(*[f(F.to_date("order_purchase_timestamp")) for f in (F.min, F.max)]).first()
+        if first is not None:
+            date_range_bounds(first if start is None else start, last if end is None else end)
     return filter_date_range(df, start, end)
 
 
+def _kept(spark, base_dir, mart: str) -> DataFrame:
+    """Write one mart to its place in the shared folder, replacing an earlier one, and read it back."""
+    root = _work_dir(spark, base_dir, "marts")
+    getattr(Marts(spark, base_dir), mart).write.mode("overwrite").parquet(reports.mart_path(root, mart))
+    return reports.read_mart(spark, root, mart)
+
+
 # Cleaning and marts ---------------------------------------------------------
 
 def clean_orders(spark, base_dir):
@@ -113,8 +128,8 @@ def product_sales(spark, base_dir, year: int = 2018):
 
 
 def sales_mart(spark, base_dir):
-    """Wide sales mart: each line of each clean order with payments, review, category, customer and seller."""
-    return Marts(spark, base_dir).sales
+    """Wide sales mart: each line of each clean order with payments, review, category, customer and seller; stored."""
+    return _kept(spark, base_dir, "sales")
 
 
 def zip_centroids(spark, base_dir):
@@ -123,13 +138,13 @@ def zip_centroids(spark, base_dir):
 
 
 def customer_mart(spark, base_dir):
-    """Located sales rows with the customer's place and zip centroid, duplicates kept."""
-    return Marts(spark, base_dir).customer
+    """Located sales rows with the customer's place and zip centroid, duplicates kept; stored."""
+    return _kept(spark, base_dir, "customer")
 
 
 def seller_mart(spark, base_dir):
-    """Located sales rows with the seller's place, status, review and zip centroid, duplicates kept."""
-    return Marts(spark, base_dir).seller
+    """Located sales rows with the seller's place, status, review and zip centroid, duplicates kept; stored."""
+    return _kept(spark, base_dir, "seller")
 
 
 def filter_sales_by_date(spark, base_dir, start: DateLike = "2018-01-01", end: DateLike = "2018-06-30"):
@@ -320,8 +335,7 @@ def rfm_bin_counts(spark, base_dir):
 
 def customer_segments(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Every person's segment, once per city and state they ordered from, for a date range."""
-    rows = reuse(_ranged(Marts(spark, base_dir).customer, start, end))
-    return cust.customer_segments(rows)
+    return cust.customer_segments(_ranged(Marts(spark, base_dir).customer, start, end))
 
 
 def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -331,7 +345,7 @@ def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike
 
 def top_city_segments(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
     """Segment breakdown of the five cities with the most segmented customers."""
-    return cust.top_city_segments(reuse(customer_segments(spark, base_dir, start, end)), k)
+    return cust.top_city_segments(customer_segments(spark, base_dir, start, end), k)
 
 
 def user_counts(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -350,7 +364,7 @@ def user_counts_approx(spark, base_dir, start: DateLike = None, end: DateLike =
 
 def describe_numeric(spark, base_dir):
     """n, mean, std, min, exact quartiles and max of recency, frequency and monetary value."""
-    return cust.describe_rfm(reuse(cust.rfm_metrics(Marts(spark, base_dir).customer)))
+    return cust.describe_rfm(cust.rfm_metrics(Marts(spark, base_dir).customer))
 
 
 def describe_numeric_approx(spark, base_dir):
@@ -367,7 +381,8 @@ def value_counts(spark, base_dir):
 
 def customer_hex_density(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Located customer rows per hexagonal map cell, the cell size set by the point count."""
-    return geo.customer_hex_density(reuse(_ranged(Marts(spark, base_dir).customer, start, end)))
+    points = _ranged(Marts(spark, base_dir).customer, start, end).select("geolocation_lat", "geolocation_lng")
+    return geo.customer_hex_density(reuse(points))
 
 
 def seller_points(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -423,11 +438,8 @@ def validate_range(start: DateLike, end: DateLike):
 
 # Stored outputs --------------------------------------------------------------
 
-def _work_dir(spark, base_dir, job: str, fresh: bool = False) -> str:
-    parts = [dataset_tag(base_dir), job]
-    if fresh:
-        parts.append(new_run_id())
-    return shared_path(spark, *parts)
+def _work_dir(spark, base_dir, job: str) -> str:
+    return shared_path(spark, dataset_tag(base_dir), job)
 
 
 def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -445,31 +457,34 @@ def mart_build(spark, base_dir):
 
 def csv_sink(spark, base_dir):
     """Export the three marts as headed text folders under the shared folder."""
-    m = Marts(spark, base_dir)
+    m = Marts(spark, base_dir).reusing_sales()
     root = _work_dir(spark, base_dir, "csv_sink")
     return reports.export_marts_text(spark, {"sales": m.sales, "customer": m.customer, "seller": m.seller}, root)
 
 
-def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = None):
-    """Store the marts, then compute and store every dashboard report for the range."""
+def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = None, marts: str | None = None):
+    """Compute and store every dashboard report for the range, from marts stored in the folder ``marts`` or built anew."""
     date_range_bounds(start, end)
     work = _work_dir(spark, base_dir, "dashboard_refresh")
-    reports.build_marts(spark, Marts(spark, base_dir).raw, f"{work}/marts")
-    return reports.refresh_dashboard(spark, f"{work}/marts", f"{work}/reports", start, end)
+    if marts is None:
+        marts = f"{work}/marts"
+        reports.build_marts(spark, Marts(spark, base_dir).raw, marts)
+    _ranged(reports.read_mart(spark, marts, "sales"), start, end)
+    return reports.refresh_dashboard(spark, marts, f"{work}/reports", start, end)
 
 
 # Streams ---------------------------------------------------------------------
 
 def streaming_order_status_counts(spark, base_dir):
-    """Stream the stored order table through the live status counts and return the final counts."""
-    work = _work_dir(spark, base_dir, "streaming_order_status_counts", fresh=True)
+    """Stream order files not seen before through the live status counts and return the current counts."""
+    work = _work_dir(spark, base_dir, "streaming_order_status_counts")
     folder, file_glob = stream_location(spark, base_dir, "market_orders")
     return stream_aggs.run_order_status_counts(spark, folder, work, file_glob)
 
 
 def streaming_monthly_sales(spark, base_dir):
-    """Stream the stored order lines through the live monthly sales and return the final totals."""
-    work = _work_dir(spark, base_dir, "streaming_monthly_sales", fresh=True)
+    """Stream order-line files not seen before through the live monthly sales and return the current totals."""
+    work = _work_dir(spark, base_dir, "streaming_monthly_sales")
     orders = Marts(spark, base_dir).raw.market_orders
     folder, file_glob = stream_location(spark, base_dir, "order_items")
     return stream_aggs.run_monthly_sales(spark, folder, orders, work, file_glob)
@@ -589,7 +604,8 @@ def join_geolocation(spark, base_dir):
 
 def join_rfm_location(spark, base_dir):
     """Each person's distinct (city, state) with their RFM scores, before incomplete rows leave."""
-    rows = reuse(Marts(spark, base_dir).customer)
+    rows = reuse(Marts(spark, base_dir).customer.select(
+        "customer_unique_id", "customer_city", "customer_state", "order_purchase_timestamp", "order_id", "payment_value"))
     scores = cust.rfm_scores(cust.rfm_metrics(rows))
     places = rows.select("customer_unique_id", "customer_city", "customer_state").distinct()
     return places.join(scores, "customer_unique_id", "left").select(*cust.SEGMENT_COLUMNS)
@@ -597,7 +613,7 @@ def join_rfm_location(spark, base_dir):
 
 def semi_join_top_cities(spark, base_dir, k: int = 5):
     """Segment rows whose city is one of the ``k`` cities with the most segment rows."""
-    segments = reuse(customer_segments(spark, base_dir))
+    segments = customer_segments(spark, base_dir)
     cities = segments.groupBy("customer_city").agg(F.count(F.lit(1)).alias("_n"))
     top = top_k(cities, "customer_city", "_n", k).select("customer_city")
     return segments.join(F.broadcast(top), "customer_city", "left_semi")

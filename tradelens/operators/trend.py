@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.timefn import period_end, period_label, period_start, period_step
@@ -29,25 +29,23 @@ def period_totals(
 def fill_calendar(totals: DataFrame, period: str) -> DataFrame:
     """Add every period between the first and last occupied one, with zeros.
 
-    The calendar is generated from the one-row bounds of the (already small)
-    per-period totals and never from the raw rows.
+    Each occupied period adds the empty ones up to the next, found by a window
+    over the per-period totals. These are bounded by the calendar, not by the
+    data, and are computed once.
     """
-    bounds = totals.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi"))
-    starts = F.sequence(period_start(F.col("lo"), period), period_start(F.col("hi"), period),
-                        period_step(period))
-    calendar = bounds.where(F.col("lo").isNotNull()).select(F.explode(starts).alias("_start")).select(
-        period_end(F.col("_start"), period).alias("period_end")
-    )
+    start = period_start(F.col("period_end"), period)
+    following = period_start(F.lead("period_end").over(Window.orderBy("period_end")), period)
     money = totals.schema["total_sales"].dataType
-    return (
-        calendar.join(totals, "period_end", "left")
-        .select(
-            "period_end",
-            period_label(F.col("period_end"), period).alias("order_purchase_timestamp"),
-            F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
-            F.coalesce("total_sales", F.lit(0).cast(money)).cast(money).alias("total_sales"),
-        )
-    )
+    spans = totals.where(F.col("period_end").isNotNull()).select(
+        "*", start.alias("_first"), F.coalesce(F.date_sub(following, 1), start).alias("_last"))
+    filled = spans.select("*", F.explode(F.sequence("_first", "_last", period_step(period))).alias("_start"))
+    own = F.col("_start") == F.col("_first")
+    return filled.select(
+        period_end(F.col("_start"), period).alias("period_end"),
+        F.when(own, F.col("total_orders")).otherwise(0).cast("bigint").alias("total_orders"),
+        F.coalesce(F.when(own, F.col("total_sales")), F.lit(0).cast(money)).cast(money).alias("total_sales"),
+    ).select("period_end", period_label(F.col("period_end"), period).alias("order_purchase_timestamp"),
+             "total_orders", "total_sales")
 
 
 def sales_trend(df: DataFrame, period: str, ts_column: str = "order_purchase_timestamp") -> DataFrame:

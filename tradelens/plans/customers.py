@@ -18,19 +18,23 @@ from tradelens.operators.cleaning import drop_incomplete
 from tradelens.operators.profiling import value_counts
 from tradelens.operators.quantiles import describe_approx, describe_exact
 from tradelens.operators.topk import top_k
+from tradelens.session import reuse
 
 RFM_METRICS = ["recency", "frequency", "monetary"]
 
 
 def _per_person(customer_rows: DataFrame, *extra) -> DataFrame:
     """Per-person latest purchase, distinct orders and payment sum, plus ``extra`` aggregates,
-    with recency against the snapshot (latest purchase of all plus one day)."""
-    people = customer_rows.groupBy("customer_unique_id").agg(
+    with recency against the snapshot (latest purchase of all plus one day).
+
+    The narrow rows are stored once, so the snapshot doesn't compute the mart again.
+    """
+    people = reuse(customer_rows.groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("payment_value").alias("monetary"),
         *extra,
-    )
+    ))
     snapshot = people.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
     return people.crossJoin(F.broadcast(snapshot)).select(
         "customer_unique_id",

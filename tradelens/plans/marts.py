@@ -9,10 +9,9 @@ Plan shape of the sales mart, chosen for very large inputs:
   and share a single hash partitioning by ``order_id``;
 * the full-row distinct runs on that same partitioning (every column set it
   groups by contains ``order_id``), so it adds no shuffle;
-* the category and seller lookups come after the distinct, which keeps their
-  input small, and are broadcast only when their row count is checked small;
-  a larger lookup is a shuffle join with its hot keys (found from the raw
-  order lines) split off and joined by broadcasting just their rows.
+* the category and seller lookups meet the narrow order lines, before payments
+  and reviews multiply them, as plain joins: Spark broadcasts a lookup that is
+  small by its measured size and splits skewed partitions of a larger one.
 
 The rules of the mart are kept exactly as the analysis defined them: each
 item repeats once per payment and per review of its order, and the distinct

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.functions.timefn import parse_timestamp_strict
 from tradelens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -20,7 +21,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     """Select the schema's columns by name, cast to the declared types.
 
     Extra columns are dropped (and so pruned from the scan); a missing column
-    fails the job before any data is read.
+    fails the job before any data is read. Text that should be a timestamp and
+    is none fails the job, whatever the session's ANSI setting.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -34,6 +36,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
             cols.append(c)
         elif isinstance(f.dataType, T.TimestampNTZType) and isinstance(by_name[f.name], T.TimestampType):
             cols.append(utc_wall_clock(c).alias(f.name))
+        elif isinstance(f.dataType, T.TimestampNTZType) and isinstance(by_name[f.name], T.StringType):
+            cols.append(parse_timestamp_strict(c, f.name).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -60,6 +64,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), RAW_SCHEMAS[name], name)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
     """Folder to stream a stored table from, and the file's name if the table is a single file in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))

@@ -11,6 +11,7 @@ is used only for free-text tables.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.timefn import parse_timestamp_lenient, parse_timestamp_strict
-from tradelens.sources.tables import MissingColumnError
+from tradelens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from tradelens.sources.tables import MissingColumnError, RawTables
 
 NULL_TOKENS = ("", "NA")
+#: Raw tables whose comments may hold line breaks.
+FREE_TEXT_TABLES = ("order_reviews",)
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -69,6 +73,12 @@ def read_text_table(
     return raw.select(*cols)
 
 
+def load_text_tables(spark: SparkSession, base_dir: str) -> RawTables:
+    """All nine raw tables exported as headed text, ``<base_dir>/<name>.csv`` each."""
+    return RawTables(**{n: read_text_table(spark, os.path.join(base_dir, f"{n}.csv"), RAW_SCHEMAS[n],
+                                           multi_line=n in FREE_TEXT_TABLES) for n in RAW_TABLES})
+
+
 def write_text_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as headed UTF-8 text into folder ``<root>/<name>`` and return its path.
 
