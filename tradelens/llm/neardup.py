@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.graph import components
@@ -123,23 +123,33 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, marks binary")
 
 
-def _star(members: DataFrame) -> DataFrame:
+def _fits(x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _star(members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of each bucket's first node with its other members."""
-    hubs = members.groupBy("band").agg(F.min("node").alias("a"))
-    return members.join(hubs, "band").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    hubs = members.groupBy("band").agg(F.min(F.struct("node", "size")).alias("hub"))
+    return (members.join(hubs, "band").where(F.col("hub.node") < F.col("node")).where(_fits(F.col("hub.size"), F.col("size"), percent))
+            .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with the percentage of bins that agree, an estimate of the shared shingles."""
-    both = (pairs.join(classes.select(F.col("node").alias("a"), F.col("marks").alias("x")), "a")
-            .join(classes.select(F.col("node").alias("b"), F.col("marks").alias("y")), "b").select("a", "b", "x", "y"))
+def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """The pairs of which at least ``least`` percent of the bins agree, with a document and the name of each set.
+
+    The share of equal bins estimates the share of equal shingles.
+    """
+    names = classes.where("doc is not null").select("node", "doc", "set_id", "marks")
+    both = (pairs.join(names.toDF("a", "a_doc", "a_set", "x"), "a").join(names.toDF("b", "b_doc", "b_set", "y"), "b")
+            .select("a", "b", "a_doc", "b_doc", "a_set", "b_set", "x", "y"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            percent = pa.array(_agreement(batch.column(2), batch.column(3)) * 100 / BINS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), percent], ["a", "b", "percent"])
+            enough = _agreement(batch.column(6), batch.column(7)) * 100 >= least * BINS
+            yield batch.select(range(6)).filter(pa.array(enough))
 
-    return both.mapInArrow(run, "a bigint, b bigint, percent double")
+    return both.mapInArrow(run, "a bigint, b bigint, a_doc bigint, b_doc bigint, a_set binary, b_set binary")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +185,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _second_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
+def _second_pairs(members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups whose buckets leave open whether they are linked.
 
     A bucket that still holds nodes of several groups may hide a link between
@@ -184,17 +194,17 @@ def _second_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
     centres drawn anew for each bucket.
     """
     known = stored(members.join(joined, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part")), "parts")
+        "band", F.struct("node", "size").alias("one"), F.coalesce("component", "node").alias("part")), "parts")
     mixed = known.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band")
-    open_bands = (known.join(mixed, "band").groupBy("node", "part")
+    open_bands = (known.join(mixed, "band").groupBy("one", "part")
                   .agg(F.sort_array(F.collect_set("band")).alias("s")))
-    twos = (open_bands.select("node", "part", "s", F.posexplode("s").alias("i", "x"))
-            .select("node", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
-            .select("node", "part", F.xxhash64("x", "y").alias("band")))
-    hubs = twos.groupBy("band").agg(F.max_by(F.struct("node", "part"), F.xxhash64("node", "band")).alias("hub"),
+    twos = (open_bands.select("one", "part", "s", F.posexplode("s").alias("i", "x"))
+            .select("one", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
+            .select("one", "part", F.xxhash64("x", "y").alias("band")))
+    hubs = twos.groupBy("band").agg(F.max_by(F.struct("one", "part"), F.xxhash64("one.node", "band")).alias("hub"),
                                     F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band", "hub")
-    return twos.join(hubs, "band").where("hub.part <> part").select(
-        F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+    return (twos.join(hubs, "band").where("hub.part <> part").where(_fits(F.col("hub.one.size"), F.col("one.size"), percent))
+            .select(F.least("hub.one.node", "one.node").alias("a"), F.greatest("hub.one.node", "one.node").alias("b")).distinct())
 
 
 def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -206,19 +216,16 @@ def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     bucket, none with its square. The estimate from the bins only spares
     comparisons that are all but certain to fail.
     """
-    bands = classes.select("node", F.explode("bands").alias("band"))
+    bands = classes.select("node", "size", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(bands.join(shared, "band"), "buckets")
-    names = classes.where("doc is not null").select("node", "doc", "set_id")
     least = percent - 4 * (percent * (100 - percent) / BINS) ** 0.5
 
     def links(pairs: DataFrame) -> DataFrame:
-        near = _estimated(pairs, classes).where(F.col("percent") >= least).select("a", "b")
-        return _confirmed(near.join(names.toDF("a", "a_doc", "a_set"), "a").join(names.toDF("b", "b_doc", "b_set"), "b"),
-                          docs, percent)
+        return _confirmed(_likely(pairs, classes, least), docs, percent)
 
-    joined = components(links(_star(members)))
-    return components(joined.toDF("a", "b").union(links(_second_pairs(members, joined))))
+    joined = components(links(_star(members, percent)))
+    return components(joined.toDF("a", "b").union(links(_second_pairs(members, joined, percent))))
 
 
 def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -233,7 +240,8 @@ def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """
     prints = stored(sketches(docs), "sketches")
     classes = stored(prints.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("marks").alias("marks"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     found = linked(classes, docs, percent)
     firsts = found.join(classes.select("node", "doc"), "node")
