@@ -174,6 +174,23 @@ def test_near_duplicates(docs, rows, empty):
     assert neardup.group(empty).count() == 0
 
 
+def test_near_duplicates_among_documents_of_one_template(spark, monkeypatch):
+    """All share about 70 percent; every third also shares some words with the next one."""
+    monkeypatch.setattr(neardup, "PART_SHINGLES", 60_000)
+    rng = random.Random(4)
+    say = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, texts = say(400), []
+    for k in range(300):
+        own = say(80)
+        texts.append(template + (texts[-1][400:425] + own[25:] if k % 3 == 1 else own))
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    links = [(a, b) for a in range(300) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert links == [(k, k - 1) for k in range(1, 300, 3)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    want = {k: k - (k % 3 == 1) for k in range(300)}
+    assert {i: r.component_id for i, r in by_id(neardup.group(docs)).items()} == want
+
+
 def test_components_of_chains(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 90), (95, 90), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

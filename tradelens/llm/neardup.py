@@ -4,9 +4,11 @@ A document's set holds the hashes of its distinct five-word shingles. One hash
 pass gives all minima: the hash range is cut into bins, the smallest hash in
 each bin is kept, and a bin without one borrows the value of the first filled
 bin in an order of its own (so borrowed values agree as often as the sets do).
-Groups of bins form bands. Documents whose band agrees form a star around the
-bucket's first document instead of a clique, so a bucket of n documents costs
-n - 1 comparisons. Every candidate is confirmed on the full sets.
+Groups of bins form bands, and documents whose band agrees share a bucket. Each
+document is first compared with one other, which makes most groups whole.
+Buckets that still hold several groups then compare all pairs of different
+groups, so documents that share much text without being linked hide no link.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ SIMILAR_PERCENT = 75
 BINS = 128
 #: Bins in a band: two sets as similar as the limit miss each other in all 32 bands once in 200,000 times.
 BAND_BINS = 4
+#: Shingles in one part of a bucket. Two parts are compared in one task.
+PART_SHINGLES = 1 << 21
+#: What a document adds to its part besides its shingles, so that short ones do not crowd it.
+DOCUMENT_SHINGLES = 500
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _ORDER = np.stack([np.random.default_rng([8, b]).permutation(BINS) for b in range(BINS)])
@@ -124,9 +130,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _star(members: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each bucket's first node with its other members."""
+    """For each node ``b`` the first node ``a`` of a bucket, the one it shares most buckets with."""
     hubs = members.groupBy("band").agg(F.min("node").alias("a"))
-    return members.join(hubs, "band").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    shared = members.join(hubs, "band").where("a < node").groupBy("a", "node").agg(F.count(F.lit(1)).alias("n"))
+    return shared.groupBy("node").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -142,6 +149,22 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint, percent double")
 
 
+def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, shingles (row after row) and sizes of the sets of some texts."""
+    names, values, sizes = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for b in blocks(texts):
+        v, r = distinct(*shingles(b), b.rows)
+        names.append(_set_ids(v, r, b.rows))
+        values.append(v)
+        sizes.append(np.bincount(r, minlength=b.rows))
+    return np.concatenate(names), np.concatenate(values), np.concatenate(sizes)
+
+
+def _named(names: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    """Which sets have the wanted names."""
+    return np.array([n.tobytes() == x for n, x in zip(names, wanted.to_pylist())], bool)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
@@ -156,14 +179,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 size = min(256, batch.num_rows - at)
                 sides = []
                 for k in (2, 3):
-                    names, values, sizes = [], [], []
-                    for b in blocks(batch.column(k + 2).slice(at, size)):
-                        v, r = distinct(*shingles(b), b.rows)
-                        names.append(_set_ids(v, r, b.rows))
-                        values.append(v)
-                        sizes.append(np.bincount(r, minlength=b.rows))
-                    right = np.array([n.tobytes() == x.as_py() for n, x in zip(np.concatenate(names), batch.column(k).slice(at, size))])
-                    sides.append((right, np.concatenate(values), np.concatenate(sizes)))
+                    names, values, sizes = _sets(batch.column(k + 2).slice(at, size))
+                    sides.append((_named(names, batch.column(k).slice(at, size)), values, sizes))
                 (ok_a, a, na), (ok_b, b, nb) = sides
                 pair = np.concatenate([np.repeat(np.arange(size), na), np.repeat(np.arange(size), nb)])
                 keys = np.sort((pair.astype(np.uint64) << np.uint64(48)) | np.concatenate([a, b]))
@@ -175,50 +192,107 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _second_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups whose buckets leave open whether they are linked.
+_TILE = "band bigint, i int, j int, at int, node bigint, part bigint, n_shingles bigint, marks binary, bands array<bigint>"
+
 
-    A bucket that still holds nodes of several groups may hide a link between
-    two nodes that are both unlike its first one. Its nodes meet again in
-    buckets of two bands each, which unlike documents rarely share, around
-    centres drawn anew for each bucket.
+def _tiles(members: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
+    """The nodes of buckets that hold several groups, dealt so that every pair of a bucket meets.
+
+    A large bucket is cut into parts. Tile ``i``, ``j`` of it holds these two,
+    so no task gets more than two parts, however large a bucket is.
+    """
+    known = members.join(joined, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
+    mixed = (known.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi"),
+                                       F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("size"))
+             .where("lo <> hi").select("band", F.ceil(F.col("size") / PART_SHINGLES).cast("int").alias("parts")))
+    dealt = (known.join(mixed, "band").withColumn("at", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
+    return dealt.drop("n_shingles").join(classes.select("node", "n_shingles", "marks", "bands"), "node").select(
+        "band", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"), "at", "node", "part",
+        "n_shingles", "marks", "bands")
+
+
+def _likely(tile: pa.Table, part: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a tile, each with later rows of other groups that it may be linked to.
+
+    Changes to ``part`` count from the next row on. A pair that shares several
+    buckets belongs to that of its first common band.
     """
-    known = stored(members.join(joined, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part")), "parts")
-    mixed = known.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band")
-    open_bands = (known.join(mixed, "band").groupBy("node", "part")
-                  .agg(F.sort_array(F.collect_set("band")).alias("s")))
-    twos = (open_bands.select("node", "part", "s", F.posexplode("s").alias("i", "x"))
-            .select("node", "part", "x", F.explode(F.expr("slice(s, i + 1, size(s))")).alias("y"))
-            .select("node", "part", F.xxhash64("x", "y").alias("band")))
-    hubs = twos.groupBy("band").agg(F.max_by(F.struct("node", "part"), F.xxhash64("node", "band")).alias("hub"),
-                                    F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("band", "hub")
-    return twos.join(hubs, "band").where("hub.part <> part").select(
-        F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b")).distinct()
+    n, band = len(part), tile["band"][0].as_py()
+    at, sizes = tile["at"].to_numpy(), tile["n_shingles"].to_numpy()
+    place = at if tile["i"][0].as_py() < tile["j"][0].as_py() else np.arange(n)
+    marks = np.frombuffer(b"".join(tile["marks"].to_pylist()), np.uint8).reshape(n, BINS)
+    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(n, -1)
+    for k in range(n):
+        small, large = np.minimum(sizes, sizes[k]), np.maximum(sizes, sizes[k])
+        others = np.flatnonzero((place > place[k]) & (part != part[k]) & (100 * small >= percent * large))
+        others = others[100 * (marks[others] == marks[k]).sum(1) >= _least(percent) * BINS]
+        if len(others):
+            first = (bands[others] == bands[k]).argmax(1)
+            others = others[bands[k][first] == band]
+        if len(others):
+            yield k, others
+
+
+def _links_within(tile: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups of a tile, found on the full sets."""
+    names, values, sizes = _sets(tile["text"].combine_chunks())
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    right = _named(names, tile["set_id"])
+    ids = np.unique(values, return_inverse=True)[1]
+    node, part = tile["node"].to_numpy(), tile["part"].to_numpy().copy()
+    seen, a, b = np.zeros(len(values), bool), [], []
+    for k, others in _likely(tile, part, percent):
+        if not right[k]:
+            continue
+        own = ids[at[k]:at[k + 1]]
+        seen[own] = True
+        for o in others[right[others]]:
+            if part[o] != part[k]:
+                both = np.count_nonzero(seen[ids[at[o]:at[o + 1]]])
+                if 100 * both >= percent * (sizes[k] + sizes[o] - both):
+                    a.append(node[k])
+                    b.append(node[o])
+                    part[part == part[o]] = part[k]
+        seen[own] = False
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _hidden_links(tiles: DataFrame, names: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that share a bucket. Only nodes that may have one are looked up with their texts."""
+
+    def likely(tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(tile), bool)
+        for k, others in _likely(tile, tile["part"].to_numpy(), percent):
+            wanted[k] = wanted[others] = True
+        return tile.filter(pa.array(wanted))
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text")
+    found = tiles.groupBy("band", "i", "j").applyInArrow(likely, _TILE).join(names, "node").join(texts, "doc")
+    return found.groupBy("band", "i", "j").applyInArrow(lambda tile: _links_within(tile, percent), "a bigint, b bigint")
+
+
+def _least(percent: int) -> float:
+    """Percentage of equal bins below which two sets are all but certainly not similar enough."""
+    return percent - 4 * (percent * (100 - percent) / BINS) ** 0.5
 
 
 def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of every node that a confirmed link ties to another.
 
-    First each bucket's first node is compared with the others. Most groups are
-    whole after that, and only nodes of different groups that still share a
-    bucket are compared again. All steps grow with the number of documents in a
-    bucket, none with its square. The estimate from the bins only spares
-    comparisons that are all but certain to fail.
+    First each node is compared with one that begins a bucket. Most groups are
+    whole after that. Then all pairs of different groups that still share a
+    bucket are compared, by their bins and, where these leave it open, in full.
     """
-    bands = classes.select("node", F.explode("bands").alias("band"))
+    bands = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(bands.join(shared, "band"), "buckets")
     names = classes.where("doc is not null").select("node", "doc", "set_id")
-    least = percent - 4 * (percent * (100 - percent) / BINS) ** 0.5
-
-    def links(pairs: DataFrame) -> DataFrame:
-        near = _estimated(pairs, classes).where(F.col("percent") >= least).select("a", "b")
-        return _confirmed(near.join(names.toDF("a", "a_doc", "a_set"), "a").join(names.toDF("b", "b_doc", "b_set"), "b"),
-                          docs, percent)
-
-    joined = components(links(_star(members)))
-    return components(joined.toDF("a", "b").union(links(_second_pairs(members, joined))))
+    near = _estimated(_star(members), classes).where(F.col("percent") >= _least(percent)).select("a", "b")
+    joined = components(_confirmed(near.join(names.toDF("a", "a_doc", "a_set"), "a").join(names.toDF("b", "b_doc", "b_set"), "b"),
+                                   docs, percent))
+    hidden = _hidden_links(_tiles(members, joined, classes), names, docs, percent)
+    return components(joined.toDF("a", "b").union(hidden))
 
 
 def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -233,7 +307,8 @@ def group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """
     prints = stored(sketches(docs), "sketches")
     classes = stored(prints.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("marks").alias("marks"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     found = linked(classes, docs, percent)
     firsts = found.join(classes.select("node", "doc"), "node")
