@@ -123,6 +123,13 @@ def test_repeated_lines(spark, docs, rows, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_the_same_word_pairs_in_another_order(spark):
+    texts = [f"salt and oil and pepper and vinegar {x}" for x in ("one", "two")]
+    texts += [f"salt and pepper and oil and vinegar {x}" for x in ("three", "four", "five")]
+    out = by_id(lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [out[k].n_removed_lines for k in range(5)] == [0, 1, 0, 1, 1]
+
+
 def test_suffix_sorting_finds_repeats():
     rng = np.random.default_rng(1)
     for trial in range(40):

@@ -55,23 +55,30 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
                     F.when(m >= min_words, F.array_distinct(F.array(*half(a), *half(b)))).alias("halves")))
 
 
+def _running(x: Column, m: Column) -> Column:
+    """XOR of the first 1, 2, ... of ``m`` numbers, by adding ever larger shifts of the array to itself."""
+    shifts = F.transform(F.sequence(F.lit(0), F.length(F.bin(m - 1)) - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
+    shifted = lambda s, k: F.concat(F.array_repeat(F.lit(0).cast("bigint"), k), F.slice(s, F.lit(1), F.size(s) - k))
+    return F.aggregate(shifts, x, lambda s, k: F.zip_with(s, shifted(s, k), lambda a, b: a.bitwiseXOR(b)))
+
+
 def _variants(near: DataFrame) -> DataFrame:
     """A row for each meeting key of a line.
 
-    A line's hash combines the hashes of its neighbouring word pairs, so taking
-    a word out changes three of them and costs the same in a line of any
-    length. ``side`` is 0 where a replaced word leaves the same gap in both
-    lines, 1 for the longer line without a word and 2 for the shorter as it is.
+    A line's hash combines the hashes of its words with their positions, so only
+    equal lines share it. Without word i, the words after it move up by one:
+    going from one gap to the next changes two of the hashes, and running
+    combinations give all variants. ``side`` is 0 where a replaced word leaves
+    the same gap in both lines, 1 for the longer line without a word and 2 for
+    the shorter as it is.
     """
-    pair = lambda x, y: F.xxhash64(x, y)
-    framed = near.select("place", F.concat(F.array(F.lit("")), "w", F.array(F.lit(""))).alias("f"), F.size("w").alias("m"))
-    pairs = framed.select("place", "m", "f", F.zip_with(F.slice("f", 1, F.size("f") - 1), F.slice("f", 2, F.size("f") - 1), pair).alias("p"))
-    whole = pairs.select("place", "m", F.aggregate("p", F.lit(0).cast("bigint"), lambda s, x: s.bitwiseXOR(x)).alias("all"), "f", "p")
-    around = F.zip_with(F.slice("f", 1, F.col("m")), F.slice("f", 3, F.col("m")), pair)
-    gaps = F.zip_with(F.zip_with(F.slice("p", 1, F.col("m")), F.slice("p", 2, F.col("m")), lambda x, y: x.bitwiseXOR(y)),
-                      around, lambda x, y: x.bitwiseXOR(y))
-    out = whole.select("place", "m", "all", F.posexplode(gaps).alias("i", "gap")).select(
-        "place", "m", "i", F.col("all").bitwiseXOR(F.col("gap")).alias("v"))
+    placed = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, i))
+    every = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda s, y: s.bitwiseXOR(y))
+    m = F.size("w")
+    hashed = near.select("place", m.alias("m"), placed(F.col("w")).alias("own"), placed(F.slice("w", F.lit(2), m)).alias("moved"))
+    steps = F.zip_with(F.slice("own", F.lit(1), F.col("m") - 1), "moved", lambda x, y: x.bitwiseXOR(y))
+    whole = hashed.select("place", "m", every("own").alias("all"), F.concat(F.array(every("moved")), steps).alias("steps"))
+    out = whole.select("place", "m", F.posexplode(_running(F.col("steps"), F.col("m"))).alias("i", "v"))
     keys = F.array(F.struct(F.xxhash64("v", "m", "i").alias("key"), F.lit(0).alias("side")),
                    F.struct(F.xxhash64("v", F.col("m") - 1).alias("key"), F.lit(1).alias("side")))
     return out.select("place", F.inline(keys)).union(whole.select("place", F.xxhash64("all", "m"), F.lit(2)))
