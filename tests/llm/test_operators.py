@@ -277,6 +277,27 @@ def test_licences_in_any_dress(spark, empty):
     assert licences.scan(empty, licences.known_licences(spark)).count() == 0
 
 
+def test_licences_with_copyright_lines_without_a_year(spark):
+    mit = LICENCES["MIT"].replace("MIT License\n", "MIT License\n\n{}\n")
+    holders = ["Copyright (c) The X Authors", "Copyright [year] [fullname]", "Copyright The X Authors", "(c) 2020 Somebody"]
+    bsd = LICENCES["BSD-2-Clause"].replace("COPYRIGHT HOLDER OR", "\nCOPYRIGHT\nOWNER OR").replace("retain the above ", "retain the above\n")
+    frame = spark.createDataFrame(list(enumerate([*map(mit.format, holders), bsd])), "doc_id long, text string")
+    got = by_id(licences.scan(frame, licences.known_licences(spark)))
+    assert [got[k].licence for k in range(5)] == ["MIT"] * 4 + ["BSD-2-Clause"]
+
+
+def test_long_licences(spark):
+    folder = "/usr/share/common-licenses"
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    if not all(os.path.exists(os.path.join(folder, f)) for f in files):
+        pytest.skip(f"needs the licence texts in {folder}")
+    texts = [open(os.path.join(folder, f), encoding="utf-8").read() for f in files]
+    texts.append(texts[0].partition("APPENDIX:")[0])
+    got = by_id(licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licences.known_licences(spark)))
+    assert [got[k].licence for k in range(8)] == [*files.values(), "Apache-2.0"]
+
+
 def test_languages_weigh_all_evidence(spark):
     rng = random.Random(5)
     say = {"aa": lambda n: " ".join(rng.choices(["lamo", "tiru", "seko"], k=n)), "bb": lambda n: " ".join(rng.choices(["xywz", "qpfg", "vwkh"], k=n))}

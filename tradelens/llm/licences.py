@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.licence_texts import LICENCES, NOTICES
+from tradelens.llm.licence_texts import DIGESTS, LICENCES, NOTICES
 from tradelens.llm.shared import read_table
 
 #: Spellings that count as the same, the left one replaced by the right one.
@@ -20,35 +20,45 @@ SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "merchantibility": "merchantability",
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "acknowledgement": "acknowledgment",
     "organisation": "organization", "favour": "favor", "behaviour": "behavior", "whilst": "while", "wilful": "willful",
+    "https": "http",
 }
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\t\r\v\f ‘’“”–—"
+#: What follows "copyright" where a sentence of a licence, and no holder, goes on in a new line.
+SENTENCES = ("also|and|are|disclaimer|doctrines|holders?|if|in|interest|laws?|licenses?|like|line|notices?|of|on|or|owners?|ownership|"
+             "patent|permission|resulting|statement|those|treaty|the (software|library|program)( and.*)?$")
+HOLDER = rf"^copyright (?!({SENTENCES})( |$))|^c .*[0-9]{{4}}|^all rights reserved$|^©"
+
+
+def _respelled(text: Column, spellings: dict[str, str]) -> Column:
+    out = F.concat(F.lit(" "), text, F.lit(" "))
+    for found, preferred in spellings.items():
+        out = F.replace(out, F.lit(f" {found} "), F.lit(f" {preferred} "))
+    return F.trim(out)
 
 
 def canonical(line: Column) -> Column:
     """A line in lower case, words between single spaces, in the preferred spelling."""
     out = F.translate(F.lower(line), PUNCTUATION, " " * len(PUNCTUATION))
-    out = F.concat(F.lit(" "), F.array_join(F.filter(F.split(out, " "), lambda w: w != ""), " "), F.lit(" "))
-    for found, preferred in SPELLINGS.items():
-        out = F.replace(out, F.lit(f" {found} "), F.lit(f" {preferred} "))
-    return F.trim(out)
+    return _respelled(F.array_join(F.filter(F.split(out, " "), lambda w: w != ""), " "), SPELLINGS)
 
 
 def canonical_lines(text: Column) -> Column:
     """Canonical lines of a text, without empty and copyright lines."""
-    holder = lambda x: x.rlike("^(copyright|c|©) .*[0-9]{4}|^all rights reserved$|^©")
-    return F.filter(F.transform(F.split(text, "\n"), canonical), lambda x: (x != "") & ~holder(x))
+    return F.filter(F.transform(F.split(text, "\n"), canonical), lambda x: (x != "") & ~x.rlike(HOLDER))
 
 
 def digest(lines: Column) -> Column:
     """SHA-256 of canonical lines as one run of words, however they were broken."""
-    return F.sha2(F.array_join(lines, " "), 256)
+    across_lines = {found: preferred for found, preferred in SPELLINGS.items() if " " in found}
+    return F.sha2(_respelled(F.array_join(lines, " "), across_lines), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of the texts and notices that come with this package."""
     rows = [*LICENCES.items(), *[(name, text) for name, texts in NOTICES.items() for text in texts]]
+    long = spark.createDataFrame([(d, name) for name, digests in DIGESTS.items() for d in digests], "digest string, licence string")
     return spark.createDataFrame(rows, "licence string, text string").select(
-        digest(canonical_lines(F.col("text"))).alias("digest"), "licence").distinct()
+        digest(canonical_lines(F.col("text"))).alias("digest"), "licence").union(long).distinct()
 
 
 def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
