@@ -10,7 +10,9 @@ micro-batches and keeps for every distinct text the smallest id seen so far. A
 smaller one turns the earlier document into a copy, so what was counted for that is
 taken back: each batch writes changes of counters, whose sums are the counts. Spark
 keeps the state and the list of files done in the folder that the caller names, so a
-later call goes on with new files only, and a stopped one where it stopped.
+later call goes on with new files only, and a stopped one where it stopped. Texts
+are kept by their digests, about ``TOGETHER`` of them in each entry of the state, as
+calling Python for each text alone would cost more than all the rest.
 """
 
 from __future__ import annotations
@@ -30,18 +32,20 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradelens.llm.shared import read_table
 from tradelens.session import new_run_id, shared_path
-from tradelens.sources.tables import stream_location, table_path
+from tradelens.sources.tables import is_stored, stream_location, table_path
 
 FILTERS = "ABCDE"
 #: Bit of the filter that rejects copies; the others follow from the text.
 COPY = 16
 #: All files present at the start are read in about this many micro-batches.
 BATCHES = 4
+#: Distinct texts in one entry of the state, had all rows of the first call different texts.
+TOGETHER = 1000
 
 _CAPITALS = bytes(range(65, 91))
 _SYMBOLS = re.compile(rb"[#$%&*|]")
-_FACTS = "doc_id bigint, part string, text_key binary, mask int"
-_GATHERED = "text_key binary, doc_id bigint, own boolean, part string, mask int, good int, toxic int, n bigint"
+_FACTS = "doc_id bigint, part string, text_key string, mask int"
+_GATHERED = "slot int, text_key string, doc_id bigint, own boolean, part string, mask int, good int, toxic int, n bigint"
 _CHANGES = "part string, mask int, good int, toxic int, n bigint"
 _GATHERED_NAMES, _COUNTED = ([c.split()[0] for c in s.split(", ")] for s in (_GATHERED, _CHANGES))
 
@@ -63,7 +67,7 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [t or "" for t in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([hashlib.sha256(t.encode()).digest() for t in texts], pa.binary()),
+            [batch.column(0), batch.column(1), pa.array([hashlib.blake2b(t.encode(), digest_size=16).hexdigest() for t in texts], pa.string()),
              pa.array(map(failures, texts), pa.int32())], ["doc_id", "part", "text_key", "mask"])
 
 
@@ -78,23 +82,23 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settle(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters for new rows of one text; the state holds its smallest id and who has it."""
-    least, held = state.get if state.exists else (None, "[]")
-    holders, changes = json.loads(held), Counter()
+    """Changes of the counters for new rows; the state holds each text's smallest id and the rows that have it."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    changes: Counter = Counter()
     for frame in frames:
-        for doc_id, own, part, mask, good, toxic, n in zip(*(frame[c].tolist() for c in _GATHERED_NAMES[1:])):
+        for text, doc_id, own, part, mask, good, toxic, n in zip(*(frame[c].tolist() for c in _GATHERED_NAMES[1:])):
+            least, holders = known.get(text, (None, []))
             if own and (least is None or doc_id < least):
                 for p, m, g, t, k in holders:
                     changes[p, m, g, t] -= k
                     changes[p, m | COPY, g, t] += k
-                least, holders = doc_id, []
+                least, holders = known[text] = doc_id, []
             if own and doc_id == least:
-                holders.append([part, mask, good, toxic, n])
+                holders.append((part, mask, good, toxic, n))
             else:
                 mask |= COPY
             changes[part, mask, good, toxic] += n
-    if json.dumps(holders) != held:
-        state.update((least, json.dumps(holders)))
+    state.update((json.dumps(known),))
     yield pd.DataFrame([(*k, n) for k, n in changes.items() if n], columns=_COUNTED)
 
 
@@ -121,6 +125,9 @@ def update(spark: SparkSession, base_dir: str, folder: str, name: str = "documen
     that arrive after their document are not seen.
     """
     files = spark.read.parquet(table_path(base_dir, name))
+    if not is_stored(spark, f"{folder}/slots"):
+        files.agg((F.count(F.lit(1)) / TOGETHER + 1).cast("int").alias("slots")).write.parquet(f"{folder}/slots")
+    slots = spark.read.parquet(f"{folder}/slots").first()["slots"]
     place, file_glob = stream_location(spark, base_dir, name)
     source = (spark.readStream.schema(files.schema).option("maxFileAge", "36500d")
               .option("maxFilesPerTrigger", max(1, -(-len(files.inputFiles()) // BATCHES))))
@@ -132,10 +139,10 @@ def update(spark: SparkSession, base_dir: str, folder: str, name: str = "documen
     marks = read_table(spark, base_dir, labels).groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         said("quality").alias("good"), said("toxic").alias("toxic"))
     rows = facts.join(marks, "doc_id", "left").select(
-        "text_key", "doc_id", F.lit(True).alias("own"), "part", "mask", F.coalesce("good", F.lit(0)).alias("good"),
+        F.pmod(F.xxhash64("text_key"), F.lit(slots)).cast("int").alias("slot"), "text_key", "doc_id", F.lit(True).alias("own"), "part", "mask", F.coalesce("good", F.lit(0)).alias("good"),
         F.coalesce("toxic", F.lit(0)).alias("toxic"), F.lit(1).cast("bigint").alias("n"))
-    changes = (rows.mapInArrow(_gathered, _GATHERED).groupBy("text_key")
-               .applyInPandasWithState(_settle, _CHANGES, "least bigint, holders string", "append", GroupStateTimeout.NoTimeout)
+    changes = (rows.mapInArrow(_gathered, _GATHERED).groupBy("slot")
+               .applyInPandasWithState(_settle, _CHANGES, "known string", "append", GroupStateTimeout.NoTimeout)
                .mapInArrow(_summed, _CHANGES))
     (changes.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/progress")
      .trigger(availableNow=True).format("parquet").start(f"{folder}/changes").awaitTermination())
