@@ -99,6 +99,16 @@ CASES = {
     "review_answer_delay": (jobs.review_answer_delay, ref.REVIEW_ANSWER_DELAY),
     "repeat_purchase_rate": (jobs.repeat_purchase_rate, ref.REPEAT_PURCHASE_RATE),
     "category_review_scores": (jobs.category_review_scores, ref.CATEGORY_REVIEW_SCORES),
+    "broken_references": (jobs.broken_references, ref.BROKEN_REFERENCES),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, ref.REVENUE_RECONCILIATION),
+    "payment_mismatches": (jobs.payment_mismatches, ref.PAYMENT_MISMATCHES),
+    "overdue_orders": (jobs.overdue_orders, ref.OVERDUE_ORDERS),
+    "seller_response_by_state": (jobs.seller_response_by_state, ref.SELLER_RESPONSE_BY_STATE),
+    "basket_size_distribution": (jobs.basket_size_distribution, ref.BASKET_SIZE_DISTRIBUTION),
+    "city_names": (jobs.city_names, ref.CITY_NAMES),
+    "category_affinity": (jobs.category_affinity, ref.CATEGORY_AFFINITY),
+    "review_words": (jobs.review_words, ref.REVIEW_WORDS),
+    "segment_migration": (jobs.segment_migration, ref.SEGMENT_MIGRATION),
 }
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ from tradelens.operators.cleaning import drop_incomplete as complete_rows
 from tradelens.operators.cleaning import filter_date_range
 from tradelens.operators.duplicates import duplicate_members
 from tradelens.operators.topk import count_by, top_k
+from tradelens.plans import affinity, comments, geo, integrity, operations, places, risk
 from tradelens.plans import customers as cust
-from tradelens.plans import geo
 from tradelens.plans import marts as mk
 from tradelens.plans import reports
 from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
-from tradelens.session import dataset_tag, reuse, shared_path
+from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
 from tradelens.sources.tables import RawTables, is_stored, load_tables, stream_location, table_path
 from tradelens.sources.text import load_text_tables
 from tradelens.streaming import aggregates as stream_aggs
@@ -377,6 +378,71 @@ def value_counts(spark, base_dir):
     return cust.frequency_counts(cust.rfm_metrics(Marts(spark, base_dir).customer))
 
 
+def segment_migration(spark, base_dir, earlier: DateLike = None, later: DateLike = None):
+    """How many people moved from which segment to which between two dates (default: the last 90 days)."""
+    date_range_bounds(earlier, later)
+    m = Marts(spark, base_dir)
+    m.__dict__["sales"] = reuse(m.sales.select(*mk.CUSTOMER_BASE_COLUMNS))
+    if later is None:
+        later = m.sales.agg(F.max(F.to_date("order_purchase_timestamp"))).first()[0] or dt.date.today()
+    later = dt.date.fromisoformat(str(later))
+    earlier = later - dt.timedelta(days=90) if earlier is None else dt.date.fromisoformat(str(earlier))
+    if earlier >= later:
+        raise ValueError(f"earlier {earlier} is not before later {later}")
+    return cust.segment_migration(m.customer, earlier, later)
+
+
+def category_affinity(spark, base_dir):
+    """Pairs of categories that the same people buy, with the lift, for cross-selling."""
+    m = Marts(spark, base_dir)
+    return affinity.category_affinity(affinity.purchases(m.transactions, m.raw.customers, m.dimension))
+
+
+def review_words(spark, base_dir):
+    """Words of review comments with the reviews, mean score and share of low scores."""
+    return comments.review_words(Marts(spark, base_dir).raw.order_reviews)
+
+
+# Operations --------------------------------------------------------------------
+
+def overdue_orders(spark, base_dir):
+    """Work list of undelivered orders past their promised date."""
+    return operations.overdue_orders(Marts(spark, base_dir).raw)
+
+
+def seller_response_by_state(spark, base_dir):
+    """Whole days from approval to carrier hand-over per seller state: where dispatch is slow."""
+    return operations.seller_response_by_state(Marts(spark, base_dir).raw)
+
+
+def basket_size_distribution(spark, base_dir):
+    """Orders per number of lines and distinct products: how large baskets are."""
+    return operations.basket_size_distribution(Marts(spark, base_dir).raw.order_items)
+
+
+def late_delivery_risk(spark, base_dir, cutoff: DateLike = None, model: str | None = None):
+    """Risk of a late arrival for orders placed from ``cutoff`` on, learned from those delivered before.
+
+    The default cutoff lies 90 days before the latest purchase. What was learned is
+    stored in the folder ``model`` (by default one of this run), from which
+    ``PipelineModel.load`` reads it to score further orders.
+    """
+    raw = Marts(spark, base_dir).raw
+    clean = mk.clean_orders(raw.market_orders)
+    if cutoff is None:
+        last = clean.agg(F.max(F.to_date("order_purchase_timestamp"))).first()[0] or dt.date.today()
+        cutoff = last - dt.timedelta(days=90)
+    cutoff = F.lit(str(cutoff)).cast("timestamp_ntz")
+    past = clean.where(F.col("order_delivered_customer_date") < cutoff)
+    new = clean.where(F.col("order_purchase_timestamp") >= cutoff)
+    if past.isEmpty():
+        return risk.late(new).select("order_id", F.lit(0.5).alias("late_risk"), "late")
+    model = model or shared_path(spark, dataset_tag(base_dir), "late_delivery_risk", new_run_id())
+    risk.fit(risk.facts(past, raw), risk.late(past)).write().overwrite().save(model)
+    scores = risk.score(PipelineModel.load(model), risk.facts(new, raw))
+    return scores.join(risk.late(new), "order_id")
+
+
 # Map -------------------------------------------------------------------------
 
 def customer_hex_density(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -431,6 +497,27 @@ def duplicate_rows(spark, base_dir):
     return duplicate_members(Marts(spark, base_dir).raw.geolocation, "copies")
 
 
+def broken_references(spark, base_dir):
+    """Ids, categories and zip prefixes that point to rows that don't exist, per link between raw tables."""
+    return integrity.broken_references(Marts(spark, base_dir).raw)
+
+
+def revenue_reconciliation(spark, base_dir):
+    """Per purchase month, where orders drop out before the sales mart, and money paid beside the mart's sales."""
+    m = Marts(spark, base_dir)
+    return integrity.revenue_reconciliation(m.raw, m.sales)
+
+
+def payment_mismatches(spark, base_dir):
+    """Orders whose payments don't add up to the price and freight of their lines."""
+    return integrity.payment_mismatches(Marts(spark, base_dir).raw)
+
+
+def city_names(spark, base_dir):
+    """One clean name for every raw city spelling of a state."""
+    return places.city_names(Marts(spark, base_dir).raw)
+
+
 def validate_range(start: DateLike, end: DateLike):
     """Raise ``ValueError`` when ``start`` is after ``end``."""
     return date_range_bounds(start, end)

@@ -9,6 +9,8 @@ recency is 1.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,29 @@ def top_city_segments(segments: DataFrame, k: int = 5) -> DataFrame:
             .groupBy("customer_city", "segment").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def segment_migration(customer_rows: DataFrame, earlier: dt.date, later: dt.date) -> DataFrame:
+    """People per segment on one date and on a later one, from one reading of the customer mart.
+
+    Each segment rests on the purchases up to its date; recency counts from the
+    latest of those plus one day. People who came later were ``New`` before.
+    """
+    purchased = F.col("order_purchase_timestamp")
+    until = {name: purchased < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz") for name, day in (("from", earlier), ("to", later))}
+    people = reuse(customer_rows.where(until["to"]).groupBy("customer_unique_id").agg(*[
+        F.struct(F.max(F.when(u, purchased)).alias("last"), F.count_distinct(F.when(u, F.col("order_id"))).alias("frequency"),
+                 F.sum(F.when(u, F.col("payment_value"))).cast("decimal(28,2)").alias("monetary")).alias(name)
+        for name, u in until.items()]))
+    now = people.agg(*[(F.max(f"{name}.last") + F.expr("INTERVAL 1 DAY")).alias(f"{name}_now") for name in until])
+
+    def placed(name: str):
+        values = [whole_days(f"{name}.last", f"{name}_now"), F.col(f"{name}.frequency"), F.col(f"{name}.monetary")]
+        return F.when(F.col(f"{name}.last").isNotNull(), segment(*[bin_score(v, spec) for v, spec in zip(values, RFM_BINS)]))
+
+    return (people.crossJoin(F.broadcast(now))
+            .select(F.coalesce(placed("from"), F.lit("New")).alias("from_segment"), placed("to").alias("to_segment"))
+            .where("to_segment is not null").groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("persons")))
+
+
 def user_counts(customer_rows: DataFrame, seller_rows: DataFrame) -> DataFrame:
     """Distinct buying persons and distinct selling sellers."""
     c = customer_rows.agg(F.count_distinct("customer_unique_id").alias("total_customers"))

@@ -486,3 +486,82 @@ SELECT last_day(CAST(f AS DATE)) AS first_month_end, count(*) AS persons,
   count(*) FILTER (WHERE o > 1) AS repeat_persons,
   CAST(count(*) FILTER (WHERE o > 1) AS DOUBLE) / count(*) AS repeat_rate
 FROM p GROUP BY 1"""
+
+_LINKS = [("order_items", "order_id", "market_orders", "order_id"), ("order_payments", "order_id", "market_orders", "order_id"),
+          ("order_reviews", "order_id", "market_orders", "order_id"), ("market_orders", "customer_id", "customers", "customer_id"),
+          ("order_items", "product_id", "products", "product_id"), ("order_items", "seller_id", "sellers", "seller_id"),
+          ("products", "product_category_name", "category_translation", "product_category_name"),
+          ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+          ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix")]
+BROKEN_REFERENCES = " UNION ALL ".join(f"""SELECT '{child}' AS child_table, '{c}' AS child_column, '{parent}' AS parent_table,
+  count({c}) AS rows, count(*) FILTER (WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{k} = x.{c})) AS broken_rows,
+  count(DISTINCT {c}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{k} = x.{c})) AS broken_values
+FROM {child} x""" for child, c, parent, k in _LINKS)
+_PAID_CTE = """paid AS (SELECT order_id, sum(v) AS paid FROM (
+  SELECT order_id, payment_sequential, max(payment_value) AS v FROM order_payments GROUP BY 1, 2) GROUP BY 1)"""
+REVENUE_RECONCILIATION = f"""{_SALES}, {_PAID_CTE},
+sales AS (SELECT order_id, sum(payment_value) AS sales FROM sales_mart GROUP BY 1),
+classed AS (SELECT year(order_purchase_timestamp) AS year, month(order_purchase_timestamp) AS month, order_id,
+  CASE WHEN NOT ({_present('o', _ORDER_COLS)}) THEN 'incomplete'
+       WHEN NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id AND {_present('i', _ITEM_COLS)}) THEN 'no_items'
+       WHEN NOT EXISTS (SELECT 1 FROM order_payments p WHERE p.order_id = o.order_id AND {_present('p', _PAYMENT_COLS)}) THEN 'no_payments'
+       WHEN NOT EXISTS (SELECT 1 FROM order_reviews r WHERE r.order_id = o.order_id AND r.review_id IS NOT NULL) THEN 'no_reviews'
+       ELSE 'mart' END AS lost
+  FROM market_orders o WHERE order_purchase_timestamp IS NOT NULL)
+SELECT year, month, count(*) AS orders, count(*) FILTER (lost = 'incomplete') AS incomplete, count(*) FILTER (lost = 'no_items') AS no_items,
+  count(*) FILTER (lost = 'no_payments') AS no_payments, count(*) FILTER (lost = 'no_reviews') AS no_reviews,
+  count(*) FILTER (lost = 'mart') AS mart_orders, coalesce(sum(paid), 0) AS paid,
+  coalesce(sum(paid) FILTER (lost = 'mart'), 0) AS mart_paid, coalesce(sum(sales), 0) AS mart_sales
+FROM classed LEFT JOIN paid USING (order_id) LEFT JOIN sales USING (order_id) GROUP BY 1, 2"""
+PAYMENT_MISMATCHES = f"""WITH {_PAID_CTE},
+lines AS (SELECT order_id, sum(price + freight_value) AS v FROM order_items WHERE order_id IS NOT NULL GROUP BY 1),
+sums AS (SELECT coalesce(l.order_id, p.order_id) AS order_id, coalesce(v, 0) AS order_value, coalesce(paid, 0) AS paid
+  FROM lines l FULL JOIN (SELECT * FROM paid WHERE order_id IS NOT NULL) p ON p.order_id = l.order_id)
+SELECT order_id, (SELECT min(order_status) FROM market_orders o WHERE o.order_id = s.order_id) AS order_status,
+  order_value, paid, paid - order_value AS difference FROM sums s WHERE paid <> order_value"""
+OVERDUE_ORDERS = f"""WITH now AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS now FROM market_orders)
+SELECT order_id, order_status, (SELECT min(customer_state) FROM customers c WHERE c.customer_id = o.customer_id) AS customer_state,
+  order_delivered_carrier_date IS NOT NULL AS handed_over, {_days('order_estimated_delivery_date', 'now')} AS days_overdue,
+  coalesce((SELECT sum(price + freight_value) FROM order_items i WHERE i.order_id = o.order_id), 0) AS order_value
+FROM market_orders o, now WHERE order_delivered_customer_date IS NULL AND order_status NOT IN ('delivered', 'canceled', 'unavailable')
+  AND order_estimated_delivery_date < now"""
+SELLER_RESPONSE_BY_STATE = f"""SELECT seller_state, count(*) AS dispatches, avg(CAST(days AS DOUBLE)) AS avg_response_days, max(days) AS max_response_days
+FROM (SELECT DISTINCT order_id, seller_id FROM order_items) i
+JOIN (SELECT order_id, {_days('order_approved_at', 'order_delivered_carrier_date')} AS days FROM market_orders) o ON o.order_id = i.order_id
+JOIN sellers s ON s.seller_id = i.seller_id WHERE days IS NOT NULL GROUP BY 1"""
+BASKET_SIZE_DISTRIBUTION = """SELECT lines, products, count(*) AS orders FROM (
+  SELECT order_id, count(*) AS lines, count(DISTINCT product_id) AS products FROM order_items WHERE order_id IS NOT NULL GROUP BY 1) GROUP BY 1, 2"""
+CITY_NAMES = r"""WITH spellings AS (SELECT state, spelling, count(*) AS occurrences FROM (
+    SELECT customer_state AS state, customer_city AS spelling FROM customers UNION ALL SELECT seller_state, seller_city FROM sellers
+    UNION ALL SELECT geolocation_state, geolocation_city FROM geolocation) WHERE state IS NOT NULL AND spelling IS NOT NULL GROUP BY 1, 2),
+forms AS (SELECT *, trim(regexp_replace(lower(spelling), '\s+', ' ', 'g')) AS form FROM spellings),
+counted AS (SELECT *, strip_accents(form) AS place, sum(occurrences) OVER (PARTITION BY state, form) AS n FROM forms)
+SELECT state, spelling, occurrences, first_value(form) OVER (PARTITION BY state, place ORDER BY n DESC, form) AS city FROM counted"""
+CATEGORY_AFFINITY = f"""{_TXN},
+bought AS (SELECT DISTINCT c.customer_unique_id AS person, d.product_category_name_english AS category FROM transactions t
+  JOIN product_dimension d ON d.product_id = t.product_id JOIN customers c ON c.customer_id = t.customer_id WHERE c.customer_unique_id IS NOT NULL),
+each_one AS (SELECT category, count(*) AS n FROM bought GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS persons, x.n AS persons_a, y.n AS persons_b,
+  count(*) * CAST((SELECT count(DISTINCT person) FROM bought) AS DOUBLE) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM bought a JOIN bought b ON a.person = b.person AND a.category < b.category
+JOIN each_one x ON x.category = a.category JOIN each_one y ON y.category = b.category GROUP BY a.category, b.category, x.n, y.n"""
+REVIEW_WORDS = r"""WITH once AS (SELECT review_id, order_id, min(review_score) AS review_score, min(review_comment_title) AS title,
+    min(review_comment_message) AS message FROM order_reviews GROUP BY 1, 2),
+words AS (SELECT review_score, unnest(list_distinct(list_transform(list_concat(
+    regexp_extract_all(coalesce(title, ''), '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*'),
+    regexp_extract_all(coalesce(message, ''), '[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*')), lambda x: lower(x)))) AS word FROM once)
+SELECT word, count(*) AS reviews, avg(CAST(review_score AS DOUBLE)) AS avg_review_score,
+  avg(CAST(review_score <= 2 AS INTEGER)) AS low_score_share FROM words GROUP BY 1"""
+
+
+def _segments_until(day: str) -> str:
+    ctes = RFM_SCORES_CTE.replace("customer_mart", "purchases")
+    return f"""(WITH purchases AS (SELECT * FROM customer_mart WHERE CAST(order_purchase_timestamp AS DATE) <= {day}),
+  {ctes} SELECT customer_unique_id, segment FROM rfm_scores WHERE segment IS NOT NULL)"""
+
+
+SEGMENT_MIGRATION = f"""{_MARTS},
+last_day AS (SELECT CAST(max(order_purchase_timestamp) AS DATE) AS d FROM sales_mart)
+SELECT coalesce(a.segment, 'New') AS from_segment, b.segment AS to_segment, count(*) AS persons
+FROM {_segments_until('(SELECT d FROM last_day)')} b
+LEFT JOIN {_segments_until('(SELECT d - 90 FROM last_day)')} a ON a.customer_unique_id = b.customer_unique_id GROUP BY 1, 2"""
