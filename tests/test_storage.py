@@ -14,7 +14,7 @@ from tradelens import jobs
 from tradelens.plans import marts as mk
 from tradelens.plans import reports
 from tradelens.plans.upsert import SalesMartStore
-from tradelens.sources.schemas import RAW_SCHEMAS
+from tradelens.sources.schemas import MART_SCHEMAS, RAW_SCHEMAS
 from tradelens.sources.tables import MissingColumnError, conform, load_tables, read_table, stream_location
 from tradelens.sources.text import read_text_table, write_text_table
 from tradelens.streaming import aggregates as stream_aggs
@@ -141,7 +141,21 @@ def test_upsert_replaces_restated_orders_and_skips_reruns(spark, sf0001):
     assert store.applied() == {"one", "restated", "two"}
     assert_same_rows(rows_of_spark(store.current()), rows_of_spark(mk.sales_mart(raw)))
     reopened = SalesMartStore(spark, store.root, raw)
-    assert reopened.version() == 3
+    assert reopened.applied() == {"one", "restated", "two"} and not reopened.apply("two", *batch(half))
+
+
+def test_upsert_finishes_a_stopped_batch_first(spark, sf0001, monkeypatch):
+    raw = load_tables(spark, sf0001)
+    tables = (raw.market_orders, raw.order_items, raw.order_payments, raw.order_reviews)
+    half = lambda k: [df.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == k) for df in tables]
+    store = SalesMartStore(spark, _tmp(), raw, buckets=8)
+    store.apply("one", *half(0))
+    monkeypatch.setattr(SalesMartStore, "_finish", lambda self: None)
+    store.apply("two", *half(1))
+    monkeypatch.undo()
+    assert store.applied() == {"one"}
+    assert not store.apply("two", *half(1)) and store.applied() == {"one", "two"}
+    assert_same_rows(rows_of_spark(store.current()), rows_of_spark(mk.sales_mart(raw)))
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, sf0001):
@@ -153,9 +167,10 @@ def test_upsert_rewrites_only_touched_buckets(spark, sf0001):
     one = raw.market_orders.select("order_id").orderBy("order_id").first().order_id
     batch = [df.where(F.col("order_id") == one) for df in tables]
     batch[2] = batch[2].withColumn("payment_value", (F.col("payment_value") + 1).cast("decimal(18,2)"))
+    files = lambda: {(d, f) for d in os.listdir(f"{root}/mart") if d.startswith("bucket=") for f in os.listdir(f"{root}/mart/{d}")}
+    before = files()
     assert store.apply("one order", *batch)
-    second = [d for d in os.listdir(f"{root}/mart/v=000002") if d.startswith("bucket=")]
-    assert len(second) == 1
+    assert len({d for d, _ in before ^ files()}) == 1
     expected = mk.sales_mart(raw).withColumn(
         "payment_value", F.when(F.col("order_id") == one, (F.col("payment_value") + 1).cast("decimal(18,2)"))
         .otherwise(F.col("payment_value")))
@@ -167,9 +182,8 @@ def test_text_export_reads_back_to_the_marts(spark, sf0001):
     marts = {"sales": m.sales, "customer": m.customer, "seller": m.seller}
     root = _tmp()
     counts = {r.mart: r.rows for r in reports.export_marts_text(spark, marts, root).collect()}
-    from tradelens.sources.schemas import MART_SCHEMAS
     for name, df in marts.items():
-        back = read_text_table(spark, f"{root}/{name}", MART_SCHEMAS[name])
+        back = reports.read_text_mart(spark, f"{root}/{name}", name)
         seconds = df.select(*[F.date_trunc("second", c).cast("timestamp_ntz").alias(c)
                               if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
         assert counts[name] == df.count()
@@ -205,9 +219,72 @@ def test_malformed_timestamps_fail_without_ansi_mode(spark):
         spark.conf.set("spark.sql.ansi.enabled", old)
 
 
-def test_streams_resume_and_count_nothing_twice(spark, sf0001):
-    first = jobs.streaming_order_status_counts(spark, sf0001).collect()
-    assert sorted(jobs.streaming_order_status_counts(spark, sf0001).collect()) == sorted(first)
+@pytest.mark.parametrize("stream", [jobs.streaming_order_status_counts, jobs.streaming_monthly_sales])
+def test_streams_resume_and_count_nothing_twice(spark, sf0001, stream):
+    work = _tmp()
+    first = stream(spark, sf0001, work).collect()
+    assert sorted(stream(spark, sf0001, work).collect()) == sorted(first)
+
+
+def test_streams_count_a_rewritten_table_once(spark, sf0001, tmp_path):
+    for name in ("market_orders", "order_items"):
+        read_table(spark, sf0001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    first = jobs.streaming_order_status_counts(spark, str(tmp_path)).collect()
+    read_table(spark, sf0001, "market_orders").write.mode("overwrite").parquet(str(tmp_path / "market_orders.parquet"))
+    assert sorted(jobs.streaming_order_status_counts(spark, str(tmp_path)).collect()) == sorted(first)
+
+
+def test_two_results_of_one_mart_can_be_read(spark, sf0001):
+    one, two = jobs.seller_mart(spark, sf0001), jobs.seller_mart(spark, sf0001)
+    assert one.count() == two.count() > 0
+
+
+def test_exported_marts_keep_line_breaks_and_the_city_na(spark):
+    # The cities are made up for the test.
+    cities = ["NA", "two\r\nlines", "", ' "quoted", ', "plain"]
+    rows = [(f"o{k}", 1, dt.datetime(2018, 1, 1 + k), "p", "c", "c", "u", "card", Decimal("1.00"), 1, city, "AA", 1.5, -2.5)
+            for k, city in enumerate(cities)]
+    mart = spark.createDataFrame(rows, MART_SCHEMAS["customer"])
+    back = reports.read_text_mart(spark, write_text_table(mart, _tmp(), "customer"), "customer")
+    assert_same_rows(rows_of_spark(back), rows_of_spark(mart))
+
+
+def test_dashboard_opens_text_marts_and_writes_the_same_reports(spark, sf0001):
+    root = _tmp()
+    jobs.mart_build(spark, sf0001, f"{root}/marts").collect()
+    jobs.csv_sink(spark, sf0001, f"{root}/text").collect()
+    days = ("2018-01-01", "2018-03-31")
+    got = {r.mart: r for r in jobs.open_dashboard(spark, f"{root}/text", f"{root}/a", *days).collect()}
+    assert sorted(got.values()) == sorted(jobs.open_dashboard(spark, f"{root}/marts", f"{root}/b", *days).collect())
+    assert got["sales"].rows_in_range == jobs.filter_sales_by_date(spark, sf0001, *days).count() < got["sales"].rows
+    for report in ("kpi_report", "sales_trend_weekly", "customer_segments", "map_center"):
+        assert_same_rows(*(rows_of_spark(spark.read.parquet(f"{root}/{x}/{report}")) for x in "ab"))
+    with pytest.raises(FileNotFoundError):
+        jobs.open_dashboard(spark, {"sales": f"{root}/text/sales"}, f"{root}/c")
+    with pytest.raises(ValueError):
+        jobs.open_dashboard(spark, f"{root}/text", f"{root}/c", "2018-03-31", "2018-01-01")
+    assert not os.path.exists(f"{root}/c")
+
+
+def test_raw_import_keeps_every_row_and_rejects_wrong_values(spark, sf0001):
+    root = _tmp()
+    raw = load_tables(spark, sf0001)
+    for name, df in raw.items():
+        write_text_table(df.select(*reversed(df.columns)), root, f"{name}.csv")
+    counts = {r.table_name: r for r in jobs.raw_import(spark, root, f"{root}/tables").collect()}
+    for name, df in raw.items():
+        assert counts[name].row_count == df.count()
+    back = load_tables(spark, f"{root}/tables")
+    assert_same_rows(rows_of_spark(back.order_items), rows_of_spark(raw.order_items))
+    assert_same_rows(rows_of_spark(back.geolocation), rows_of_spark(raw.geolocation))
+    # A price and a missing column made up for the test.
+    write_text_table(raw.order_items.limit(3).withColumn("price", F.lit("12,5")), root, "order_items.csv")
+    with pytest.raises(Exception, match="malformed decimal"):
+        jobs.raw_import(spark, root, f"{root}/again")
+    write_text_table(raw.order_items.drop("price"), root, "order_items.csv")
+    with pytest.raises(MissingColumnError):
+        jobs.raw_import(spark, root, f"{root}/never")
+    assert not os.path.exists(f"{root}/never")
 
 
 def test_raw_text_exports_give_the_same_marts(spark, sf0001):

@@ -29,7 +29,7 @@ from tradelens.plans import sales as sl
 from tradelens.plans import service as sv
 from tradelens.session import dataset_tag, new_run_id, reuse, shared_path
 from tradelens.sources.tables import RawTables, is_stored, load_tables, stream_location, table_path
-from tradelens.sources.text import load_text_tables
+from tradelens.sources.text import import_tables, load_text_tables
 from tradelens.streaming import aggregates as stream_aggs
 
 DateLike = dt.date | str | None
@@ -75,27 +75,29 @@ class Marts:
     def product_sales(self, year: int) -> DataFrame:
         return mk.product_sales(self.transactions, self.dimension, year)
 
-    def reusing_sales(self, start: DateLike = None, end: DateLike = None) -> "Marts":
-        """Store the sales mart (only the rows of the date range) once, so the
-        customer and seller marts and the reports of one job read it instead
-        of recomputing its joins. The derived marts keep each sales row's
-        purchase time, so filtering here first gives them the same rows."""
-        self.__dict__["sales"] = reuse(_ranged(self.sales, start, end))
-        return self
+    def ranged(self, mart: str, start: DateLike, end: DateLike) -> DataFrame:
+        """Rows of one mart in a date range; the default bounds are those of the sales mart."""
+        return _ranged(getattr(self, mart), start, end, self.sales)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The sales mart with ``buyer`` and ``vendor``: the person and seller where the other two marts have the row."""
+        return mk.with_users(self.sales, self.centroids)
 
 
-def _ranged(df: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Rows of the range; a single given bound is checked against the data's own other one."""
+def _ranged(df: DataFrame, start: DateLike, end: DateLike, sales: DataFrame | None = None) -> DataFrame:
+    """Rows of the range; a single given bound is checked against the sales mart's own other one."""
     if (start is None) != (end is None):
-        first, last = df.agg(*[f(F.to_date("order_purchase_timestamp")) for f in (F.min, F.max)]).first()
+        dates = df if sales is None else sales
+        first, last = dates.agg(*[f(F.to_date("order_purchase_timestamp")) for f in (F.min, F.max)]).first()
         if first is not None:
             date_range_bounds(first if start is None else start, last if end is None else end)
     return filter_date_range(df, start, end)
 
 
-def _kept(spark, base_dir, mart: str) -> DataFrame:
-    """Write one mart to its place in the shared folder, replacing an earlier one, and read it back."""
-    root = _work_dir(spark, base_dir, "marts")
+def _kept(spark, base_dir, mart: str, folder: str | None) -> DataFrame:
+    """Write one mart below ``folder``, by default one of this run, and read it back."""
+    root = folder or _work_dir(spark, base_dir, "marts", new_run_id())
     getattr(Marts(spark, base_dir), mart).write.mode("overwrite").parquet(reports.mart_path(root, mart))
     return reports.read_mart(spark, root, mart)
 
@@ -128,9 +130,9 @@ def product_sales(spark, base_dir, year: int = 2018):
     return Marts(spark, base_dir).product_sales(year)
 
 
-def sales_mart(spark, base_dir):
+def sales_mart(spark, base_dir, folder: str | None = None):
     """Wide sales mart: each line of each clean order with payments, review, category, customer and seller; stored."""
-    return _kept(spark, base_dir, "sales")
+    return _kept(spark, base_dir, "sales", folder)
 
 
 def zip_centroids(spark, base_dir):
@@ -138,19 +140,19 @@ def zip_centroids(spark, base_dir):
     return Marts(spark, base_dir).centroids
 
 
-def customer_mart(spark, base_dir):
+def customer_mart(spark, base_dir, folder: str | None = None):
     """Located sales rows with the customer's place and zip centroid, duplicates kept; stored."""
-    return _kept(spark, base_dir, "customer")
+    return _kept(spark, base_dir, "customer", folder)
 
 
-def seller_mart(spark, base_dir):
+def seller_mart(spark, base_dir, folder: str | None = None):
     """Located sales rows with the seller's place, status, review and zip centroid, duplicates kept; stored."""
-    return _kept(spark, base_dir, "seller")
+    return _kept(spark, base_dir, "seller", folder)
 
 
 def filter_sales_by_date(spark, base_dir, start: DateLike = "2018-01-01", end: DateLike = "2018-06-30"):
     """Sales-mart rows purchased within an inclusive date range (default first half of 2018)."""
-    return _ranged(Marts(spark, base_dir).sales, start, end)
+    return Marts(spark, base_dir).ranged("sales", start, end)
 
 
 def missing_geo_by_city(spark, base_dir, k: int = 5):
@@ -192,52 +194,52 @@ def peak_top_categories(spark, base_dir, year: int = 2018, months=sl.PEAK_MONTHS
 
 def sales_trend_yearly(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct orders and payment totals per calendar year, empty years as zeros."""
-    return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "Y")
+    return sl.trend(Marts(spark, base_dir).ranged("sales", start, end), "Y")
 
 
 def sales_trend_quarterly(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct orders and payment totals per calendar quarter, empty quarters as zeros."""
-    return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "Q")
+    return sl.trend(Marts(spark, base_dir).ranged("sales", start, end), "Q")
 
 
 def sales_trend_monthly(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct orders and payment totals per calendar month, empty months as zeros."""
-    return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "M")
+    return sl.trend(Marts(spark, base_dir).ranged("sales", start, end), "M")
 
 
 def sales_trend_weekly(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct orders and payment totals per Monday-to-Sunday week, empty weeks as zeros."""
-    return sl.trend(_ranged(Marts(spark, base_dir).sales, start, end), "W")
+    return sl.trend(Marts(spark, base_dir).ranged("sales", start, end), "W")
 
 
 def category_sales_trend_monthly(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct orders and payment totals per month and English category."""
-    return sl.category_sales_trend_monthly(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sl.category_sales_trend_monthly(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def sales_kpis(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Total and mean payment, mart rows and rows per customer id over a date range."""
-    return sl.sales_kpis(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sl.sales_kpis(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def state_kpis(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Sales and service KPIs per customer state."""
-    return sl.state_kpis(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sl.state_kpis(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def seller_scorecard(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Per seller: rows, orders, payments, mean review score and late percentage."""
-    return sl.seller_scorecard(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sl.seller_scorecard(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def best_categories(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
     """The five English categories with the most sales-mart rows in a date range."""
-    return sl.category_ranking(_ranged(Marts(spark, base_dir).sales, start, end), k, ascending=False)
+    return sl.category_ranking(Marts(spark, base_dir).ranged("sales", start, end), k, ascending=False)
 
 
 def worst_categories(spark, base_dir, start: DateLike = None, end: DateLike = None, k: int = 5):
     """The five English categories with the fewest sales-mart rows, among those that sold."""
-    return sl.category_ranking(_ranged(Marts(spark, base_dir).sales, start, end), k, ascending=True)
+    return sl.category_ranking(Marts(spark, base_dir).ranged("sales", start, end), k, ascending=True)
 
 
 def latest_sales_preview(spark, base_dir, n: int = 5):
@@ -294,22 +296,22 @@ def delivery_performance_share(spark, base_dir):
 
 def delivery_success_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Percent of sales-mart rows in a date range whose order was delivered."""
-    return sv.delivery_success_rate(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.delivery_success_rate(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def avg_delivery_days(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Mean whole days from purchase to delivery over sales-mart rows in a date range."""
-    return sv.avg_delivery_days(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.avg_delivery_days(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def delivery_late_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Percent of sales-mart rows in a date range delivered after the estimated day."""
-    return sv.delivery_late_rate(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.delivery_late_rate(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def avg_review_score(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Mean review score over sales-mart rows in a date range."""
-    return sv.avg_review_score(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.avg_review_score(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def review_score_by_delivery_class(spark, base_dir):
@@ -321,7 +323,7 @@ def review_score_by_delivery_class(spark, base_dir):
 
 def rfm_metrics(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Recency, frequency and monetary value of every person over a date range."""
-    return cust.rfm_metrics(_ranged(Marts(spark, base_dir).customer, start, end))
+    return cust.rfm_metrics(Marts(spark, base_dir).ranged("customer", start, end))
 
 
 def rfm_scores(spark, base_dir):
@@ -336,7 +338,7 @@ def rfm_bin_counts(spark, base_dir):
 
 def customer_segments(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Every person's segment, once per city and state they ordered from, for a date range."""
-    return cust.customer_segments(_ranged(Marts(spark, base_dir).customer, start, end))
+    return cust.customer_segments(Marts(spark, base_dir).ranged("customer", start, end))
 
 
 def segment_distribution(spark, base_dir, start: DateLike = None, end: DateLike = None):
@@ -349,18 +351,22 @@ def top_city_segments(spark, base_dir, start: DateLike = None, end: DateLike = N
     return cust.top_city_segments(customer_segments(spark, base_dir, start, end), k)
 
 
+def _users(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct buyers and sellers of mart rows, stored so that the mart is computed once."""
+    pairs = reuse(rows.select("buyer", "vendor").distinct())
+    return pairs.select(F.col("buyer").alias("customer_unique_id")), pairs.select(F.col("vendor").alias("seller_id"))
+
+
 def user_counts(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Distinct buying persons and distinct selling sellers in a date range."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales(start, end)
-    return cust.user_counts(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
+    return cust.user_counts(*_users(Marts(spark, base_dir).ranged("users", start, end)))
 
 
 def user_counts_approx(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Estimated distinct persons and sellers (fixed memory, within 5% with high probability)."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales(start, end)
-    return cust.user_counts_approx(_ranged(m.customer, start, end), _ranged(m.seller, start, end))
+    return cust.user_counts_approx(*_users(Marts(spark, base_dir).ranged("users", start, end)))
 
 
 def describe_numeric(spark, base_dir):
@@ -447,18 +453,18 @@ def late_delivery_risk(spark, base_dir, cutoff: DateLike = None, model: str | No
 
 def customer_hex_density(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Located customer rows per hexagonal map cell, the cell size set by the point count."""
-    points = _ranged(Marts(spark, base_dir).customer, start, end).select("geolocation_lat", "geolocation_lng")
+    points = Marts(spark, base_dir).ranged("customer", start, end).select("geolocation_lat", "geolocation_lng")
     return geo.customer_hex_density(reuse(points))
 
 
 def seller_points(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Located seller rows per seller zip with its centroid: the map's weighted seller dots."""
-    return geo.seller_points(_ranged(Marts(spark, base_dir).seller, start, end))
+    return geo.seller_points(Marts(spark, base_dir).ranged("seller", start, end))
 
 
 def map_center(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Row-weighted mean customer coordinate and the number of points: where the map opens."""
-    return geo.map_center(_ranged(Marts(spark, base_dir).customer, start, end))
+    return geo.map_center(Marts(spark, base_dir).ranged("customer", start, end))
 
 
 # Data quality ----------------------------------------------------------------
@@ -525,53 +531,81 @@ def validate_range(start: DateLike, end: DateLike):
 
 # Stored outputs --------------------------------------------------------------
 
-def _work_dir(spark, base_dir, job: str) -> str:
-    return shared_path(spark, dataset_tag(base_dir), job)
+def _work_dir(spark, base_dir, *parts: str) -> str:
+    return shared_path(spark, dataset_tag(base_dir), *parts)
 
 
 def kpi_report(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """The dashboard's ten headline cards for a date range: metric, value and display text."""
     date_range_bounds(start, end)
-    m = Marts(spark, base_dir).reusing_sales(start, end)
-    return reports.kpi_report(m.sales, m.customer, m.seller, start, end)
+    rows = reuse(Marts(spark, base_dir).ranged("users", start, end).select(*reports.KPI_COLUMNS, "buyer", "vendor"))
+    day = "order_purchase_timestamp"
+    return reports.kpi_report(rows, rows.select(day, F.col("buyer").alias("customer_unique_id")), rows.select(day, F.col("vendor").alias("seller_id")))
 
 
-def mart_build(spark, base_dir):
-    """Build the three marts from the raw tables and store them under the shared folder."""
-    root = _work_dir(spark, base_dir, "mart_build")
+def mart_build(spark, base_dir, folder: str | None = None):
+    """Build the three marts from the raw tables and store them in ``folder``, by default under the shared one."""
+    root = folder or _work_dir(spark, base_dir, "mart_build")
     return reports.build_marts(spark, Marts(spark, base_dir).raw, root)
 
 
-def csv_sink(spark, base_dir):
-    """Export the three marts as headed text folders under the shared folder."""
-    m = Marts(spark, base_dir).reusing_sales()
-    root = _work_dir(spark, base_dir, "csv_sink")
+def csv_sink(spark, base_dir, folder: str | None = None):
+    """Export the three marts as headed text folders in ``folder``, by default under the shared one."""
+    m = Marts(spark, base_dir)
+    m.__dict__["sales"] = _kept(spark, base_dir, "sales", None)
+    root = folder or _work_dir(spark, base_dir, "csv_sink")
     return reports.export_marts_text(spark, {"sales": m.sales, "customer": m.customer, "seller": m.seller}, root)
 
 
-def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = None, marts: str | None = None):
-    """Compute and store every dashboard report for the range, from marts stored in the folder ``marts`` or built anew."""
+def dashboard_refresh(spark, base_dir, start: DateLike = None, end: DateLike = None, marts: str | None = None,
+                      folder: str | None = None):
+    """Compute and store every dashboard report for the range, from marts stored in the folder ``marts`` or built anew.
+
+    Reports go to ``folder``, by default to one under the shared folder.
+    """
     date_range_bounds(start, end)
     work = _work_dir(spark, base_dir, "dashboard_refresh")
     if marts is None:
         marts = f"{work}/marts"
         reports.build_marts(spark, Marts(spark, base_dir).raw, marts)
-    _ranged(reports.read_mart(spark, marts, "sales"), start, end)
-    return reports.refresh_dashboard(spark, marts, f"{work}/reports", start, end)
+    opened = reports.open_marts(spark, marts)
+    _ranged(opened["sales"], start, end)
+    return reports.refresh_dashboard(spark, opened, folder or f"{work}/reports", start, end)
+
+
+def open_dashboard(spark, marts, folder: str, start: DateLike = None, end: DateLike = None):
+    """Write every dashboard report to ``folder`` from marts that an earlier run stored; no raw table is read.
+
+    ``marts`` is their folder, or names the place of each (``sales``, ``customer``,
+    ``seller``), as a table or as headed text. Returns each mart's rows, those in
+    the range and their first and last dates. Marts and range are checked first.
+    """
+    date_range_bounds(start, end)
+    opened = reports.open_marts(spark, marts)
+    _ranged(opened["sales"], start, end)
+    reports.refresh_dashboard(spark, opened, folder, start, end)
+    return reports.mart_ranges(opened, start, end)
+
+
+def raw_import(spark, base_dir, folder: str):
+    """Store the nine raw text exports ``<table>.csv`` as typed tables in ``folder``, from which every job can read."""
+    return import_tables(spark, base_dir, folder)
 
 
 # Streams ---------------------------------------------------------------------
+# ``work`` holds a stream's progress: a later call with the same folder goes on
+# with files that arrived since. By default a call has one of its own.
 
-def streaming_order_status_counts(spark, base_dir):
-    """Stream order files not seen before through the live status counts and return the current counts."""
-    work = _work_dir(spark, base_dir, "streaming_order_status_counts")
+def streaming_order_status_counts(spark, base_dir, work: str | None = None):
+    """Stream the order files through the live status counts and return the current counts."""
+    work = work or _work_dir(spark, base_dir, "streaming_order_status_counts", new_run_id())
     folder, file_glob = stream_location(spark, base_dir, "market_orders")
     return stream_aggs.run_order_status_counts(spark, folder, work, file_glob)
 
 
-def streaming_monthly_sales(spark, base_dir):
-    """Stream order-line files not seen before through the live monthly sales and return the current totals."""
-    work = _work_dir(spark, base_dir, "streaming_monthly_sales")
+def streaming_monthly_sales(spark, base_dir, work: str | None = None):
+    """Stream the order-line files through the live monthly sales and return the current totals."""
+    work = work or _work_dir(spark, base_dir, "streaming_monthly_sales", new_run_id())
     orders = Marts(spark, base_dir).raw.market_orders
     folder, file_glob = stream_location(spark, base_dir, "order_items")
     return stream_aggs.run_monthly_sales(spark, folder, orders, work, file_glob)
@@ -768,12 +802,12 @@ def payment_installments_distribution(spark, base_dir):
 
 def seller_state_flows(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Sales-mart rows, orders, payments and late share per (seller state, customer state) pair."""
-    return sl.seller_state_flows(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sl.seller_state_flows(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def delivery_by_state(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Orders, mean delivery and promised days, and late share per customer state."""
-    return sv.delivery_by_state(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.delivery_by_state(Marts(spark, base_dir).ranged("sales", start, end))
 
 
 def review_answer_delay(spark, base_dir):
@@ -784,9 +818,9 @@ def review_answer_delay(spark, base_dir):
 
 def repeat_purchase_rate(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Persons per first-purchase month and the share of them who ordered again."""
-    return cust.repeat_purchase_rate(_ranged(Marts(spark, base_dir).customer, start, end))
+    return cust.repeat_purchase_rate(Marts(spark, base_dir).ranged("customer", start, end))
 
 
 def category_review_scores(spark, base_dir, start: DateLike = None, end: DateLike = None):
     """Mart rows, mean review score and low-score share per English category."""
-    return sv.category_review_scores(_ranged(Marts(spark, base_dir).sales, start, end))
+    return sv.category_review_scores(Marts(spark, base_dir).ranged("sales", start, end))

@@ -125,8 +125,8 @@ def update(spark: SparkSession, base_dir: str, folder: str, name: str = "documen
     that arrive after their document are not seen.
     """
     files = spark.read.parquet(table_path(base_dir, name))
-    if not is_stored(spark, f"{folder}/slots"):
-        files.agg((F.count(F.lit(1)) / TOGETHER + 1).cast("int").alias("slots")).write.parquet(f"{folder}/slots")
+    if not is_stored(spark, f"{folder}/slots/_SUCCESS"):
+        files.agg((F.count(F.lit(1)) / TOGETHER + 1).cast("int").alias("slots")).write.mode("overwrite").parquet(f"{folder}/slots")
     slots = spark.read.parquet(f"{folder}/slots").first()["slots"]
     place, file_glob = stream_location(spark, base_dir, name)
     source = (spark.readStream.schema(files.schema).option("maxFileAge", "36500d")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.timefn import parse_timestamp_lenient, parse_timestamp_strict, year_range
-from tradelens.operators.cleaning import drop_incomplete
+from tradelens.operators.cleaning import all_present, drop_incomplete
 from tradelens.sources.schemas import (
     CUSTOMER_MART_SCHEMA,
     ORDER_TIMESTAMPS,
@@ -177,6 +177,17 @@ def seller_mart(sales: DataFrame, centroids: DataFrame) -> DataFrame:
     return drop_incomplete(rows.select(*SELLER_MART_SCHEMA.names))
 
 
+def with_users(sales: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Sales rows with ``buyer`` and ``vendor``, null where the customer or seller mart would drop the row."""
+    located = centroids.dropna().select("geolocation_zip_code_prefix", F.lit(True).alias("located"))
+    for zip_column, name, user, needed in (("customer_zip_code_prefix", "buyer", "customer_unique_id", CUSTOMER_BASE_COLUMNS),
+                                           ("seller_zip_code_prefix", "vendor", "seller_id", SELLER_BASE_COLUMNS)):
+        lookup = located.withColumnRenamed("geolocation_zip_code_prefix", zip_column)
+        sales = sales.join(lookup, zip_column, "left").withColumn(
+            name, F.when(F.col("located") & all_present(needed), F.col(user))).drop("located")
+    return sales
+
+
 def parse_order_timestamps(orders_text: DataFrame, lenient: bool = False) -> DataFrame:
     """``order_id`` and the five order timestamps parsed from text.
 

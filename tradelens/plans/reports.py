@@ -9,6 +9,7 @@ the next one is derived from it, which also cuts the lineage of later steps.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.functions.formatting import compact_currency, fixed
-from tradelens.functions.timefn import date_range_bounds
+from tradelens.functions.timefn import date_range_bounds, in_date_range
 from tradelens.operators.cleaning import filter_date_range
 from tradelens.plans import customers as cust
 from tradelens.plans import geo
 from tradelens.plans import marts as mk
 from tradelens.plans import sales as sl
 from tradelens.plans.service import service_aggregates
+from tradelens.session import reuse
 from tradelens.sources.schemas import MART_SCHEMAS, MART_TIMESTAMPS
-from tradelens.sources.tables import RawTables, conform
+from tradelens.sources.tables import RawTables, conform, holds_text, is_stored
 from tradelens.sources.text import load_mart, read_text_table, write_text_table
 
 MART_NAMES = ("sales", "customer", "seller")
@@ -52,6 +54,42 @@ def read_mart(spark: SparkSession, root: str, mart: str) -> DataFrame:
     return conform(spark.read.parquet(mart_path(root, mart)), MART_SCHEMAS[mart], f"{mart}_mart")
 
 
+def read_text_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
+    """A mart exported by ``export_marts_text``: only unquoted empty fields are null, and text may hold line breaks.
+
+    Each part file is read by one task, as large as the task that wrote it.
+    """
+    return read_text_table(spark, path, MART_SCHEMAS[mart], multi_line=True, null_tokens=())
+
+
+def open_marts(spark: SparkSession, places: str | Mapping[str, str]) -> dict[str, DataFrame]:
+    """The three marts of an earlier run, from below one folder or each from a place of its own.
+
+    Each may be a Parquet table or headed text, which is parsed once and then kept
+    as a table. A mart that is not there, or lacks a column, is an error.
+    """
+    if isinstance(places, str):
+        as_text = not is_stored(spark, mart_path(places, "sales")) and is_stored(spark, f"{places}/sales")
+        places = {m: f"{places}/{m}" if as_text else mart_path(places, m) for m in MART_NAMES}
+    missing = [m for m in MART_NAMES if m not in places or not is_stored(spark, places[m])]
+    if missing:
+        raise FileNotFoundError(f"marts not stored: {missing}")
+    text = {m for m in MART_NAMES if holds_text(spark, places[m])}
+    marts = {m: read_text_mart(spark, places[m], m) if m in text else conform(spark.read.parquet(places[m]), MART_SCHEMAS[m], f"{m}_mart")
+             for m in MART_NAMES}
+    return {m: reuse(df) if m in text else df for m, df in marts.items()}
+
+
+def mart_ranges(marts: Mapping[str, DataFrame], start=None, end=None) -> DataFrame:
+    """Per mart: its rows, those purchased within the range, and the first and last dates of these."""
+    day = F.to_date("order_purchase_timestamp")
+    chosen = in_date_range("order_purchase_timestamp", *date_range_bounds(start, end))
+    inside = day.isNotNull() if chosen is None else chosen
+    return reduce(DataFrame.unionByName, [marts[m].agg(
+        F.lit(m).alias("mart"), F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("rows_in_range"),
+        F.min(F.when(inside, day)).alias("first_date"), F.max(F.when(inside, day)).alias("last_date")) for m in MART_NAMES])
+
+
 def _counts(spark: SparkSession, entries: list[tuple[str, DataFrame]], name_col: str, with_columns: bool):
     parts = []
     for name, df in entries:
@@ -81,8 +119,7 @@ def export_marts_text(spark: SparkSession, marts: dict[str, DataFrame], root: st
     """Write each mart as a headed text folder under ``root`` and count the records read back."""
     back = []
     for name in MART_NAMES:
-        path = write_text_table(marts[name], root, name)
-        back.append((name, read_text_table(spark, path, MART_SCHEMAS[name])))
+        back.append((name, read_text_mart(spark, write_text_table(marts[name], root, name), name)))
     return _counts(spark, back, "mart", with_columns=False)
 
 
@@ -100,6 +137,11 @@ KPI_METRICS = ("total_sales", "avg_sales", "total_orders", "orders_per_customer"
                "total_sellers")
 
 
+#: What the cards read of the sales mart.
+KPI_COLUMNS = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date", "order_status",
+               "customer_id", "payment_value", "review_score")
+
+
 def kpi_report(sales: DataFrame, customer: DataFrame, seller: DataFrame, start=None, end=None,
                symbol: str = "R$") -> DataFrame:
     """The ten headline cards for a date range: metric, value and display text.
@@ -139,12 +181,14 @@ def dashboard_reports(sales: DataFrame, customer: DataFrame, seller: DataFrame,
     c = filter_date_range(customer, start, end)
     v = filter_date_range(seller, start, end)
     segments = cust.customer_segments(c)
+    # Payments per order, from which all trends follow: one reading of the mart instead of four.
+    orders = reuse(s.groupBy("order_id", "order_purchase_timestamp").agg(F.sum("payment_value").cast("decimal(28,2)").alias("payment_value")))
     return {
         "kpi_report": kpi_report(sales, customer, seller, start, end),
-        "sales_trend_yearly": sl.trend(s, "Y"),
-        "sales_trend_quarterly": sl.trend(s, "Q"),
-        "sales_trend_monthly": sl.trend(s, "M"),
-        "sales_trend_weekly": sl.trend(s, "W"),
+        "sales_trend_yearly": sl.trend(orders, "Y"),
+        "sales_trend_quarterly": sl.trend(orders, "Q"),
+        "sales_trend_monthly": sl.trend(orders, "M"),
+        "sales_trend_weekly": sl.trend(orders, "W"),
         "best_categories": sl.category_ranking(s, 5, ascending=False),
         "worst_categories": sl.category_ranking(s, 5, ascending=True),
         "user_counts": cust.user_counts(c, v),
@@ -157,15 +201,16 @@ def dashboard_reports(sales: DataFrame, customer: DataFrame, seller: DataFrame,
     }
 
 
-def refresh_dashboard(spark: SparkSession, marts_root: str, out_root: str,
+def refresh_dashboard(spark: SparkSession, marts: str | Mapping[str, DataFrame], out_root: str,
                       start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
-    """Compute every dashboard report from the stored marts and write each under ``out_root``.
+    """Compute every dashboard report from the marts, or those stored in a folder, and write each under ``out_root``.
 
     The range is validated before anything is read or written. The customer
     segments, shared by three reports, are written first and read back.
     """
     date_range_bounds(start, end)
-    sales, customer, seller = (read_mart(spark, marts_root, m) for m in MART_NAMES)
+    marts = open_marts(spark, marts) if isinstance(marts, str) else marts
+    sales, customer, seller = (marts[m] for m in MART_NAMES)
     reports = dashboard_reports(sales, customer, seller, start, end)
     root = out_root.rstrip("/")
     reports["customer_segments"].write.mode("overwrite").parquet(f"{root}/customer_segments")

@@ -1,39 +1,33 @@
 """Keeping a stored sales mart current as batches of changed orders arrive.
 
-Every batch carries all source rows of the orders it touches. The stored mart
-is split into ``buckets`` by a hash of ``order_id``, and a batch rewrites only
-the buckets its orders fall in: for each such bucket it keeps the stored rows
-of untouched orders (an anti-join on ``order_id``), adds the batch's freshly
-computed mart rows (against the full product, customer and seller tables),
-and writes the result as version ``n`` of that bucket. Only after the version
-is committed is the batch recorded in the log, with the buckets it rewrote:
-
-* a batch already in the log is skipped, so reruns are no-ops;
-* a run that stops part way leaves at most an unrecorded version, which the
-  next run overwrites, so no batch is lost or applied twice;
-* the current mart is, for every bucket, its newest recorded version, so the
-  cost of a batch grows with the buckets it touches, not with the whole mart;
-* the customer, product and seller tables are first cut down to the ids the
-  batch names, by a broadcast semi-join, so they are scanned but not shuffled.
+Every batch carries all source rows of the orders it touches. The mart is one
+table, partitioned into ``buckets`` by a hash of ``order_id``, and a batch rewrites
+only the partitions its orders fall in: the stored rows of other orders stay (an
+anti-join on ``order_id``), and the batch's freshly computed mart rows join them.
+
+Each rewritten partition also gets a row without an order that names the batch. So
+the table itself tells which batches it has, and a batch sent twice is skipped. The
+new partitions are first written aside and then put in place by Spark's dynamic
+partition overwrite; if a run stops half way, the next one puts the rest in place
+before anything else. The customer, product and seller tables are first cut down to
+the ids that the batch names, so they are scanned but not shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tradelens.operators.joins import restrict
 from tradelens.plans.marts import sales_mart
 from tradelens.sources.schemas import RAW_SCHEMAS, SALES_MART_SCHEMA
-from tradelens.sources.tables import RawTables, conform
+from tradelens.sources.tables import RawTables, conform, is_stored
 
 DEFAULT_BUCKETS = 64
-STORED_SCHEMA = T.StructType(SALES_MART_SCHEMA.fields + [T.StructField("bucket", T.IntegerType(), True)])
+STORED_SCHEMA = T.StructType([*SALES_MART_SCHEMA.fields, T.StructField("batch_id", T.StringType()), T.StructField("bucket", T.IntegerType())])
 
 
 def order_bucket(column: str, buckets: int):
@@ -42,98 +36,72 @@ def order_bucket(column: str, buckets: int):
 
 
 class SalesMartStore:
-    """A bucketed, versioned sales mart under ``root`` with a log of applied batches."""
+    """A sales mart under ``root`` that takes batches of changed orders."""
 
     def __init__(self, spark: SparkSession, root: str, reference: RawTables, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reference = reference
         self.buckets = buckets
-        self._entries: list[tuple[int, str, int | None]] | None = None
 
-    def _log(self) -> list[tuple[int, str, int | None]]:
-        """(version, batch id, bucket rewritten) of every committed batch; small metadata.
-
-        Read from storage once per store object, then kept current by ``apply``.
-        """
-        if self._entries is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/log").select("version", "batch_id", "bucket").collect()
-                self._entries = sorted((int(r.version), r.batch_id, r.bucket) for r in rows)
-            except AnalysisException:
-                self._entries = []
-        return self._entries
+    def _rows(self, place: str) -> DataFrame:
+        """The mart or, while it is being put in place, the latest batch's partitions."""
+        path = f"{self.root}/{place}"
+        if not is_stored(self.spark, path):
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(path)
+
+    def _finish(self) -> None:
+        """Put partitions in place that are complete aside, but not yet in the mart."""
+        if not is_stored(self.spark, f"{self.root}/next/_SUCCESS"):
+            return
+        marks = lambda df: df.where("batch_id is not null").select("batch_id", "bucket")
+        following = self._rows("next")
+        missing = [r.bucket for r in marks(following).join(marks(self._rows("mart")), ["batch_id", "bucket"], "left_anti").select("bucket").distinct().collect()]
+        if missing:
+            (following.where(F.col("bucket").isin(missing)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(f"{self.root}/mart"))
 
     def applied(self) -> set[str]:
         """Ids of the batches already merged into the store."""
-        return {b for _, b, _ in self._log()}
-
-    def version(self) -> int:
-        """Latest committed version, 0 when nothing was applied yet."""
-        log = self._log()
-        return log[-1][0] if log else 0
-
-    def _current_buckets(self, only: set[int] | None = None) -> DataFrame:
-        newest: dict[int, int] = {}
-        for v, _, b in self._log():
-            if b is not None and (only is None or b in only):
-                newest[b] = max(v, newest.get(b, 0))
-        by_version: dict[int, list[int]] = {}
-        for b, v in newest.items():
-            by_version.setdefault(v, []).append(b)
-        parts = [self._version(v).where(F.col("bucket").isin(*bs)) for v, bs in sorted(by_version.items())]
-        if not parts:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return reduce(lambda a, b: a.unionByName(b), parts)
-
-    def _version(self, version: int) -> DataFrame:
-        """One stored version; declared schema, so a version whose buckets all emptied reads as empty."""
-        return self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.root}/mart/v={version:06d}")
-
-    def _spread(self, rows: DataFrame, touched: int) -> DataFrame:
-        """Shuffle so each bucket is written by a few tasks: about one file per task, not per task and bucket.
-
-        No partition count is fixed, so adaptive execution merges the shuffle's
-        small partitions and a small batch is written by few tasks.
-        """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        per_bucket = max(1, -(-tasks // max(1, touched)))
-        return rows.repartition("bucket", F.pmod(F.hash("order_id"), F.lit(per_bucket)))
+        return {r.batch_id for r in self._rows("mart").where("batch_id is not null").select("batch_id").distinct().collect()}
 
     def current(self) -> DataFrame:
-        """The stored mart: every bucket at its newest committed version."""
-        return self._current_buckets().select(*SALES_MART_SCHEMA.names)
+        """The mart as it is now; a later batch replaces the files that this reads."""
+        return self._rows("mart").where("batch_id is null").select(*SALES_MART_SCHEMA.names)
 
     def apply(self, batch_id: str, orders: DataFrame, items: DataFrame, payments: DataFrame,
               reviews: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was applied before."""
+        self._finish()
         if batch_id in self.applied():
             return False
         orders, items, payments, reviews = (
             conform(df, RAW_SCHEMAS[name], name) for df, name in
             ((orders, "market_orders"), (items, "order_items"), (payments, "order_payments"),
              (reviews, "order_reviews")))
-        touched = (orders.select("order_id").unionByName(items.select("order_id"))
-                   .unionByName(payments.select("order_id")).unionByName(reviews.select("order_id"))
-                   .where(F.col("order_id").isNotNull()).distinct()
-                   .withColumn("bucket", order_bucket("order_id", self.buckets)))
-        buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
-        nxt = self.version() + 1
-        if buckets:
-            ref = self.reference
-            tables = replace(ref, market_orders=orders, order_items=items, order_payments=payments,
-                             order_reviews=reviews,
-                             customers=restrict(ref.customers, "customer_id", orders),
-                             products=restrict(ref.products, "product_id", items),
-                             sellers=restrict(ref.sellers, "seller_id", items))
-            fresh = sales_mart(tables).withColumn("bucket", order_bucket("order_id", self.buckets))
-            kept = self._current_buckets(set(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
-            merged = kept.unionByName(fresh).select(*STORED_SCHEMA.names)
-            self._spread(merged, len(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{self.root}/mart/v={nxt:06d}")
-        log_rows = [(batch_id, b) for b in buckets] or [(batch_id, None)]
-        # One file, so that a reader sees the whole entry or none of it.
-        (self.spark.createDataFrame(log_rows, "batch_id string, bucket int").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/log/version={nxt}"))
-        self._entries = sorted(self._log() + [(nxt, b, k) for b, k in log_rows])
+        ids = orders.select("order_id").union(items.select("order_id")).union(payments.select("order_id")).union(reviews.select("order_id"))
+        touched = ids.where(F.col("order_id").isNotNull()).distinct().withColumn("bucket", order_bucket("order_id", self.buckets))
+        buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect()) or [0]
+        ref = self.reference
+        tables = replace(ref, market_orders=orders, order_items=items, order_payments=payments, order_reviews=reviews,
+                         customers=restrict(ref.customers, "customer_id", orders),
+                         products=restrict(ref.products, "product_id", items),
+                         sellers=restrict(ref.sellers, "seller_id", items))
+        fresh = sales_mart(tables).withColumn("batch_id", F.lit(None).cast("string")).withColumn("bucket", order_bucket("order_id", self.buckets))
+        kept = self._rows("mart").where(F.col("bucket").isin(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
+        marks = self.spark.createDataFrame([(batch_id, b) for b in buckets], "batch_id string, bucket int")
+        merged = kept.unionByName(fresh).unionByName(marks, allowMissingColumns=True).select(*STORED_SCHEMA.names)
+        self._spread(merged, len(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/next")
+        self._finish()
         return True
+
+    def _spread(self, rows: DataFrame, touched: int) -> DataFrame:
+        """Shuffle so each bucket is written by a few tasks: about one file per task, not per task and bucket.
+
+        No partition count is fixed, so adaptive execution merges the shuffle's
+        small partitions and a small batch is written by few tasks.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        per_bucket = max(1, -(-tasks // max(1, touched)))
+        return rows.repartition("bucket", F.pmod(F.hash("order_id"), F.lit(per_bucket)))

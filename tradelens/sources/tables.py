@@ -70,6 +70,12 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def holds_text(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a comma-separated text file or a folder of such."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*.csv")
+    return path.endswith(".csv") or bool(len(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []))
+
+
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
     """Folder to stream a stored table from, and the file's name if the table is a single file in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from tradelens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from tradelens.sources.tables import MissingColumnError, RawTables
 
 NULL_TOKENS = ("", "NA")
-#: Raw tables whose comments may hold line breaks.
-FREE_TEXT_TABLES = ("order_reviews",)
+#: Raw tables whose text may hold line breaks. The largest others have ids, codes and numbers only.
+FREE_TEXT_TABLES = ("order_reviews", "customers", "sellers", "geolocation", "products", "category_translation")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -50,7 +51,8 @@ def read_text_table(
     ``lenient_timestamps``, where malformed text becomes null. With
     ``required=False`` absent columns are skipped instead of failing.
     """
-    raw = _reader(spark, multi_line).csv(path)
+    # Spark reads empty fields as this value; one that no text has tells them from quoted empty text.
+    raw = _reader(spark, multi_line).option("nullValue", "\0").csv(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing and required:
@@ -68,7 +70,8 @@ def read_text_table(
         elif isinstance(f.dataType, T.StringType):
             parsed = text
         else:
-            parsed = text.cast(f.dataType)
+            wrong = F.raise_error(F.concat(F.lit(f"malformed {f.dataType.simpleString()} in {f.name}: "), text)).cast(f.dataType)
+            parsed = F.coalesce(text.try_cast(f.dataType), F.when(text.isNotNull(), wrong))
         cols.append(parsed.alias(f.name))
     return raw.select(*cols)
 
@@ -79,6 +82,22 @@ def load_text_tables(spark: SparkSession, base_dir: str) -> RawTables:
                                            multi_line=n in FREE_TEXT_TABLES) for n in RAW_TABLES})
 
 
+def import_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store the nine raw text exports of ``source`` as typed tables ``<target>/<name>.parquet``.
+
+    Earlier copies are replaced. All headers are checked before anything is written;
+    a value that is not of its column's type fails the run. Returns each table's
+    name, rows and null cells, counted in what was stored.
+    """
+    stored = []
+    for name, df in load_text_tables(spark, source).items():
+        df.write.mode("overwrite").parquet(os.path.join(target, f"{name}.parquet"))
+        back = spark.read.schema(df.schema).parquet(os.path.join(target, f"{name}.parquet"))
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in back.columns), F.lit(0))
+        stored.append(back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), nulls.cast("bigint").alias("null_cells")))
+    return reduce(DataFrame.unionByName, stored)
+
+
 def write_text_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as headed UTF-8 text into folder ``<root>/<name>`` and return its path.
 
@@ -104,7 +123,7 @@ def load_mart(spark: SparkSession, path: str, schema: T.StructType, timestamp_co
     not a timestamp becomes null); other columns take ``schema``'s types; rows
     come ordered by purchase time.
     """
-    df = read_text_table(spark, path, schema, lenient_timestamps=timestamp_columns, required=False)
+    df = read_text_table(spark, path, schema, multi_line=True, lenient_timestamps=timestamp_columns, required=False)
     if "order_purchase_timestamp" in df.columns:
         df = df.orderBy(F.col("order_purchase_timestamp").asc_nulls_last())
     return df

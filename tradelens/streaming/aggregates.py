@@ -1,14 +1,10 @@
 """Continuously maintained aggregates over files arriving in a folder.
 
-Both streams keep their progress in a checkpoint folder and their results
-small (one row per month or per order status). The status counts keep their
-running totals in Spark's state store and rewrite the complete result table
-each micro-batch. The monthly sales join every batch of order lines with only
-the clean orders that batch names and add the batch's totals to the previous
-ones, written per batch id. In both, a batch replayed after a failure
-rewrites the same result, and a restart resumes after the last committed
-batch, so no row is lost or counted twice. Lines that arrive late simply
-update their month, which is bounded by the calendar, not by the data.
+Spark keeps progress and running totals in a checkpoint folder. The results are
+small (one row per month or per order status) and written whole after each
+micro-batch, so a batch replayed after a failure rewrites the same result, and a
+restart resumes after the last committed batch: no row is lost or counted twice.
+Lines that arrive late simply update their month.
 """
 
 from __future__ import annotations
@@ -17,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tradelens.operators.joins import restrict
 from tradelens.plans.marts import clean_orders, complete_items
 from tradelens.sources.schemas import RAW_SCHEMAS
 
@@ -81,49 +76,14 @@ def run_order_status_counts(spark: SparkSession, folder: str, work_dir: str,
     return _run_complete(order_status_counts(stream), work_dir, STATUS_COUNTS_SCHEMA)
 
 
-def _batch_monthly_sales(lines: DataFrame, clean: DataFrame) -> DataFrame:
-    return monthly_item_sales(lines, restrict(clean, "order_id", lines))
-
-
 def run_monthly_sales(spark: SparkSession, folder: str, orders: DataFrame, work_dir: str,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every order-line file that has arrived against the clean orders; return the totals.
 
-    Each micro-batch is joined only with the clean orders it names: its
-    distinct order ids are broadcast (after a bounded count) and filter the
-    orders scan, so the large orders table is never shuffled per batch. The
-    batch's monthly totals are added to the previous totals and written as
-    the totals of that batch id; a replayed batch recomputes the same totals
-    from the same predecessor, so lines are counted exactly once. Progress
-    lives in ``<work_dir>/checkpoint``, totals in ``<work_dir>/totals``.
+    Spark keeps the totals of all months in its state, one row for each, and joins
+    every micro-batch with the orders as stored. Progress and state live in
+    ``<work_dir>/checkpoint``, the result table in ``<work_dir>/result``.
     """
-    root = work_dir.rstrip("/")
-    clean = clean_orders(orders).select("order_id", "order_purchase_timestamp")
-
-    def committed() -> list[int]:
-        try:
-            return sorted(int(r.batch) for r in spark.read.parquet(f"{root}/log").select("batch").collect())
-        except AnalysisException:
-            return []
-
-    def totals_of(batch: int | None) -> DataFrame:
-        if batch is None:
-            return spark.createDataFrame([], MONTHLY_SALES_SCHEMA)
-        return spark.read.parquet(f"{root}/totals/batch={batch}").select("year", "month", "sales", "items")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        before = [b for b in committed() if b < batch_id]
-        previous = totals_of(before[-1] if before else None)
-        added = _batch_monthly_sales(complete_items(batch), clean)
-        merged = previous.unionByName(added).groupBy("year", "month").agg(
-            F.sum("sales").cast("decimal(29,2)").alias("sales"), F.sum("items").cast("bigint").alias("items"))
-        merged.write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "b long").write.mode("overwrite").parquet(
-            f"{root}/log/batch={batch_id}")
-
     stream = read_stream(spark, folder, "order_items", file_glob, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    done = committed()
-    return totals_of(done[-1] if done else None)
+    totals = monthly_item_sales(stream, clean_orders(orders))
+    return _run_complete(totals.withColumn("sales", F.col("sales").cast("decimal(29,2)")), work_dir, MONTHLY_SALES_SCHEMA)
