@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,25 @@ SAMPLES = 2
 GAP = 0xFF
 #: Log-weight of a single byte, the fallback where no piece is one.
 BYTE_WEIGHT = -18.0
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 20
 _FILTER_BITS = 22
+#: The half of a step that names its edge.
+EDGE = (1 << 32) - 1
+
+
+def _grown(keys: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Hashes of byte strings, each made longer by a byte."""
+    keys = (keys ^ (data.astype(np.uint64) + np.uint64(1))) * np.uint64(0xBF58476D1CE4E5B9)
+    return keys ^ (keys >> np.uint64(32))
 
 
 @dataclass
 class Vocabulary:
-    """Pieces as byte strings by id, with log-weights; ``bytes_from`` is the id of the byte 0."""
+    """Pieces as byte strings by id, with log-weights; ``bytes_from`` is the id of the byte 0.
+
+    ``some`` and ``more`` tell by the first bits of a string's hash whether it may be a
+    piece, or the beginning of a longer one.
+    """
 
     pieces: list[bytes]
     ids: np.ndarray
@@ -51,8 +64,13 @@ class Vocabulary:
     bytes_from: int
 
     def __post_init__(self):
-        b = Block(0, np.frombuffer(b"".join(self.pieces), np.uint8), np.cumsum([0, *map(len, self.pieces)]))
-        keys = b.hasher()(b.offsets[:-1], b.offsets[1:])
+        data, sizes = np.frombuffer(b"".join(self.pieces), np.uint8), np.array([*map(len, self.pieces)])
+        first, keys, longer = np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.uint64), np.arange(len(sizes))
+        self.more = np.zeros(1 << _FILTER_BITS, bool)
+        for size in range(1, sizes.max(initial=0) + 1):
+            keys[longer] = _grown(keys[longer], data[first[longer] + size - 1])
+            longer = longer[sizes[longer] > size]
+            self.more[keys[longer] >> np.uint64(64 - _FILTER_BITS)] = True
         order = np.argsort(keys)
         self.keys, self.key_ids, self.key_weights = keys[order], self.ids[order], self.weights[order]
         self.some = np.zeros(1 << _FILTER_BITS, bool)
@@ -65,8 +83,9 @@ class Vocabulary:
 def load_vocabulary(model_file: str) -> Vocabulary:
     """The pieces of a SentencePiece model with byte fallback.
 
-    Models of merged pairs store an order of merges instead of probabilities;
-    the weight of a piece then follows Zipf's law for its place in that order.
+    Unigram models store the log-probability of each piece. Models of merged pairs
+    store an order of merges instead; the weight of a piece then follows Zipf's law
+    for its place in that order. A model without byte pieces is an error.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -77,7 +96,11 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     use = [k for k, n in enumerate(names) if "\u2581" not in n[1:]]
     rank = np.arange(len(plain))[use]
     pieces = [names[k].replace("\u2581", "\0").encode().replace(b"\0", bytes([GAP])) for k in use]
-    weights = -np.log(rank + 2.7) - np.log(np.log(len(plain) + 2.7))
+    scores = np.array([model.get_score(i) for i in plain])
+    merged = (scores == np.round(scores)).all()
+    weights = -np.log(rank + 2.7) - np.log(np.log(len(plain) + 2.7)) if merged else scores[use]
+    if not model.is_byte(model.piece_to_id("<0x00>")):
+        raise ValueError(f"{model_file} has no byte pieces, so it can't encode every text")
     return Vocabulary(pieces, np.array(plain)[use], weights, model.piece_to_id("<0x00>"))
 
 
@@ -89,32 +112,47 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 
 class Lattice:
-    """All matching pieces of a block of texts, and the chance of each to follow where it starts."""
+    """All matching pieces of the distinct words of a block, and the chance of each to follow where it starts.
+
+    Most words of a text occur again, so each is looked up once. ``units`` are the
+    places in the text where words begin. Every other array belongs to the distinct
+    words, one after the other; ``node`` leads from the text to these. A step of a
+    path is one number: a place in the text and, in its lower half, an edge.
+    """
 
     def __init__(self, block: Block, vocabulary: Vocabulary):
-        self.block, n = block, len(block.data)
+        n = len(block.data)
         data = np.where(block.data == 32, GAP, block.data).astype(np.uint8)
         begins = np.zeros(n + 1, bool)
         begins[block.offsets] = True
         begins[:-1] |= (data == GAP) | (data == 10)
         begins[1:] |= data == 10 if n else False
         self.units = np.flatnonzero(begins[:-1])
-        ends = np.append(self.units, n)[1:]
-        self.unit_end = np.repeat(ends, ends - self.units)
+        sizes = np.diff(np.append(self.units, n))
+        _, first, own = np.unique(block.hasher(data)(self.units, self.units + sizes), return_index=True, return_inverse=True)
+        sizes = sizes[first]
+        ends = np.cumsum(sizes)
+        self.home = (ends - sizes)[own]
+        n = int(sizes.sum())
+        data = data[np.arange(n) + np.repeat(self.units[first] - (ends - sizes), sizes)]
+        self.unit_end = np.repeat(ends, sizes)
         room = self.unit_end - np.arange(n)
-        spans, at = block.hasher(data), np.arange(n)
+        at, keys = np.arange(n), np.zeros(n, np.uint64)
         bare = np.flatnonzero(~vocabulary.alone[data])
         as_byte = np.where(data[bare] == GAP, 32, data[bare].astype(int))
         found = [(bare, np.ones(len(bare), int), vocabulary.bytes_from + as_byte, np.full(len(bare), BYTE_WEIGHT))]
         for size in range(1, vocabulary.longest + 1):
-            at = at[room[at] >= size]
+            inside = room[at] >= size
+            at, keys = at[inside], keys[inside]
             if not len(at):
                 break
-            keys = spans(at, at + size)
-            maybe = vocabulary.some[keys >> np.uint64(64 - _FILTER_BITS)]
-            keys, place = keys[maybe], at[maybe]
-            spot = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-            hit = vocabulary.keys[spot] == keys
+            keys = _grown(keys, data[at + size - 1])
+            spot = keys >> np.uint64(64 - _FILTER_BITS)
+            maybe, longer = vocabulary.some[spot], vocabulary.more[spot]
+            wanted, place = keys[maybe], at[maybe]
+            at, keys = at[longer], keys[longer]
+            spot = np.minimum(np.searchsorted(vocabulary.keys, wanted), len(vocabulary.keys) - 1)
+            hit = vocabulary.keys[spot] == wanted
             found.append((place[hit], np.full(hit.sum(), size), vocabulary.key_ids[spot[hit]], vocabulary.key_weights[spot[hit]]))
         start, size, ids, weight = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")
@@ -144,17 +182,27 @@ class Lattice:
             self.mass[nodes] = top + np.log(np.add.reduceat(np.exp(total - np.repeat(top, counts)), at))
         return self.mass
 
-    def walk(self, nodes: np.ndarray, draw) -> np.ndarray:
-        """Edges drawn from each node to the end of its word, in order of place."""
-        taken = []
+    def node(self, places: np.ndarray) -> np.ndarray:
+        """Where places of the text lie in the distinct words."""
+        unit = np.searchsorted(self.units, places, "right") - 1
+        return self.home[unit] + places - self.units[unit]
+
+    def walk(self, places: np.ndarray, draw) -> np.ndarray:
+        """Steps drawn from each place of the text to the end of its word, in order."""
+        taken, nodes = [np.zeros(0, np.int64)], self.node(places)
         while len(nodes):
-            low, high = self.sums[self.first[nodes]], self.sums[self.first[nodes + 1]]
-            edge = np.searchsorted(self.sums, low + draw(nodes) * (high - low), "right") - 1
-            edge = np.clip(edge, self.first[nodes], self.first[nodes + 1] - 1)
-            taken.append(edge)
-            nodes = self.end[edge]
-            nodes = nodes[nodes != self.unit_end[nodes - 1]]
-        return np.sort(np.concatenate(taken)) if taken else np.zeros(0, int)
+            edge, last = self.first[nodes], self.first[nodes + 1] - 1
+            low = self.sums[edge]
+            drawn, on = low + draw(places) * (self.sums[last + 1] - low), np.flatnonzero(edge < last)
+            while len(on):
+                on = on[self.sums[edge[on] + 1] <= drawn[on]]
+                edge[on] += 1
+                on = on[edge[on] < last[on]]
+            taken.append((places << 32) | edge)
+            places, nodes = places + self.end[edge] - nodes, self.end[edge]
+            open_ = nodes != self.unit_end[nodes - 1]
+            places, nodes = places[open_], nodes[open_]
+        return np.sort(np.concatenate(taken))
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -179,24 +227,24 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
     prefix = {int(r): np.zeros(0, int) for r in rows}
     starts = grid.units
     for turn in range(samples):
-        edges = grid.walk(starts, fresh(turn, 0))
-        cuts = np.searchsorted(grid.start[edges], block.offsets)
-        step = np.log(-np.log(fresh(turn, 1)(grid.start[edges])))
-        chance = grid.log_chance[edges]
+        steps = grid.walk(starts, fresh(turn, 0))
+        cuts = np.searchsorted(steps >> 32, block.offsets)
+        step = np.log(-np.log(fresh(turn, 1)(steps >> 32)))
+        chance = grid.log_chance[steps & EDGE]
         rest = np.log(np.maximum(-np.expm1(np.minimum(chance, 0)), 1e-300))
         following = []
         for r in list(prefix):
             own = slice(cuts[r], cuts[r + 1])
-            before, new = prefix.pop(r), edges[own]
+            before, new = prefix.pop(r), steps[own]
             path = np.concatenate([before, new])
-            logs = grid.log_chance[path]
+            logs = grid.log_chance[path & EDGE]
             kept[r].append((path, logs.sum()))
             mass = logs[:len(before)].sum() + np.cumsum(chance[own]) - chance[own] + rest[own]
             if len(new):
                 worth = np.logaddexp(value[r], step[own] - mass)
                 for k in np.argsort(worth, kind="stable")[:samples]:
                     if rest[own][k] > -600:
-                        open_sets[r].append((float(worth[k]), len(before) + int(k), path, (int(new[k]),)))
+                        open_sets[r].append((float(worth[k]), len(before) + int(k), path, (int(new[k]) & EDGE,)))
             if not open_sets[r]:
                 value[r] = np.inf
                 continue
@@ -206,34 +254,35 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
                 continue
             open_sets[r].remove(best)
             _, at, path, tried = best
-            node = int(grid.start[path[at]])
+            place, node = int(path[at]) >> 32, int(grid.start[path[at] & EDGE])
             ways = np.setdiff1d(np.arange(grid.first[node], grid.first[node + 1]), tried)
             odds = np.cumsum(np.exp(grid.log_chance[ways] - grid.log_chance[ways].max()))
-            u = fresh(turn, 2)(np.array([node, node]))[0]
+            u = fresh(turn, 2)(np.array([place]))[0]
             edge = int(ways[min(np.searchsorted(odds, u * odds[-1], "right"), len(ways) - 1)])
             left = np.setdiff1d(ways, [edge])
             if len(left):
-                mass = grid.log_chance[path[:at]].sum() + np.logaddexp.reduce(grid.log_chance[left])
-                step_ = np.log(-np.log(fresh(turn, 3)(np.array([node]))[0]))
+                mass = grid.log_chance[path[:at] & EDGE].sum() + np.logaddexp.reduce(grid.log_chance[left])
+                step_ = np.log(-np.log(fresh(turn, 3)(np.array([place]))[0]))
                 open_sets[r].append((float(np.logaddexp(value[r], step_ - mass)), at, path, (*tried, edge)))
-            prefix[r] = np.append(path[:at], edge)
-            end = int(grid.end[edge])
-            if end != grid.unit_end[end - 1]:
-                following.append(np.array([end]))
-            later = grid.units[np.searchsorted(grid.units, grid.unit_end[end - 1]):np.searchsorted(grid.units, block.offsets[r + 1])]
+            prefix[r] = np.append(path[:at], (place << 32) | edge)
+            end, word_end = int(grid.end[edge]), int(grid.unit_end[node])
+            if end != word_end:
+                following.append(np.array([place + end - node]))
+            later = grid.units[np.searchsorted(grid.units, place + word_end - node):np.searchsorted(grid.units, block.offsets[r + 1])]
             following.append(later)
         starts = np.concatenate(following) if following else np.zeros(0, int)
     for r in range(block.rows):
         for k, (path, log_p) in enumerate(kept[r]):
             inclusion = 1.0 if np.isinf(value[r]) else float(-np.expm1(-np.exp(np.minimum(log_p + value[r], 700.0))))
-            yield r, k + 1, grid.ids[path], float(log_p), inclusion
+            yield r, k + 1, grid.ids[path & EDGE], float(log_p), inclusion
 
 
 def sample(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
     """Distinct segmentations of every text, most preferred first.
 
-    Returns ``doc_id``, ``sample`` (from 1), ``pieces`` (ids), ``log_probability``
-    and ``inclusion`` (probability to be among the samples). A text with fewer
+    Returns ``doc_id``, ``sample`` (from 1), ``pieces`` (ids), ``log_probability``,
+    ``inclusion`` (probability to be among the samples) and ``exact``, whether the
+    pieces decode to the text. A text with fewer
     segmentations has fewer rows; a null or empty one has none. Rows that
     repeat an id and a text get the same samples. ``model_file`` is read on the
     driver and its pieces are sent to the tasks.
@@ -251,12 +300,26 @@ def sample(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFram
                 row, number, pieces, log_p, inclusion = zip(*found)
                 flat = pa.array(np.concatenate(pieces).astype(np.int32))
                 ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+                texts = batch.column(1).slice(b.first, b.rows).to_pylist()
+                exact = [decode(p.tolist(), vocabulary.value) == texts[r] for r, p in zip(row, pieces)]
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(np.array(row) + b.first)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(ends, flat),
-                     pa.array(log_p), pa.array(inclusion)], ["doc_id", "sample", "pieces", "log_probability", "inclusion"])
+                     pa.array(log_p), pa.array(inclusion), pa.array(exact)],
+                    ["doc_id", "sample", "pieces", "log_probability", "inclusion", "exact"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id bigint, sample int, pieces array<int>, log_probability double, inclusion double")
+        run, "doc_id bigint, sample int, pieces array<int>, log_probability double, inclusion double, exact boolean")
+
+
+def decoded(segmentations: DataFrame, model_file: str) -> DataFrame:
+    """``segmentations`` with ``decoded``, the text that each list of ``pieces`` stands for; null for null."""
+    vocabulary = segmentations.sparkSession.sparkContext.broadcast(load_vocabulary(model_file))
+
+    @F.pandas_udf("string")
+    def texts(pieces: pd.Series) -> pd.Series:
+        return pieces.map(lambda ids: None if ids is None else decode(ids, vocabulary.value))
+
+    return segmentations.withColumn("decoded", texts("pieces"))
 
 
 def sampled_segmentations(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
