@@ -22,8 +22,8 @@ MIN_WORDS = 8
 
 
 def _id() -> Column:
-    """A null id counts as the largest."""
-    return F.coalesce(F.col("row.doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id")
+    """The document's id; rows without one get large ones by their texts, so they are told apart."""
+    return F.coalesce(F.col("row.doc_id").cast("bigint"), F.xxhash64(F.lit(3), "row.text").bitwiseOR(2**62).bitwiseAND(2**63 - 1)).alias("id")
 
 
 def _tie() -> Column:
@@ -105,9 +105,11 @@ def _near(rows: DataFrame, first: DataFrame) -> DataFrame:
     meet = (keys.groupBy("key").agg(side(0).alias("same"), side(1).alias("longer"), side(2).alias("shorter"),
                                     F.count(F.lit(1)).alias("k")).where("k > 1"))
     partner = F.when(F.col("side") == 0, F.col("same")).when(F.col("side") == 1, F.col("shorter")).otherwise(F.col("longer"))
-    pairs = keys.join(meet, "key").select("place", partner.alias("other")).where("other < place").distinct()
-    return (pairs.join(near.select("place", F.col("w").alias("x")), "place")
-            .join(near.select(F.col("place").alias("other"), F.col("w").alias("y")), "other")
+    pairs = stored(keys.join(meet, "key").select("place", partner.alias("other")).where("other < place").distinct(), "pairs")
+    # Few lines are in a pair; only these are looked up.
+    texts = stored(near.join(pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct(), "place", "left_semi"), "paired")
+    return (pairs.join(texts.select("place", F.col("w").alias("x")), "place")
+            .join(texts.select(F.col("place").alias("other"), F.col("w").alias("y")), "other")
             .where(_one_edit(F.col("x"), F.col("y"))).select("place").distinct())
 
 
@@ -116,8 +118,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Earlier means a smaller ``doc_id``, or higher up in the same text. All
     documents stay; one whose every line is a repeat is left with an empty
-    text. Blank lines stay. A null text stays null, a null id counts as the
-    largest. Identical rows are one document stored twice and stay identical.
+    text. Blank lines stay. A null text stays null, rows without an id come last, in
+    an order that follows from their texts. Identical rows are one document stored twice and stay identical.
     Returns the columns of ``docs`` and then ``n_removed_lines``.
     """
     rows = _rows(docs)
