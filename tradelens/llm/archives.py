@@ -37,6 +37,12 @@ def _place(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the store that Spark means by it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 class _Whole:
     """A binary file that takes its name only when all of it is written."""
 
@@ -78,6 +84,7 @@ def write(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BYTES) ->
     smallest page id is a response and the others revisit it. Rows that repeat
     both id and payload are all responses. A null page is an empty payload.
     """
+    folder = qualified(pages.sparkSession, folder)
     full = pages.select(F.col("page_id").cast("bigint"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("body"))
     full = full.withColumn("digest", F.sha2("body", 256))
     first = (full.where(F.octet_length("body") >= revisit_bytes).groupBy("digest")
@@ -183,7 +190,12 @@ def normalise(paths: DataFrame) -> DataFrame:
                         at += len(member)
                 yield pa.RecordBatch.from_arrays([pa.array([new])], ["path"])
 
-    return stored(paths.repartition(F.xxhash64("path")).mapInArrow(run, "path string"), "archives")
+    return stored(_each(paths).mapInArrow(run, "path string"), "archives")
+
+
+def _each(paths: DataFrame) -> DataFrame:
+    """``paths`` dealt to about as many tasks; a number of partitions keeps Spark from merging such small ones."""
+    return paths.repartition(max(1, paths.count()), "path")
 
 
 def _page(name: str) -> int | None:
@@ -226,7 +238,7 @@ def read(paths: DataFrame) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
 
-    return paths.repartition(F.xxhash64("path")).mapInArrow(
+    return _each(paths).mapInArrow(
         run, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, url string")
 
 
