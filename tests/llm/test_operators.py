@@ -262,7 +262,9 @@ def test_segmentations_decode_to_their_text(docs, rows, empty):
     texts = dict(rows)
     out = segmentation.sample(docs, model).collect()
     assert {r.doc_id for r in out} == {i for i, t in rows if t}
-    assert all(segmentation.decode(r.pieces, vocabulary) == texts[r.doc_id] for r in out)
+    assert all(segmentation.decode(r.pieces, vocabulary) == texts[r.doc_id] and r.exact for r in out)
+    again = segmentation.decoded(segmentation.sample(docs, model).select("doc_id", "pieces"), model)
+    assert all(r.decoded == texts[r.doc_id] for r in again.collect())
     assert segmentation.sample(empty, model).count() == 0
 
 
@@ -308,3 +310,58 @@ def test_languages_weigh_all_evidence(spark):
     assert all(got[k].language == ("aa", "bb")[k % 2] for k in range(60))
     assert got[100].language == "aa" and got[101].language in ("aa", "bb") and got[102].language == "bb"
     assert {r.language for r in languages.identify(spark.createDataFrame(pages[:2], "page_id long, url string, html string"), docs.limit(0)).collect()} == {None}
+
+
+def test_lines_made_to_collide_differ(spark):
+    """Two lines of letters whose plain polynomial hashes agree modulo any power of two."""
+    signs = [bin(k).count("1") % 2 for k in range(1024)]
+    text = "\n".join("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    assert quality.judge(spark.createDataFrame([(1, text)], "doc_id long, text string"), None).first().n_dup_lines == 0
+
+
+def test_rows_without_an_id_lose_only_repeats(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) + "\nshared words of every one of these documents" for _ in range(1500)]
+    frame = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    removed = [r.n_removed_lines for r in lines.drop_repeated_lines(frame).collect()]
+    assert sorted(removed) == [0] + [1] * 1499
+    passage = " ".join(f"p{k}" for k in range(60))
+    frame = frame.limit(300).withColumn("text", F.concat("text", F.lit(passage)))
+    rows = substrings.measure_repeats(frame).collect()
+    assert all(r.doc_id is None for r in rows) and sorted(r.n_spans for r in rows) == [0] + [1] * 299
+
+
+def test_each_archive_has_a_task(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "u", f"page {k}") for k in range(240)], "page_id long, url string, html string").repartition(12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = archives.write(pages, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    n = found.count()
+    tasks = archives._each(found).select(F.spark_partition_id()).distinct().count()
+    assert n >= 8 and tasks > n / 3
+    assert sorted(r.page_id for r in archives.read(archives.normalise(found)).collect()) == list(range(240))
+
+
+def test_packing_does_not_depend_on_batches(spark, docs):
+    count = lambda: packing.pack(docs.coalesce(1), (256, 512, 1024)).select("sequence_id").distinct().count()
+    whole = count()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        assert count() == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("words, changed", [(11, 10), (39, 20)])
+def test_pairs_exactly_at_the_limit_are_linked(spark, words, changed):
+    rng = random.Random(words)
+    rows = []
+    for k in range(1000):
+        text = [f"w{rng.randrange(10**9)}" for _ in range(words)]
+        rows.append((2 * k, " ".join(text)))
+        text[changed] = "other"
+        rows.append((2 * k + 1, " ".join(text)))
+    got = by_id(neardup.group(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [k for k in range(1000) if got[2 * k + 1].component_id != 2 * k] == []

@@ -136,17 +136,18 @@ def _star(members: DataFrame) -> DataFrame:
     return shared.groupBy("node").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with the percentage of bins that agree, an estimate of the shared shingles."""
-    both = (pairs.join(classes.select(F.col("node").alias("a"), F.col("marks").alias("x")), "a")
-            .join(classes.select(F.col("node").alias("b"), F.col("marks").alias("y")), "b").select("a", "b", "x", "y"))
+def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs in which enough bins agree for the sets to be similar."""
+    side = lambda node, marks, n: classes.select(F.col("node").alias(node), F.col("marks").alias(marks), F.col("n_shingles").alias(n))
+    both = (pairs.join(side("a", "x", "n"), "a").join(side("b", "y", "k"), "b")
+            .select("a", "b", "x", "y", F.least("n", "k").alias("size")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            percent = pa.array(_agreement(batch.column(2), batch.column(3)) * 100 / BINS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), percent], ["a", "b", "percent"])
+            equal = _agreement(batch.column(2), batch.column(3)) * 100
+            yield batch.select([0, 1]).filter(pa.array(equal >= _least(percent, batch.column(4).to_numpy()) * BINS))
 
-    return both.mapInArrow(run, "a bigint, b bigint, percent double")
+    return both.mapInArrow(run, "a bigint, b bigint")
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,7 +227,7 @@ def _likely(tile: pa.Table, part: np.ndarray, percent: int) -> Iterator[tuple[in
     for k in range(n):
         small, large = np.minimum(sizes, sizes[k]), np.maximum(sizes, sizes[k])
         others = np.flatnonzero((place > place[k]) & (part != part[k]) & (100 * small >= percent * large))
-        others = others[100 * (marks[others] == marks[k]).sum(1) >= _least(percent) * BINS]
+        others = others[100 * (marks[others] == marks[k]).sum(1) >= _least(percent, small[others]) * BINS]
         if len(others):
             first = (bands[others] == bands[k]).argmax(1)
             others = others[bands[k][first] == band]
@@ -272,9 +273,13 @@ def _hidden_links(tiles: DataFrame, names: DataFrame, docs: DataFrame, percent:
     return found.groupBy("band", "i", "j").applyInArrow(lambda tile: _links_within(tile, percent), "a bigint, b bigint")
 
 
-def _least(percent: int) -> float:
-    """Percentage of equal bins below which two sets are all but certainly not similar enough."""
-    return percent - 4 * (percent * (100 - percent) / BINS) ** 0.5
+def _least(percent: int, sizes: np.ndarray) -> np.ndarray:
+    """Percentage of equal bins below which sets, the smaller of ``sizes`` shingles, are not similar enough.
+
+    Six standard deviations below the limit. A small set fills few bins of its own,
+    so its estimate is rough; below some 20 shingles no pair is ruled out.
+    """
+    return percent - 6 * (percent * (100 - percent) / np.clip(sizes, 1, BINS)) ** 0.5
 
 
 def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -288,7 +293,7 @@ def linked(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = stored(bands.join(shared, "band"), "buckets")
     names = classes.where("doc is not null").select("node", "doc", "set_id")
-    near = _estimated(_star(members), classes).where(F.col("percent") >= _least(percent)).select("a", "b")
+    near = _estimated(_star(members), classes, percent)
     joined = components(_confirmed(near.join(names.toDF("a", "a_doc", "a_set"), "a").join(names.toDF("b", "b_doc", "b_set"), "b"),
                                    docs, percent))
     hidden = _hidden_links(_tiles(members, joined, classes), names, docs, percent)

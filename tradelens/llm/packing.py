@@ -1,7 +1,7 @@
 """Packing texts into training sequences of several permitted lengths.
 
-Lengths are counted in characters, as a character-level model sees them. Each
-batch of texts is packed on its own, longest first: a piece goes where the
+Lengths are counted in characters, as a character-level model sees them. Each task
+packs its texts together, ``POOL`` characters at a time, longest first: a piece goes where the
 least room stays free (best fit). If it fits nowhere, a new sequence is opened
 in the length whose cost for each character it is likely to hold is least. When
 all pieces are placed, each sequence shrinks to the shortest permitted length
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.llm.shared import read_table
 
 CAPACITIES = (1024, 2048, 4096, 8192, 16384)
+#: Bytes of text that are packed together; what they leave free at most matters little.
+POOL = 1 << 24
 
 
 def attention_cost(capacity: int) -> float:
@@ -61,6 +63,19 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES,
     return where, offset, shrunk
 
 
+def pools(batches: Iterator[pa.RecordBatch], size: int = POOL) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in as few as hold ``size`` bytes each, whatever their number of rows was."""
+    held, bytes_ = [], 0
+    for batch in batches:
+        held.append(batch)
+        bytes_ += batch.nbytes
+        if bytes_ >= size:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, bytes_ = [], 0
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES,
          cost: Callable[[int], float] = attention_cost) -> DataFrame:
     """Place every text of ``docs`` in a sequence.
@@ -76,7 +91,7 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in pools(batches):
             texts = pc.fill_null(batch.column(1), "")
             sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
             parts = np.maximum(1, -(-sizes // largest))

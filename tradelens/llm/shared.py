@@ -29,28 +29,38 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PRIME = np.uint64(2**31 - 1)
+_BASES = (1_268_430_931, 794_511_263)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2^62 modulo the prime."""
+    for _ in range(2):
+        x = (x & _PRIME) + (x >> np.uint64(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base & (2**64 - 1), np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out, size = np.ones(max(n, 1), np.uint64), 1
+    while size < n:
+        more = min(size, n - size)
+        out[size:size + more] = _reduced(out[:more] * np.uint64(pow(base, size, int(_PRIME))))
+        size += more
+    return out
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest block seen."""
+    """Powers of the hash bases and of their inverses, grown to the longest block seen."""
 
-    up = _powers(_BASE, 1)
-    down = _powers(pow(_BASE, -1, 2**64), 1)
+    size = 0
+    known: list[tuple[np.ndarray, np.ndarray]] = []
 
     @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES + 1)
-            cls.up, cls.down = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)
-        return cls.up[:n], cls.down[:n]
+    def upto(cls, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        if cls.size < n:
+            cls.size = max(n, BLOCK_BYTES + 1)
+            cls.known = [(_powers(b, cls.size), _powers(pow(b, -1, int(_PRIME)), cls.size)) for b in _BASES]
+        return [(up[:n], down[:n]) for up, down in cls.known]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -96,13 +106,18 @@ class Block:
 
     def hasher(self, data: np.ndarray | None = None):
         """A function giving the hash of each span [start, end) of the bytes."""
-        data = self.data if data is None else data
-        up, down = _Powers.upto(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE[data] * up[:-1], out=sums[1:])
+        data = (self.data if data is None else data).astype(np.uint64) + np.uint64(1)
+        sums = []
+        for up, down in _Powers.upto(len(data) + 1):
+            # Sums stay below 2^62: of whole products in blocks of the usual size, of reduced ones in longer texts.
+            terms = data * up[:-1]
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(terms if len(data) <= 1 << 22 else _reduced(terms), out=total[1:])
+            sums.append((total, down))
 
         def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+            high, low = (_reduced(_reduced(total[ends] - total[starts]) * down[starts]) for total, down in sums)
+            return mix(mix((high << np.uint64(31)) | low) + (ends - starts).astype(np.uint64))
 
         return spans
 
@@ -136,7 +151,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = shared_path(spark, "llm", f"{name}-{new_run_id()}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -31,9 +31,9 @@ SEGMENT = 2048
 SUFFIX_BYTES = 1 << 20
 
 
-def _doc_id(doc_id: Column) -> Column:
-    """A null id counts as the largest."""
-    return F.coalesce(doc_id.cast("bigint"), F.lit(2**63 - 1))
+def _doc_id(doc_id: Column, text: Column) -> Column:
+    """The document's id; rows without one get large ones by their texts, so they are told apart."""
+    return F.coalesce(doc_id.cast("bigint"), F.xxhash64(F.lit(3), text).bitwiseOR(2**62).bitwiseAND(2**63 - 1))
 
 
 def _tie(text: Column) -> Column:
@@ -42,7 +42,7 @@ def _tie(text: Column) -> Column:
 
 
 def _texts_by_id(docs: DataFrame) -> DataFrame:
-    return docs.select(_doc_id(F.col("doc_id")).alias("id"), _tie(F.col("text")).alias("tie"), "text")
+    return docs.select(_doc_id(F.col("doc_id"), F.col("text")).alias("id"), _tie(F.col("text")).alias("tie"), "text", "doc_id")
 
 
 def segments(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -119,7 +119,7 @@ def _segment_table(docs: DataFrame, length: int) -> DataFrame:
                  pa.array(ties[row]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
                  pa.array(again), pa.array(own)], ["key", "content", "id", "tie", "start", "stop", "again", "own"])
 
-    return _texts_by_id(docs).mapInArrow(
+    return _texts_by_id(docs).drop("doc_id").mapInArrow(
         run, "key bigint, content bigint, id bigint, tie int, start int, stop int, again boolean, own boolean")
 
 
@@ -247,13 +247,12 @@ def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             cols = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, pa.int64()) for c in cols[:3]], pa.array(cols[3], pa.string())],
+                [batch.column(4), *[pa.array(c, pa.int64()) for c in cols[:3]], pa.array(cols[3], pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    spans = _texts_by_id(docs).join(_by_document(_removed(docs, length)), "id", "left").select("id", "tie", "text", "marks")
-    return spans.mapInArrow(
-        run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string").withColumn(
-        "doc_id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
+    spans = _texts_by_id(docs).join(_by_document(_removed(docs, length)), "id", "left").select(
+        "id", "tie", "text", "marks", F.col("doc_id").cast("bigint"))
+    return spans.mapInArrow(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -263,7 +262,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     null. For rows that share an id see ``measure_repeats``.
     """
     row = docs.select(F.struct("*").alias("row")).select(
-        "row", _doc_id(F.col("row.doc_id")).alias("id"), _tie(F.col("row.text")).alias("tie"))
+        "row", _doc_id(F.col("row.doc_id"), F.col("row.text")).alias("id"), _tie(F.col("row.text")).alias("tie"))
     spans = row.join(_by_document(_removed(docs, length)), "id", "left").select("id", "tie", F.col("row.text").alias("text"), "marks", "row")
     others = [c for c in docs.columns if c != "text"]
     names, at = docs.columns, docs.columns.index("text")
