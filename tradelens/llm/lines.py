@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tradelens.llm.shared import read_table, stored
 
 MIN_WORDS = 8
+#: Which half of a line another line shares.
+FIRST, LAST = 1, 2
 
 
 def _id() -> Column:
@@ -47,7 +49,8 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
     last m // 2 words agree. A line of even length may be either of the two.
     """
     w, m = F.col("w"), F.size("w")
-    half = lambda size: [F.xxhash64(F.lit(0), F.slice(w, 1, size), size), F.xxhash64(F.lit(1), F.slice(w, -size, size), size)]
+    # The last bit of a half's hash tells which half it is.
+    half = lambda size: [F.xxhash64(F.slice(w, 1, size), size).bitwiseAND(-2), F.xxhash64(F.slice(w, -size, size), size).bitwiseOR(1)]
     a, b = (m / 2).cast("int"), ((m - 1) / 2).cast("int")
     return (rows.select("id", "tie", F.posexplode(F.split("row.text", "\n")).alias("n", "line"))
             .where(F.trim(F.translate("line", "\t\r\v\f", "    ")) != "").select("id", "tie", "n", _words(F.col("line")).alias("w"))
@@ -68,17 +71,20 @@ def _variants(near: DataFrame) -> DataFrame:
     A line's hash combines the hashes of its words with their positions, so only
     equal lines share it. Without word i, the words after it move up by one:
     going from one gap to the next changes two of the hashes, and running
-    combinations give all variants. ``side`` is 0 where a replaced word leaves
+    combinations give all variants. Only words outside a shared half can be the one
+    that differs; ``ends`` tells which halves are shared. ``side`` is 0 where a replaced word leaves
     the same gap in both lines, 1 for the longer line without a word and 2 for
     the shorter as it is.
     """
     placed = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, i))
     every = lambda x: F.aggregate(x, F.lit(0).cast("bigint"), lambda s, y: s.bitwiseXOR(y))
     m = F.size("w")
-    hashed = near.select("place", m.alias("m"), placed(F.col("w")).alias("own"), placed(F.slice("w", F.lit(2), m)).alias("moved"))
+    hashed = near.select("place", "ends", m.alias("m"), placed(F.col("w")).alias("own"), placed(F.slice("w", F.lit(2), m)).alias("moved"))
     steps = F.zip_with(F.slice("own", F.lit(1), F.col("m") - 1), "moved", lambda x, y: x.bitwiseXOR(y))
-    whole = hashed.select("place", "m", every("own").alias("all"), F.concat(F.array(every("moved")), steps).alias("steps"))
-    out = whole.select("place", "m", F.posexplode(_running(F.col("steps"), F.col("m"))).alias("i", "v"))
+    whole = hashed.select("place", "ends", "m", every("own").alias("all"), F.concat(F.array(every("moved")), steps).alias("steps"))
+    out = whole.select("place", "ends", "m", F.posexplode(_running(F.col("steps"), F.col("m"))).alias("i", "v"))
+    half = F.expr("(m - 1) div 2")
+    out = out.where(((F.col("ends") != FIRST) & (F.col("i") < F.col("m") - half)) | ((F.col("ends") != LAST) & (F.col("i") >= half)))
     keys = F.array(F.struct(F.xxhash64("v", "m", "i").alias("key"), F.lit(0).alias("side")),
                    F.struct(F.xxhash64("v", F.col("m") - 1).alias("key"), F.lit(1).alias("side")))
     return out.select("place", F.inline(keys)).union(whole.select("place", F.xxhash64("all", "m"), F.lit(2)))
@@ -96,20 +102,20 @@ def _near(rows: DataFrame, first: DataFrame) -> DataFrame:
     """Places of first copies that an earlier line almost equals."""
     halves = first.where("halves is not null").select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("half")
-    wanted = (halves.join(shared, "half", "left_semi").select("place").distinct()
-              .groupBy("place.id").agg(F.collect_list("place").alias("places")))
-    near = stored(rows.join(wanted, "id").select("tie", F.split("row.text", "\n").alias("lines"), F.explode("places").alias("place"))
-                  .where("tie = place.tie").select("place", _words(F.col("lines")[F.col("place.n")]).alias("w")).distinct(), "lines")
+    last = F.col("half").bitwiseAND(1) == 1
+    ends = F.when(~F.max(last), FIRST).when(F.min(last), LAST).otherwise(FIRST + LAST).alias("ends")
+    wanted = (halves.join(shared, "half", "left_semi").groupBy("place").agg(ends)
+              .groupBy("place.id").agg(F.collect_list(F.struct("place", "ends")).alias("places")))
+    near = stored(rows.join(wanted, "id").select("tie", F.split("row.text", "\n").alias("lines"), F.inline("places"))
+                  .where("tie = place.tie").select("place", "ends", _words(F.col("lines")[F.col("place.n")]).alias("w")).distinct(), "lines")
     keys = _variants(near)
     side = lambda k: F.min(F.when(F.col("side") == k, F.col("place")))
     meet = (keys.groupBy("key").agg(side(0).alias("same"), side(1).alias("longer"), side(2).alias("shorter"),
                                     F.count(F.lit(1)).alias("k")).where("k > 1"))
     partner = F.when(F.col("side") == 0, F.col("same")).when(F.col("side") == 1, F.col("shorter")).otherwise(F.col("longer"))
-    pairs = stored(keys.join(meet, "key").select("place", partner.alias("other")).where("other < place").distinct(), "pairs")
-    # Few lines are in a pair; only these are looked up.
-    texts = stored(near.join(pairs.select(F.explode(F.array("place", "other")).alias("place")).distinct(), "place", "left_semi"), "paired")
-    return (pairs.join(texts.select("place", F.col("w").alias("x")), "place")
-            .join(texts.select(F.col("place").alias("other"), F.col("w").alias("y")), "other")
+    pairs = keys.join(meet, "key").select("place", partner.alias("other")).where("other < place").distinct()
+    return (pairs.join(near.select("place", F.col("w").alias("x")), "place")
+            .join(near.select(F.col("place").alias("other"), F.col("w").alias("y")), "other")
             .where(_one_edit(F.col("x"), F.col("y"))).select("place").distinct())
 
 
