@@ -77,7 +77,8 @@ class Vocabulary:
         self.some[keys >> np.uint64(64 - _FILTER_BITS)] = True
         self.alone = np.isin(np.arange(256), [p[0] for p in self.pieces if len(p) == 1])
         self.longest = max(map(len, self.pieces), default=1)
-        self.by_id = dict(zip(self.ids.tolist(), self.pieces)) | {self.bytes_from + k: bytes([k]) for k in range(256)}
+        spelled = zip(self.ids.tolist(), (p.replace(bytes([GAP]), b" ") for p in self.pieces))
+        self.by_id = dict(spelled) | {self.bytes_from + k: bytes([k]) for k in range(256)}
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -106,9 +107,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     """The text that a segmentation came from, exactly."""
-    low = vocabulary.bytes_from
-    return b"".join(vocabulary.by_id[i] if low <= i < low + 256 else vocabulary.by_id[i].replace(bytes([GAP]), b" ")
-                    for i in ids).decode()
+    return b"".join(map(vocabulary.by_id.__getitem__, ids)).decode()
 
 
 class Lattice:
@@ -242,7 +241,8 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
             mass = logs[:len(before)].sum() + np.cumsum(chance[own]) - chance[own] + rest[own]
             if len(new):
                 worth = np.logaddexp(value[r], step[own] - mass)
-                for k in np.argsort(worth, kind="stable")[:samples]:
+                best_first = np.argpartition(worth, samples)[:samples] if len(worth) > samples else np.arange(len(worth))
+                for k in best_first[np.argsort(worth[best_first])]:
                     if rest[own][k] > -600:
                         open_sets[r].append((float(worth[k]), len(before) + int(k), path, (int(new[k]) & EDGE,)))
             if not open_sets[r]:
