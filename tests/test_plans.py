@@ -14,7 +14,7 @@ from tradelens.operators.cleaning import filter_date_range
 from tradelens.sources.tables import load_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-NOT_PLANNED = {"Marts", "validate_range", "mart_build", "csv_sink", "dashboard_refresh", "open_dashboard", "raw_import",
+NOT_PLANNED = {"Marts", "validate_range", "mart_build", "csv_sink", "dashboard_refresh", "open_dashboard", "raw_import", "erase_persons",
                "city_names",  # no column function takes accents off; only distinct spellings reach Python
                "streaming_order_status_counts", "streaming_monthly_sales", "DataFrame", "SparkSession",
                "RawTables", "load_tables", "date_range_bounds", "dataset_tag", "new_run_id", "reuse",

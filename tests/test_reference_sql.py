@@ -109,6 +109,9 @@ CASES = {
     "category_affinity": (jobs.category_affinity, ref.CATEGORY_AFFINITY),
     "review_words": (jobs.review_words, ref.REVIEW_WORDS),
     "segment_migration": (jobs.segment_migration, ref.SEGMENT_MIGRATION),
+    "free_shipping_cost": (jobs.free_shipping_cost, ref.FREE_SHIPPING_COST_2018),
+    "freight_by_distance": (jobs.freight_by_distance, ref.FREIGHT_BY_DISTANCE),
+    "sales_completeness": (jobs.sales_completeness, ref.SALES_COMPLETENESS),
 }
 
 

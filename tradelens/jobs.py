@@ -21,7 +21,7 @@ from tradelens.operators.cleaning import drop_incomplete as complete_rows
 from tradelens.operators.cleaning import filter_date_range
 from tradelens.operators.duplicates import duplicate_members
 from tradelens.operators.topk import count_by, top_k
-from tradelens.plans import affinity, comments, geo, integrity, operations, places, risk
+from tradelens.plans import affinity, comments, erasure, geo, integrity, operations, outlook, places, risk, shipping
 from tradelens.plans import customers as cust
 from tradelens.plans import marts as mk
 from tradelens.plans import reports
@@ -102,6 +102,12 @@ def _kept(spark, base_dir, mart: str, folder: str | None) -> DataFrame:
     return reports.read_mart(spark, root, mart)
 
 
+def _recent(orders: DataFrame) -> dt.date:
+    """The day 90 days before the latest purchase."""
+    last = orders.agg(F.max(F.to_date("order_purchase_timestamp"))).first()[0]
+    return (last or dt.date.today()) - dt.timedelta(days=90)
+
+
 # Cleaning and marts ---------------------------------------------------------
 
 def clean_orders(spark, base_dir):
@@ -404,6 +410,17 @@ def category_affinity(spark, base_dir):
     return affinity.category_affinity(affinity.purchases(m.transactions, m.raw.customers, m.dimension))
 
 
+def category_recommendations(spark, base_dir, cutoff: DateLike = None, k: int = 5):
+    """Up to ``k`` categories to offer each customer next, from what people bought before ``cutoff``.
+
+    The default cutoff lies 90 days before the latest purchase.
+    """
+    m = Marts(spark, base_dir)
+    cutoff = F.lit(str(cutoff or _recent(mk.clean_orders(m.raw.market_orders)))).cast("timestamp_ntz")
+    bought = affinity.purchases(m.transactions, m.raw.customers, m.dimension)
+    return affinity.recommendations(bought.where(F.col("order_purchase_timestamp") < cutoff), k)
+
+
 def review_words(spark, base_dir):
     """Words of review comments with the reviews, mean score and share of low scores."""
     return comments.review_words(Marts(spark, base_dir).raw.order_reviews)
@@ -426,6 +443,33 @@ def basket_size_distribution(spark, base_dir):
     return operations.basket_size_distribution(Marts(spark, base_dir).raw.order_items)
 
 
+def freight_by_distance(spark, base_dir):
+    """Freight, days to delivery and late share per 100 km between seller and customer."""
+    return shipping.freight_by_distance(Marts(spark, base_dir).raw)
+
+
+def free_shipping_cost(spark, base_dir, year: int = 2018, minimums=shipping.MINIMUMS):
+    """What free shipping above each minimum purchase would have cost in a year, per category."""
+    m = Marts(spark, base_dir)
+    return shipping.free_shipping_cost(m.transactions, m.dimension, year, minimums)
+
+
+def sales_completeness(spark, base_dir, ages=outlook.AGES):
+    """How much of a month's sales the mart shows some days after its end."""
+    return outlook.sales_completeness(Marts(spark, base_dir).raw, ages)
+
+
+def sales_forecast(spark, base_dir, as_of: DateLike = "2018-06-04", weeks: int = 8):
+    """Expected weekly sales per category from the Monday ``as_of`` on, beside the actual ones where known."""
+    m = Marts(spark, base_dir)
+    return outlook.sales_forecast(m.raw, m.transactions, m.dimension, dt.date.fromisoformat(str(as_of)), weeks)
+
+
+def erase_persons(spark, folder: str, persons=None):
+    """Erase people from the tables and marts stored in ``folder``, by default whoever has the most customer records."""
+    return erasure.erase_persons(spark, folder, persons)
+
+
 def late_delivery_risk(spark, base_dir, cutoff: DateLike = None, model: str | None = None):
     """Risk of a late arrival for orders placed from ``cutoff`` on, learned from those delivered before.
 
@@ -435,10 +479,7 @@ def late_delivery_risk(spark, base_dir, cutoff: DateLike = None, model: str | No
     """
     raw = Marts(spark, base_dir).raw
     clean = mk.clean_orders(raw.market_orders)
-    if cutoff is None:
-        last = clean.agg(F.max(F.to_date("order_purchase_timestamp"))).first()[0] or dt.date.today()
-        cutoff = last - dt.timedelta(days=90)
-    cutoff = F.lit(str(cutoff)).cast("timestamp_ntz")
+    cutoff = F.lit(str(cutoff or _recent(clean))).cast("timestamp_ntz")
     past = clean.where(F.col("order_delivered_customer_date") < cutoff)
     new = clean.where(F.col("order_purchase_timestamp") >= cutoff)
     if past.isEmpty():

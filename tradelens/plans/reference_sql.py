@@ -565,3 +565,33 @@ last_day AS (SELECT CAST(max(order_purchase_timestamp) AS DATE) AS d FROM sales_
 SELECT coalesce(a.segment, 'New') AS from_segment, b.segment AS to_segment, count(*) AS persons
 FROM {_segments_until('(SELECT d FROM last_day)')} b
 LEFT JOIN {_segments_until('(SELECT d - 90 FROM last_day)')} a ON a.customer_unique_id = b.customer_unique_id GROUP BY 1, 2"""
+FREE_SHIPPING_COST_2018 = f"""{_TXN},
+baskets AS (SELECT coalesce(d.product_category_name_english, 'Unknown') AS category, t.order_id, sum(t.price) AS value, sum(t.freight_value) AS freight
+  FROM transactions t LEFT JOIN product_dimension d ON d.product_id = t.product_id WHERE year(t.order_purchase_timestamp) = 2018 GROUP BY 1, 2)
+SELECT category, CAST(m AS DECIMAL(18,2)) AS minimum, count(*) AS baskets, count(*) FILTER (value >= m) AS qualifying,
+  coalesce(sum(value) FILTER (value >= m), 0) AS qualifying_value, coalesce(sum(freight) FILTER (value >= m), 0) AS freight_cost
+FROM baskets, (SELECT unnest([50, 100, 150, 200, 300]) AS m) GROUP BY category, m"""
+FREIGHT_BY_DISTANCE = f"""{_TXN}, {CENTROIDS_CTE},
+places AS (SELECT geolocation_zip_code_prefix AS zip, radians(geolocation_lat) AS lat, radians(geolocation_lng) AS lng FROM centroids),
+lines AS (SELECT t.freight_value, {_days('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} AS days,
+    {_days('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')} AS promised,
+    12742 * asin(least(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lng - b.lng) / 2), 2)))) AS km
+  FROM transactions t JOIN (SELECT DISTINCT * FROM clean_orders) o ON o.order_id = t.order_id AND o.customer_id = t.customer_id
+  JOIN (SELECT DISTINCT customer_id, customer_zip_code_prefix AS zip FROM customers) c ON c.customer_id = t.customer_id JOIN places a ON a.zip = c.zip
+  JOIN (SELECT DISTINCT seller_id, seller_zip_code_prefix AS zip FROM sellers) s ON s.seller_id = t.seller_id JOIN places b ON b.zip = s.zip)
+SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS from_km, count(*) AS lines, avg(CAST(freight_value AS DOUBLE)) AS avg_freight,
+  avg(days) AS avg_delivery_days, 100.0 * count(*) FILTER (days > promised) / count(*) AS late_rate
+FROM lines WHERE km IS NOT NULL GROUP BY 1"""
+SALES_COMPLETENESS = f"""{_SALES},
+seen AS (SELECT m.order_id, date_trunc('month', min(m.order_purchase_timestamp)) AS month_start,
+    greatest(min(m.order_approved_at), min(m.order_delivered_carrier_date), min(m.order_delivered_customer_date),
+             (SELECT min(review_creation_date) FROM order_reviews r WHERE r.order_id = m.order_id)) AS visible
+  FROM sales_mart m GROUP BY m.order_id),
+lines AS (SELECT order_id, sum(price + freight_value) AS sales
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value FROM sales_mart) GROUP BY 1),
+aged AS (SELECT *, CAST(month_start + INTERVAL 1 MONTH AS TIMESTAMP) + to_days(CAST(age AS INTEGER)) AS moment
+  FROM seen JOIN lines USING (order_id), (SELECT unnest([0, 7, 14, 30, 60]) AS age))
+SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month, age AS age_days, count(*) AS orders,
+  count(*) FILTER (visible <= moment) AS visible_orders, sum(sales) AS sales, coalesce(sum(sales) FILTER (visible <= moment), 0) AS visible_sales,
+  CAST(coalesce(sum(sales) FILTER (visible <= moment), 0) AS DOUBLE) / nullif(CAST(sum(sales) AS DOUBLE), 0) AS visible_share
+FROM aged WHERE moment <= (SELECT max(order_purchase_timestamp) FROM market_orders) GROUP BY 1, 2, 3"""
