@@ -118,6 +118,23 @@ def as_text(cells: Column) -> Column:
         F.concat_ws(".", c["n"].cast("string"), F.lower(F.hex(c["key"])), F.lower(F.hex(c["check"]))))), ",")
 
 
+def from_text(fingerprint: Column) -> Column:
+    """The table that ``as_text`` wrote; null for null."""
+    number = lambda part: F.conv(part, 16, -10).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    cell = lambda parts: _cell(parts[0], number(parts[1]), number(parts[2]))
+    return F.transform(F.split(fingerprint, ","), lambda c: F.when(c == "", _cell(F.lit(0), zero, zero)).otherwise(_let(F.split(c, "[.]"), cell)))
+
+
+def apart(a: Column, b: Column) -> Column:
+    """Paragraph hashes that only one of two stored fingerprints has, without their texts.
+
+    Structs of ``n`` (1: only the first, -1: only the second) and ``key``; null where
+    either is null or more differ than a fingerprint can tell.
+    """
+    return peel(subtract(from_text(a), from_text(b)))
+
+
 def compare(versions: DataFrame, text: str, *others: str) -> DataFrame:
     """Fingerprints of a text column and of others, and what sets each of those apart from it.
 
