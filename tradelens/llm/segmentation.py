@@ -22,8 +22,11 @@ start, so each word's lattice is small.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -54,8 +57,8 @@ def _grown(keys: np.ndarray, data: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Pieces as byte strings by id, with log-weights; ``bytes_from`` is the id of the byte 0.
 
-    ``some`` and ``more`` tell by the first bits of a string's hash whether it may be a
-    piece, or the beginning of a longer one.
+    By the first bits of a string's hash, ``slot`` tells the first piece that it may be (-1
+    for none), and ``more`` whether it may be the beginning of a longer one.
     """
 
     pieces: list[bytes]
@@ -73,14 +76,27 @@ class Vocabulary:
             self.more[keys[longer] >> np.uint64(64 - _FILTER_BITS)] = True
         order = np.argsort(keys)
         self.keys, self.key_ids, self.key_weights = keys[order], self.ids[order], self.weights[order]
-        self.some = np.zeros(1 << _FILTER_BITS, bool)
-        self.some[keys >> np.uint64(64 - _FILTER_BITS)] = True
+        slots, begins, together = np.unique(self.keys >> np.uint64(64 - _FILTER_BITS), return_index=True, return_counts=True)
+        self.slot = np.full(1 << _FILTER_BITS, -1, np.int32)
+        self.slot[slots] = begins
+        self.together = int(together.max(initial=0))
         self.alone = np.isin(np.arange(256), [p[0] for p in self.pieces if len(p) == 1])
         self.longest = max(map(len, self.pieces), default=1)
         spelled = zip(self.ids.tolist(), (p.replace(bytes([GAP]), b" ") for p in self.pieces))
         self.by_id = dict(spelled) | {self.bytes_from + k: bytes([k]) for k in range(256)}
 
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of pieces, and the places of these pieces in ``key_ids``."""
+        spot = self.slot[keys >> np.uint64(64 - _FILTER_BITS)]
+        maybe = np.flatnonzero(spot >= 0)
+        spot, keys = spot[maybe], keys[maybe]
+        for _ in range(self.together - 1):
+            spot += (self.keys[spot] != keys) & (spot + 1 < len(self.keys))
+        hit = self.keys[spot] == keys
+        return maybe[hit], spot[hit]
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """The pieces of a SentencePiece model with byte fallback.
 
@@ -115,7 +131,7 @@ class Lattice:
 
     Most words of a text occur again, so each is looked up once. ``units`` are the
     places in the text where words begin. Every other array belongs to the distinct
-    words, one after the other; ``node`` leads from the text to these. A step of a
+    words, one after the other; ``node`` leads from each place of the text to these. A step of a
     path is one number: a place in the text and, in its lower half, an edge.
     """
 
@@ -128,10 +144,12 @@ class Lattice:
         begins[1:] |= data == 10 if n else False
         self.units = np.flatnonzero(begins[:-1])
         sizes = np.diff(np.append(self.units, n))
-        _, first, own = np.unique(block.hasher(data)(self.units, self.units + sizes), return_index=True, return_inverse=True)
+        own, words = pd.factorize(block.hasher(data)(self.units, self.units + sizes))
+        first = np.full(len(words), n)
+        np.minimum.at(first, own, np.arange(len(own)))
+        ends = np.cumsum(sizes[first])
+        self.node = np.arange(n) + np.repeat((ends - sizes[first])[own] - self.units, sizes)
         sizes = sizes[first]
-        ends = np.cumsum(sizes)
-        self.home = (ends - sizes)[own]
         n = int(sizes.sum())
         data = data[np.arange(n) + np.repeat(self.units[first] - (ends - sizes), sizes)]
         self.unit_end = np.repeat(ends, sizes)
@@ -146,49 +164,40 @@ class Lattice:
             if not len(at):
                 break
             keys = _grown(keys, data[at + size - 1])
-            spot = keys >> np.uint64(64 - _FILTER_BITS)
-            maybe, longer = vocabulary.some[spot], vocabulary.more[spot]
-            wanted, place = keys[maybe], at[maybe]
+            hit, piece = vocabulary.find(keys)
+            found.append((at[hit], np.full(len(hit), size), vocabulary.key_ids[piece], vocabulary.key_weights[piece]))
+            longer = vocabulary.more[keys >> np.uint64(64 - _FILTER_BITS)]
             at, keys = at[longer], keys[longer]
-            spot = np.minimum(np.searchsorted(vocabulary.keys, wanted), len(vocabulary.keys) - 1)
-            hit = vocabulary.keys[spot] == wanted
-            found.append((place[hit], np.full(hit.sum(), size), vocabulary.key_ids[spot[hit]], vocabulary.key_weights[spot[hit]]))
         start, size, ids, weight = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")
         self.start, self.ids, weight = start[order], ids[order], weight[order]
         self.end = self.start + size[order]
-        self.first = np.searchsorted(self.start, np.arange(n + 1))
-        self.mass = self._masses(weight, room)
-        self.log_chance = weight + self._after(self.end) - self.mass[self.start]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(self.start, minlength=n))])
+        # Words end in a common last node, from which nothing follows.
+        target = np.where(self.end == self.unit_end[self.start], n, self.end)
+        mass = self._masses(weight, target, room)
+        self.log_chance = weight + mass[target] - mass[self.start]
         self.sums = np.concatenate([[0.0], np.cumsum(np.exp(self.log_chance))])
 
-    def _after(self, end: np.ndarray) -> np.ndarray:
-        """Log-mass of all ways from a node to the end of its word."""
-        return np.where(end == self.unit_end[end - 1], 0.0, self.mass[np.minimum(end, len(self.mass) - 1)])
-
-    def _masses(self, weight: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """Log-mass from every node, from the ends of all words backwards at once."""
-        self.mass = np.zeros(len(room))
+    def _masses(self, weight: np.ndarray, target: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Log-mass of all ways from every node to the end of its word, from the ends backwards in all words at once."""
+        mass = np.zeros(len(room) + 1)
+        room = room.astype(np.min_scalar_type(room.max(initial=0)))
         by_room = np.argsort(room, kind="stable")
-        cuts = np.searchsorted(room[by_room], np.arange(1, room.max() + 2 if len(room) else 1))
+        cuts = np.cumsum(np.bincount(room))
         for a, b in zip(cuts[:-1], cuts[1:]):
             nodes = by_room[a:b]
             counts = self.first[nodes + 1] - self.first[nodes]
             at = np.cumsum(counts) - counts
             edges = np.arange(counts.sum()) + np.repeat(self.first[nodes] - at, counts)
-            total = weight[edges] + self._after(self.end[edges])
+            total = weight[edges] + mass[target[edges]]
             top = np.maximum.reduceat(total, at)
-            self.mass[nodes] = top + np.log(np.add.reduceat(np.exp(total - np.repeat(top, counts)), at))
-        return self.mass
-
-    def node(self, places: np.ndarray) -> np.ndarray:
-        """Where places of the text lie in the distinct words."""
-        unit = np.searchsorted(self.units, places, "right") - 1
-        return self.home[unit] + places - self.units[unit]
+            mass[nodes] = top + np.log(np.add.reduceat(np.exp(total - np.repeat(top, counts)), at))
+        return mass
 
     def walk(self, places: np.ndarray, draw) -> np.ndarray:
         """Steps drawn from each place of the text to the end of its word, in order."""
-        taken, nodes = [np.zeros(0, np.int64)], self.node(places)
+        taken, nodes = [np.zeros(0, np.int64)], self.node[places]
         while len(nodes):
             edge, last = self.first[nodes], self.first[nodes + 1] - 1
             low = self.sums[edge]
@@ -218,7 +227,8 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
     rows = np.flatnonzero(np.diff(block.offsets))
     row_of = np.repeat(np.arange(block.rows), np.diff(block.offsets))
     salt = seeds[row_of] + (np.arange(len(row_of)) - block.offsets[row_of]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    fresh = lambda turn, use: lambda nodes: _uniform(salt[nodes] + np.uint64(mix(np.array([turn * 4 + use], np.uint64))[0]))
+    uses = mix(np.arange(4 * samples, dtype=np.uint64)).reshape(samples, 4)
+    fresh = lambda turn, use: lambda places: _uniform(salt[places] + uses[turn, use])
     value = np.full(block.rows, np.inf)
     value[rows] = np.log(-np.log(_uniform(seeds[rows])))
     kept: list[list] = [[] for _ in range(block.rows)]
@@ -240,11 +250,11 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
             kept[r].append((path, logs.sum()))
             mass = logs[:len(before)].sum() + np.cumsum(chance[own]) - chance[own] + rest[own]
             if len(new):
-                worth = np.logaddexp(value[r], step[own] - mass)
+                worth = step[own] - mass
                 best_first = np.argpartition(worth, samples)[:samples] if len(worth) > samples else np.arange(len(worth))
-                for k in best_first[np.argsort(worth[best_first])]:
-                    if rest[own][k] > -600:
-                        open_sets[r].append((float(worth[k]), len(before) + int(k), path, (int(new[k]) & EDGE,)))
+                for k in best_first[np.argsort(worth[best_first])].tolist():
+                    if rest[cuts[r] + k] > -600:
+                        open_sets[r].append((float(np.logaddexp(value[r], worth[k])), len(before) + k, path, (int(new[k]) & EDGE,)))
             if not open_sets[r]:
                 value[r] = np.inf
                 continue
@@ -255,15 +265,14 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
             open_sets[r].remove(best)
             _, at, path, tried = best
             place, node = int(path[at]) >> 32, int(grid.start[path[at] & EDGE])
-            ways = np.setdiff1d(np.arange(grid.first[node], grid.first[node + 1]), tried)
-            odds = np.cumsum(np.exp(grid.log_chance[ways] - grid.log_chance[ways].max()))
-            u = fresh(turn, 2)(np.array([place]))[0]
-            edge = int(ways[min(np.searchsorted(odds, u * odds[-1], "right"), len(ways) - 1)])
-            left = np.setdiff1d(ways, [edge])
-            if len(left):
+            ways = [e for e in range(grid.first[node], grid.first[node + 1]) if e not in tried]
+            odds = np.exp(grid.log_chance[ways] - grid.log_chance[ways].max()).tolist()
+            pick, split = _uniform(salt[place] + uses[turn, 2:]).tolist()
+            edge = ways[min(bisect_right(list(accumulate(odds)), pick * sum(odds)), len(ways) - 1)]
+            left = [e for e in ways if e != edge]
+            if left:
                 mass = grid.log_chance[path[:at] & EDGE].sum() + np.logaddexp.reduce(grid.log_chance[left])
-                step_ = np.log(-np.log(fresh(turn, 3)(np.array([place]))[0]))
-                open_sets[r].append((float(np.logaddexp(value[r], step_ - mass)), at, path, (*tried, edge)))
+                open_sets[r].append((float(np.logaddexp(value[r], log(-log(split)) - mass)), at, path, (*tried, edge)))
             prefix[r] = np.append(path[:at], (place << 32) | edge)
             end, word_end = int(grid.end[edge]), int(grid.unit_end[node])
             if end != word_end:
