@@ -84,7 +84,7 @@ class Vocabulary:
         self.longest = max(map(len, self.pieces), default=1)
         spelled = zip(self.ids.tolist(), (p.replace(bytes([GAP]), b" ") for p in self.pieces))
         self.by_id = dict(spelled) | {self.bytes_from + k: bytes([k]) for k in range(256)}
-
+        self.spelling = pa.array([self.by_id.get(k, b"") for k in range(max(self.by_id) + 1)], pa.binary())
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are those of pieces, and the places of these pieces in ``key_ids``."""
@@ -152,12 +152,12 @@ class Lattice:
         sizes = sizes[first]
         n = int(sizes.sum())
         data = data[np.arange(n) + np.repeat(self.units[first] - (ends - sizes), sizes)]
-        self.unit_end = np.repeat(ends, sizes)
-        room = self.unit_end - np.arange(n)
-        at, keys = np.arange(n), np.zeros(n, np.uint64)
-        bare = np.flatnonzero(~vocabulary.alone[data])
+        self.unit_end = np.repeat(ends.astype(np.int32), sizes)
+        room = self.unit_end - np.arange(n, dtype=np.int32)
+        at, keys = np.arange(n, dtype=np.int32), np.zeros(n, np.uint64)
+        bare = np.flatnonzero(~vocabulary.alone[data]).astype(np.int32)
         as_byte = np.where(data[bare] == GAP, 32, data[bare].astype(int))
-        found = [(bare, np.ones(len(bare), int), vocabulary.bytes_from + as_byte, np.full(len(bare), BYTE_WEIGHT))]
+        found = [(bare, np.ones(len(bare), np.int32), vocabulary.bytes_from + as_byte, np.full(len(bare), BYTE_WEIGHT))]
         for size in range(1, vocabulary.longest + 1):
             inside = room[at] >= size
             at, keys = at[inside], keys[inside]
@@ -165,10 +165,11 @@ class Lattice:
                 break
             keys = _grown(keys, data[at + size - 1])
             hit, piece = vocabulary.find(keys)
-            found.append((at[hit], np.full(len(hit), size), vocabulary.key_ids[piece], vocabulary.key_weights[piece]))
+            found.append((at[hit], np.full(len(hit), size, np.int32), vocabulary.key_ids[piece], vocabulary.key_weights[piece]))
             longer = vocabulary.more[keys >> np.uint64(64 - _FILTER_BITS)]
             at, keys = at[longer], keys[longer]
-        start, size, ids, weight = (np.concatenate(x) for x in zip(*found))
+        # The longest pieces, which are the likeliest, come first at each node.
+        start, size, ids, weight = (np.concatenate(x) for x in zip(*reversed(found)))
         order = np.argsort(start, kind="stable")
         self.start, self.ids, weight = start[order], ids[order], weight[order]
         self.end = self.start + size[order]
@@ -251,7 +252,8 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, sample
             mass = logs[:len(before)].sum() + np.cumsum(chance[own]) - chance[own] + rest[own]
             if len(new):
                 worth = step[own] - mass
-                best_first = np.argpartition(worth, samples)[:samples] if len(worth) > samples else np.arange(len(worth))
+                most = samples - turn
+                best_first = np.argpartition(worth, most)[:most] if len(worth) > most else np.arange(len(worth))
                 for k in best_first[np.argsort(worth[best_first])].tolist():
                     if rest[cuts[r] + k] > -600:
                         open_sets[r].append((float(np.logaddexp(value[r], worth[k])), len(before) + k, path, (int(new[k]) & EDGE,)))
@@ -307,12 +309,14 @@ def sample(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFram
                 if not found:
                     continue
                 row, number, pieces, log_p, inclusion = zip(*found)
-                flat = pa.array(np.concatenate(pieces).astype(np.int32))
+                flat = np.concatenate(pieces).astype(np.int32)
                 ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
-                texts = batch.column(1).slice(b.first, b.rows).to_pylist()
-                exact = [decode(p.tolist(), vocabulary.value) == texts[r] for r, p in zip(row, pieces)]
+                _, places, spelled = vocabulary.value.spelling.take(pa.array(flat)).buffers()
+                cuts, text = np.frombuffer(places, np.int32)[ends].tolist(), b.data.tobytes()
+                exact = [spelled[i:j].to_pybytes() == text[b.offsets[r]:b.offsets[r + 1]]
+                         for r, i, j in zip(row, cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(np.array(row) + b.first)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(ends, flat),
+                    [ids.take(pa.array(np.array(row) + b.first)), pa.array(number, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(flat)),
                      pa.array(log_p), pa.array(inclusion), pa.array(exact)],
                     ["doc_id", "sample", "pieces", "log_probability", "inclusion", "exact"])
 
