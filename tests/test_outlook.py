@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import customer, item, order, payment, product, review, tables
 from tests.conftest import rows_of_spark
+from tests.test_plans import plan_text
 from tradelens import jobs
 from tradelens.plans import affinity, erasure, marts, outlook
 from tradelens.plans.reports import MART_NAMES, mart_path
@@ -122,6 +124,39 @@ def test_erased_people_are_gone(spark, shop, tmp_path):
     assert {r.customer_unique_id for r in load_tables(spark, shop).customers.collect()} == {"bob", "cid", None}
 
 
+def test_erasing_writes_each_row_once_and_shuffles_no_table(spark, shop, monkeypatch):
+    written, whole = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if not path.endswith(("erased_records", "erased_orders")):
+            written.append((self._df.count(), plan_text(self._df)))
+        return whole(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    counts = _counts(jobs.erase_persons(spark, shop, ["ann"]))
+    assert sum(rows for rows, _ in written) == sum(after for _, gone, after in counts.values() if gone)
+    assert not any("hashpartitioning" in plan for _, plan in written)
+
+
+def test_an_erasure_stopped_between_two_files_is_completed(spark, shop, monkeypatch):
+    path = table_path(shop, "order_items")
+    spark.read.parquet(path).repartition(3).write.parquet(f"{shop}/spread")
+    spark.read.parquet(f"{shop}/spread").write.mode("overwrite").parquet(path)
+    whole, moved = erasure._Erasure._rename, []
+
+    def stopping(self, source, target):
+        if ".moving/" in source:
+            moved.append(source)
+            if len(moved) == 2:
+                raise InterruptedError
+        whole(self, source, target)
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(erasure._Erasure, "_rename", stopping)
+        jobs.erase_persons(spark, shop, ["ann"])
+    counts = _counts(jobs.erase_persons(spark, shop, ["ann"]))
+    assert counts["order_items"] == (2, 0, 2) and counts["order_payments"] == (3, 2, 1)
+    _assert_marts_fit(spark, shop)
+
+
 @pytest.mark.parametrize("stop_at", ["order_payments", "sales_mart", "market_orders", "customers"])
 @pytest.mark.parametrize("half_written", [True, False])
 def test_a_stopped_erasure_is_completed(spark, shop, monkeypatch, stop_at, half_written):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.formatting import compact_currency, fixed
 from tradelens.functions.timefn import date_range_bounds, in_date_range
 from tradelens.operators.cleaning import filter_date_range
+from tradelens.operators.joins import lookup
 from tradelens.plans import customers as cust
 from tradelens.plans import geo
 from tradelens.plans import marts as mk
@@ -36,10 +37,15 @@ MART_NAMES = ("sales", "customer", "seller")
 PARALLEL_WRITES = 4
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Replace a stored output. Marts are mostly hexadecimal ids, which zstd halves and Spark's default can't shorten."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def _write_all(outputs: dict[str, DataFrame], path_of) -> None:
     def write(item):
         name, df = item
-        df.write.mode("overwrite").parquet(path_of(name))
+        _write(df, path_of(name))
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         list(pool.map(write, outputs.items()))
@@ -106,9 +112,9 @@ def build_marts(spark: SparkSession, tables: RawTables, root: str) -> DataFrame:
     Returns one row per mart with the rows and columns written, counted from
     the stored tables.
     """
-    mk.sales_mart(tables).write.mode("overwrite").parquet(mart_path(root, "sales"))
+    _write(mk.sales_mart(tables), mart_path(root, "sales"))
     sales = read_mart(spark, root, "sales")
-    centroids = mk.zip_centroids(tables.geolocation)
+    centroids = lookup(mk.zip_centroids(tables.geolocation))
     _write_all({"customer": mk.customer_mart(sales, centroids), "seller": mk.seller_mart(sales, centroids)},
                lambda m: mart_path(root, m))
     stored = [(m, read_mart(spark, root, m)) for m in MART_NAMES]
