@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import item, order, payment, review, tables
+from tests.test_plans import plan_text
 from tradelens import jobs
 from tradelens.plans import affinity, comments, customers, marts, places, risk
 from tradelens.sources.tables import load_tables
@@ -27,6 +28,11 @@ def test_risk_ranks_late_orders_first(spark, sf001, tmp_path):
     assert len(PipelineModel.load(str(tmp_path / "model")).stages) == 3
 
 
+def test_risk_inputs_are_made_once(spark, sf0001, tmp_path):
+    plan = plan_text(jobs.late_delivery_risk(spark, sf0001, model=str(tmp_path / "model")))
+    assert "ExistingRDD" in plan and "Scan parquet" not in plan
+
+
 def test_risk_knows_nothing_from_after_the_purchase(spark, sf0001):
     raw = load_tables(spark, sf0001)
     clean = marts.clean_orders(raw.market_orders)

@@ -480,14 +480,16 @@ def late_delivery_risk(spark, base_dir, cutoff: DateLike = None, model: str | No
     raw = Marts(spark, base_dir).raw
     clean = mk.clean_orders(raw.market_orders)
     cutoff = F.lit(str(cutoff or _recent(clean))).cast("timestamp_ntz")
-    past = clean.where(F.col("order_delivered_customer_date") < cutoff)
-    new = clean.where(F.col("order_purchase_timestamp") >= cutoff)
-    if past.isEmpty():
-        return risk.late(new).select("order_id", F.lit(0.5).alias("late_risk"), "late")
+    past, new = F.col("order_delivered_customer_date") < cutoff, F.col("order_purchase_timestamp") >= cutoff
+    if clean.where(past).isEmpty():
+        return risk.late(clean.where(new)).select("order_id", F.lit(0.5).alias("late_risk"), "late")
     model = model or shared_path(spark, dataset_tag(base_dir), "late_delivery_risk", new_run_id())
-    risk.fit(risk.facts(past, raw), risk.late(past)).write().overwrite().save(model)
-    scores = risk.score(PipelineModel.load(model), risk.facts(new, raw))
-    return scores.join(risk.late(new), "order_id")
+    # Training reads its rows several times, so those of both groups are made once and stored.
+    orders = clean.withColumn("past", F.explode(F.array_compact(F.array(F.when(past, True), F.when(new, False)))))
+    rows = risk.facts(orders, raw, "past").join(risk.late(orders, "past"), ["order_id", "past"])
+    rows = reuse(rows.select("order_id", "past", "late", *risk.NUMBERS, "month", "weekday"))
+    risk.fit(rows.where("past")).write().overwrite().save(model)
+    return risk.score(PipelineModel.load(model), rows.where("not past"), "late")
 
 
 # Map -------------------------------------------------------------------------

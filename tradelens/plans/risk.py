@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.timefn import whole_days
+from tradelens.operators.joins import lookup
 from tradelens.plans.marts import zip_centroids
 from tradelens.sources.tables import RawTables
 
@@ -29,19 +30,20 @@ def distance_km(a_lat, a_lng, b_lat, b_lng):
     return 2 * 6371 * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def facts(orders: DataFrame, t: RawTables) -> DataFrame:
-    """Model inputs of ``orders``, of which only ``KNOWN_AT_PURCHASE`` is read."""
-    centroids = zip_centroids(t.geolocation)
+def facts(orders: DataFrame, t: RawTables, *parts: str) -> DataFrame:
+    """Model inputs of ``orders``, of which only ``KNOWN_AT_PURCHASE`` is read; columns ``parts`` keep groups of orders apart."""
+    centroids = lookup(zip_centroids(t.geolocation))
     place = lambda df, side: df.join(centroids.toDF(f"{side}_zip_code_prefix", f"{side}_lat", f"{side}_lng"), f"{side}_zip_code_prefix", "left")
     customers = place(t.customers, "customer").select("customer_id", "customer_state", "customer_lat", "customer_lng")
-    sellers = place(t.sellers, "seller").select("seller_id", "seller_state", "seller_lat", "seller_lng")
-    lines = (t.order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-             .join(t.products.select("product_id", "product_weight_g"), "product_id", "left").join(sellers, "seller_id", "left"))
+    # Places come after the sellers: Spark takes a joined table for much larger than either, and would shuffle the lines for it.
+    lines = place(t.order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
+                  .join(t.products.select("product_id", "product_weight_g"), "product_id", "left")
+                  .join(t.sellers.select("seller_id", "seller_zip_code_prefix", "seller_state"), "seller_id", "left"), "seller")
     km = distance_km(*map(F.col, ("customer_lat", "customer_lng", "seller_lat", "seller_lng")))
     log = lambda c: F.log1p(F.greatest(F.coalesce(c.cast("double"), F.lit(0.0)), F.lit(0.0)))
     promised = whole_days("order_purchase_timestamp", "order_estimated_delivery_date")
-    return (orders.select(*KNOWN_AT_PURCHASE).join(customers, "customer_id", "left").join(lines, "order_id", "left")
-            .groupBy("order_id", "order_purchase_timestamp", "order_estimated_delivery_date").agg(
+    return (orders.select(*KNOWN_AT_PURCHASE, *parts).join(customers, "customer_id", "left").join(lines, "order_id", "left")
+            .groupBy("order_id", "order_purchase_timestamp", "order_estimated_delivery_date", *parts).agg(
                 F.count("product_id").cast("double").alias("lines"), log(F.sum("price")).alias("value"),
                 log(F.sum("freight_value")).alias("freight"), log(F.sum("product_weight_g")).alias("weight"),
                 log(F.max(km)).alias("distance"), F.max(km).isNull().cast("double").alias("no_distance"),
@@ -51,21 +53,21 @@ def facts(orders: DataFrame, t: RawTables) -> DataFrame:
                     F.weekday("order_purchase_timestamp").cast("double").alias("weekday")))
 
 
-def late(orders: DataFrame) -> DataFrame:
+def late(orders: DataFrame, *parts: str) -> DataFrame:
     """Delivered orders with whether they came after the promised day."""
     took = lambda c: whole_days("order_purchase_timestamp", c)
-    return orders.select("order_id", (took("order_delivered_customer_date") > took("order_estimated_delivery_date")).alias("late"))
+    return orders.select("order_id", *parts, (took("order_delivered_customer_date") > took("order_estimated_delivery_date")).alias("late"))
 
 
-def fit(known: DataFrame, outcome: DataFrame) -> PipelineModel:
-    """Learn the risk from the ``facts`` of past orders and whether each was ``late``."""
-    rows = known.join(outcome, "order_id").withColumn("label", F.col("late").cast("double"))
+def fit(known: DataFrame, outcome: DataFrame | None = None) -> PipelineModel:
+    """Learn the risk from the ``facts`` of past orders and whether each was ``late``, unless they have that column already."""
+    rows = (known if outcome is None else known.join(outcome, "order_id")).withColumn("label", F.col("late").cast("double"))
     coded = OneHotEncoder(inputCols=["month", "weekday"], outputCols=["months", "weekdays"], handleInvalid="keep")
     joined = VectorAssembler(inputCols=[*NUMBERS, "months", "weekdays"], outputCol="features")
     model = LogisticRegression(regParam=1e-4, maxIter=50, probabilityCol="risks")
     return Pipeline(stages=[coded, joined, model]).fit(rows)
 
 
-def score(model: PipelineModel, known: DataFrame) -> DataFrame:
-    """``order_id`` and ``late_risk``, from 0 to 1, of orders by their ``facts``."""
-    return model.transform(known).select("order_id", vector_to_array("risks")[1].alias("late_risk"))
+def score(model: PipelineModel, known: DataFrame, *kept: str) -> DataFrame:
+    """``order_id`` and ``late_risk``, from 0 to 1, of orders by their ``facts``, and the columns ``kept``."""
+    return model.transform(known).select("order_id", vector_to_array("risks")[1].alias("late_risk"), *kept)
