@@ -2,8 +2,10 @@
 
 Every batch carries all source rows of the orders it touches. The mart is one
 table, partitioned into ``buckets`` by a hash of ``order_id``, and a batch rewrites
-only the partitions its orders fall in: the stored rows of other orders stay (an
-anti-join on ``order_id``), and the batch's freshly computed mart rows join them.
+only the partitions its orders fall in: the stored rows of other orders stay, and the
+batch's freshly computed mart rows join them. Stored rows, new rows and the ids of the
+touched orders are shuffled once, to where their partition is written, and the old rows
+of touched orders are dropped there.
 
 Each rewritten partition also gets a row without an order that names the batch. So
 the table itself tells which batches it has, and a batch sent twice is skipped. The
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,7 +61,7 @@ class SalesMartStore:
         following = self._rows("next")
         missing = [r.bucket for r in marks(following).join(marks(self._rows("mart")), ["batch_id", "bucket"], "left_anti").select("bucket").distinct().collect()]
         if missing:
-            (following.where(F.col("bucket").isin(missing)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (following.where(F.col("bucket").isin(missing)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
              .partitionBy("bucket").parquet(f"{self.root}/mart"))
 
     def applied(self) -> set[str]:
@@ -81,7 +83,7 @@ class SalesMartStore:
             ((orders, "market_orders"), (items, "order_items"), (payments, "order_payments"),
              (reviews, "order_reviews")))
         ids = orders.select("order_id").union(items.select("order_id")).union(payments.select("order_id")).union(reviews.select("order_id"))
-        touched = ids.where(F.col("order_id").isNotNull()).distinct().withColumn("bucket", order_bucket("order_id", self.buckets))
+        touched = ids.where(F.col("order_id").isNotNull()).withColumn("bucket", order_bucket("order_id", self.buckets))
         buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect()) or [0]
         ref = self.reference
         tables = replace(ref, market_orders=orders, order_items=items, order_payments=payments, order_reviews=reviews,
@@ -89,10 +91,15 @@ class SalesMartStore:
                          products=restrict(ref.products, "product_id", items),
                          sellers=restrict(ref.sellers, "seller_id", items))
         fresh = sales_mart(tables).withColumn("batch_id", F.lit(None).cast("string")).withColumn("bucket", order_bucket("order_id", self.buckets))
-        kept = self._rows("mart").where(F.col("bucket").isin(buckets)).join(touched.select("order_id"), "order_id", "left_anti")
         marks = self.spark.createDataFrame([(batch_id, b) for b in buckets], "batch_id string, bucket int")
-        merged = kept.unionByName(fresh).unionByName(marks, allowMissingColumns=True).select(*STORED_SCHEMA.names)
-        self._spread(merged, len(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/next")
+        stored = self._rows("mart").where(F.col("bucket").isin(buckets)).unionByName(marks, allowMissingColumns=True)
+        source = lambda df, name: df.withColumn("source", F.lit(name))
+        merged = self._spread(source(stored, "stored").unionByName(source(fresh, "batch"))
+                              .unionByName(source(touched, "touched"), allowMissingColumns=True), len(buckets))
+        replaced = F.max(F.col("source") == "touched").over(Window.partitionBy("bucket", "slot", "order_id"))
+        merged = merged.withColumn("replaced", replaced).where("source = 'batch' or source = 'stored' and not replaced")
+        (merged.select(*STORED_SCHEMA.names).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy("bucket").parquet(f"{self.root}/next"))
         self._finish()
         return True
 
@@ -104,4 +111,4 @@ class SalesMartStore:
         """
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         per_bucket = max(1, -(-tasks // max(1, touched)))
-        return rows.repartition("bucket", F.pmod(F.hash("order_id"), F.lit(per_bucket)))
+        return rows.withColumn("slot", F.pmod(F.hash("order_id"), F.lit(per_bucket))).repartition("bucket", "slot")
