@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import assert_same_rows, rows_of_spark
 from tradelens import jobs
+from tradelens.operators.trend import PERIODS, daily_totals, sales_trend, trend_of_days
 from tradelens.plans import marts as mk
 from tradelens.plans import reports
 from tradelens.plans.upsert import SalesMartStore
@@ -300,3 +301,28 @@ def test_dashboard_reads_stored_marts(spark, sf0001):
     reports.build_marts(spark, load_tables(spark, sf0001), root)
     got = jobs.dashboard_refresh(spark, "/nonexistent", "2018-01-01", "2018-03-31", marts=root)
     assert {r.report: r.rows for r in got.collect()}["kpi_report"] == 10
+
+
+def test_trends_of_days_count_an_order_once_per_period(spark):
+    # Made-up rows: order a was bought on three days of two months, one row has no order and one no time.
+    day = lambda month, d: dt.datetime(2018, month, d, 12)
+    rows = [("a", day(1, 30), Decimal("1.00")), ("a", day(1, 31), Decimal("2.00")), ("a", day(2, 1), Decimal("4.00")), ("b", day(1, 2), None),
+            ("b", day(5, 2), Decimal("8.00")), (None, day(5, 3), Decimal("16.00")), ("c", None, Decimal("32.00")), ("c", day(5, 3), Decimal("64.00"))]
+    mart = spark.createDataFrame(rows, "order_id string, order_purchase_timestamp timestamp_ntz, payment_value decimal(18,2)")
+    days = daily_totals(mart)
+    for period in PERIODS:
+        assert_same_rows(rows_of_spark(trend_of_days(days, period)), rows_of_spark(sales_trend(mart, period)))
+
+
+def test_dashboard_keeps_few_columns_of_compressed_text_marts_but_checks_all(spark, sf0001):
+    root = _tmp()
+    jobs.mart_build(spark, sf0001, root).collect()
+    marts = {m: reports.read_mart(spark, root, m) for m in reports.MART_NAMES}
+    places = {m: write_text_table(df, f"{root}/text", m, "gzip") for m, df in marts.items()}
+    for m, df in reports.open_marts(spark, places).items():
+        assert set(df.columns) == set(reports.REPORT_COLUMNS[m])
+        assert_same_rows(rows_of_spark(df), rows_of_spark(marts[m].select(*df.columns)))
+    # The item number is made up for the test; no report reads it.
+    wrong = marts["seller"].limit(3).withColumn("order_item_id", F.lit("first"))
+    with pytest.raises(Exception, match="malformed int"):
+        reports.open_marts(spark, places | {"seller": write_text_table(wrong, f"{root}/wrong", "seller")})

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.timefn import period_end, period_label, period_start, period_step
 
+PERIODS = ("Y", "Q", "M", "W")
+
 
 def period_totals(
     df: DataFrame,
@@ -57,3 +59,28 @@ def sales_trend(df: DataFrame, period: str, ts_column: str = "order_purchase_tim
     """
     period_step(period)
     return fill_calendar(period_totals(df, period, ts_column), period)
+
+
+def daily_totals(df: DataFrame, ts_column: str = "order_purchase_timestamp") -> DataFrame:
+    """One row per day, from which :func:`trend_of_days` makes the trend of any period.
+
+    An order with rows on several days counts once per period. So each day has, for
+    every kind of period, its orders without an earlier day in the same period; these
+    add up to the period's distinct orders. The rows are shuffled once, by order.
+    """
+    orders = (df.select("order_id", F.to_date(ts_column).alias("day"), "payment_value").repartition("order_id")
+              .groupBy("order_id", "day").agg(F.sum("payment_value").alias("payment_value")))
+    earlier = orders.withColumn("earlier", F.lag("day").over(Window.partitionBy("order_id").orderBy("day")))
+
+    def first_in(period: str):
+        return F.col("order_id").isNotNull() & ~period_end(F.col("earlier"), period).eqNullSafe(period_end(F.col("day"), period))
+
+    return earlier.groupBy("day").agg(F.sum("payment_value").cast("decimal(28,2)").alias("payment_value"),
+                                      *[F.count_if(first_in(p)).alias(f"orders_{p}") for p in PERIODS])
+
+
+def trend_of_days(days: DataFrame, period: str) -> DataFrame:
+    """As :func:`sales_trend`, from the rows of :func:`daily_totals`."""
+    totals = days.groupBy(period_end(F.col("day"), period).alias("period_end")).agg(
+        F.sum(f"orders_{period}").alias("total_orders"), F.sum("payment_value").alias("total_sales"))
+    return fill_calendar(totals, period)

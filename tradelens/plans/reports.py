@@ -20,6 +20,7 @@ from tradelens.functions.formatting import compact_currency, fixed
 from tradelens.functions.timefn import date_range_bounds, in_date_range
 from tradelens.operators.cleaning import filter_date_range
 from tradelens.operators.joins import lookup
+from tradelens.operators.trend import daily_totals, trend_of_days
 from tradelens.plans import customers as cust
 from tradelens.plans import geo
 from tradelens.plans import marts as mk
@@ -68,11 +69,22 @@ def read_text_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
     return read_text_table(spark, path, MART_SCHEMAS[mart], multi_line=True, null_tokens=())
 
 
+def _parsed(mart: str, rows: DataFrame) -> DataFrame:
+    """A text mart parsed once, of which only the columns that reports read are stored.
+
+    All others are parsed too, so that malformed text fails the run wherever it
+    stands, but just one hash of them is stored.
+    """
+    others = [c for c in rows.columns if c not in REPORT_COLUMNS[mart]]
+    return reuse(rows.select(*REPORT_COLUMNS[mart], F.xxhash64(*others).alias("others"))).drop("others")
+
+
 def open_marts(spark: SparkSession, places: str | Mapping[str, str]) -> dict[str, DataFrame]:
-    """The three marts of an earlier run, from below one folder or each from a place of its own.
+    """The three marts of an earlier run for the reports, from below one folder or each from a place of its own.
 
     Each may be a Parquet table or headed text, which is parsed once and then kept
-    as a table. A mart that is not there, or lacks a column, is an error.
+    with the columns that reports read. A mart that is not there, or lacks any
+    column, is an error.
     """
     if isinstance(places, str):
         as_text = not is_stored(spark, mart_path(places, "sales")) and is_stored(spark, f"{places}/sales")
@@ -83,7 +95,7 @@ def open_marts(spark: SparkSession, places: str | Mapping[str, str]) -> dict[str
     text = {m for m in MART_NAMES if holds_text(spark, places[m])}
     marts = {m: read_text_mart(spark, places[m], m) if m in text else conform(spark.read.parquet(places[m]), MART_SCHEMAS[m], f"{m}_mart")
              for m in MART_NAMES}
-    return {m: reuse(df) if m in text else df for m, df in marts.items()}
+    return {m: _parsed(m, df) if m in text else df for m, df in marts.items()}
 
 
 def mart_ranges(marts: Mapping[str, DataFrame], start=None, end=None) -> DataFrame:
@@ -147,18 +159,28 @@ KPI_METRICS = ("total_sales", "avg_sales", "total_orders", "orders_per_customer"
 KPI_COLUMNS = ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date", "order_status",
                "customer_id", "payment_value", "review_score")
 
+#: What the dashboard's reports read of each mart.
+REPORT_COLUMNS = {
+    "sales": (*KPI_COLUMNS, "order_id", "product_category_name_english"),
+    "customer": ("order_id", "order_purchase_timestamp", "customer_unique_id", "payment_value", "customer_city", "customer_state",
+                 "geolocation_lat", "geolocation_lng"),
+    "seller": ("order_purchase_timestamp", "seller_id", "seller_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
+}
+
 
 def kpi_report(sales: DataFrame, customer: DataFrame, seller: DataFrame, start=None, end=None,
-               symbol: str = "R$") -> DataFrame:
+               symbol: str = "R$", users: DataFrame | None = None) -> DataFrame:
     """The ten headline cards for a date range: metric, value and display text.
 
     All sales and service cards come from one aggregation pass over the sales
-    mart; the two user counts from one pass over each of the other marts.
+    mart; the two user counts from one pass over each of the other marts, unless
+    ``users`` has them already.
     """
     date_range_bounds(start, end)
     s = filter_date_range(sales, start, end).agg(*sl.sales_aggregates(), *service_aggregates())
-    u = cust.user_counts(filter_date_range(customer, start, end), filter_date_range(seller, start, end))
-    row = s.crossJoin(u)
+    if users is None:
+        users = cust.user_counts(filter_date_range(customer, start, end), filter_date_range(seller, start, end))
+    row = s.crossJoin(users)
     displays = {
         "total_sales": compact_currency("total_sales", symbol),
         "avg_sales": compact_currency("avg_sales", symbol),
@@ -187,17 +209,18 @@ def dashboard_reports(sales: DataFrame, customer: DataFrame, seller: DataFrame,
     c = filter_date_range(customer, start, end)
     v = filter_date_range(seller, start, end)
     segments = cust.customer_segments(c)
-    # Payments per order, from which all trends follow: one reading of the mart instead of four.
-    orders = reuse(s.groupBy("order_id", "order_purchase_timestamp").agg(F.sum("payment_value").cast("decimal(28,2)").alias("payment_value")))
+    # All trends follow from one row per day: one reading of the mart instead of four.
+    days = reuse(daily_totals(s))
+    users = reuse(cust.user_counts(c, v))
     return {
-        "kpi_report": kpi_report(sales, customer, seller, start, end),
-        "sales_trend_yearly": sl.trend(orders, "Y"),
-        "sales_trend_quarterly": sl.trend(orders, "Q"),
-        "sales_trend_monthly": sl.trend(orders, "M"),
-        "sales_trend_weekly": sl.trend(orders, "W"),
+        "kpi_report": kpi_report(sales, customer, seller, start, end, users=users),
+        "sales_trend_yearly": trend_of_days(days, "Y"),
+        "sales_trend_quarterly": trend_of_days(days, "Q"),
+        "sales_trend_monthly": trend_of_days(days, "M"),
+        "sales_trend_weekly": trend_of_days(days, "W"),
         "best_categories": sl.category_ranking(s, 5, ascending=False),
         "worst_categories": sl.category_ranking(s, 5, ascending=True),
-        "user_counts": cust.user_counts(c, v),
+        "user_counts": users,
         "customer_segments": segments,
         "segment_distribution": cust.segment_distribution(segments),
         "top_city_segments": cust.top_city_segments(segments),

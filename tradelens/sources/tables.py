@@ -71,9 +71,9 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def holds_text(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a comma-separated text file or a folder of such."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*.csv")
-    return path.endswith(".csv") or bool(len(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []))
+    """Whether ``path`` is a comma-separated text file or a folder of such, compressed or not."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*.csv*")
+    return path.endswith((".csv", ".csv.gz")) or bool(len(place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []))
 
 
 def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
