@@ -178,6 +178,43 @@ def test_upsert_rewrites_only_touched_buckets(spark, sf0001):
     assert_same_rows(rows_of_spark(store.current()), rows_of_spark(expected))
 
 
+def test_upsert_goes_on_where_a_run_stopped_while_moving(spark, sf0001, monkeypatch):
+    raw = load_tables(spark, sf0001)
+    tables = (raw.market_orders, raw.order_items, raw.order_payments, raw.order_reviews)
+    half = lambda k: [df.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == k) for df in tables]
+    store = SalesMartStore(spark, _tmp(), raw, buckets=8)
+    store.apply("one", *half(0))
+    move, moved = SalesMartStore._move, []
+
+    def stops(self, source, target):
+        if len(moved) == 4:
+            raise OSError("stopped on purpose")
+        moved.append(target)
+        move(self, source, target)
+
+    monkeypatch.setattr(SalesMartStore, "_move", stops)
+    with pytest.raises(OSError, match="on purpose"):
+        store.apply("two", *half(1))
+    monkeypatch.undo()
+    reopened = SalesMartStore(spark, store.root, raw, buckets=8)
+    assert not reopened.apply("two", *half(1)) and reopened.applied() == {"one", "two"}
+    assert_same_rows(rows_of_spark(reopened.current()), rows_of_spark(mk.sales_mart(raw)))
+
+
+def test_upsert_shuffles_no_stored_rows_until_files_are_many(spark, sf0001, monkeypatch):
+    raw = load_tables(spark, sf0001)
+    tables = (raw.market_orders, raw.order_items, raw.order_payments, raw.order_reviews)
+    store = SalesMartStore(spark, _tmp(), raw, buckets=8)
+    store.apply("one", *tables)
+    one = raw.market_orders.select("order_id").limit(1)
+    plan = lambda: store._kept(one, list(range(8)))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan() and "hashpartitioning" not in plan()
+    monkeypatch.setattr("tradelens.plans.upsert.BATCHES_OF_FILES", 0)
+    assert "hashpartitioning" in plan()
+    store.apply("again", *tables)
+    assert_same_rows(rows_of_spark(store.current()), rows_of_spark(mk.sales_mart(raw)))
+
+
 def test_text_export_reads_back_to_the_marts(spark, sf0001):
     m = jobs.Marts(spark, sf0001)
     marts = {"sales": m.sales, "customer": m.customer, "seller": m.seller}
